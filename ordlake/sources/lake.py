@@ -166,6 +166,33 @@ def _empty(spark: SparkSession, schema: T.StructType, column: str) -> DataFrame:
     return spark.createDataFrame([], schemas.with_partition(schema, column))
 
 
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(hpath)
+        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+    )
+
+
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names on the first line of a CSV file (one short read of the file's head)."""
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine() or ""
+    finally:
+        stream.close()
+    line = line.lstrip("\ufeff").rstrip("\r")
+    if not line:
+        return ()
+    return tuple(name.strip('"') for name in line.split(","))
+
+
 def read_csv_partitioned(
     spark: SparkSession,
     table_path: str,
@@ -176,29 +203,42 @@ def read_csv_partitioned(
 ) -> DataFrame:
     """Header CSV under ``column=`` folders, columns bound by header name.
 
-    The partition column is declared as text, so ``2026-08-03`` is never
-    turned into a date. A non-numeric value in a numeric column fails the read.
+    Spark's CSV reader binds columns by position, so each file's header is
+    peeked first (a one-line read per file) and files are read in groups of
+    equal header layout with the schema reordered to match; the groups are
+    then unioned by name. The partition column is text, so ``2026-08-03`` is
+    never turned into a date. A non-numeric value in a numeric column fails
+    the read instead of becoming null.
     """
     opts = dict(CSV_READ_OPTIONS)
     opts.update(options or {})
-    if date is not None:
-        leaf = Lake.leaf(table_path, column, date)
-        if not path_exists(spark, leaf):
-            return _empty(spark, schema, column)
-        return (
-            spark.read.schema(schema)
-            .options(**opts)
-            .csv(leaf)
-            .withColumn(column, F.lit(date))
-        )
-    if not list_partitions(spark, table_path, column):
+    dates = [date] if date is not None else list_partitions(spark, table_path, column)
+    by_layout: dict[tuple[str, ...], list[str]] = {}
+    for d in dates:
+        for f in _data_files(spark, Lake.leaf(table_path, column, d)):
+            header = csv_header(spark, f)
+            if header:
+                by_layout.setdefault(header, []).append(f)
+    if not by_layout:
         return _empty(spark, schema, column)
-    return (
-        _partitioned_reader(spark, schema, column)
-        .options(**opts)
-        .option("basePath", table_path)
-        .csv(f"{table_path}/{column}=*")
-    )
+    types = {f.name: f for f in schema.fields}
+    parts = []
+    for header, files in sorted(by_layout.items()):
+        layout = T.StructType(
+            [types.get(name, T.StructField(name, T.StringType())) for name in header]
+            + [T.StructField(column, T.StringType())]
+        )
+        df = spark.read.schema(layout).options(**opts).option("basePath", table_path).csv(files)
+        parts.append(
+            df.select(
+                *[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+                column,
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def read_json_partitioned(
