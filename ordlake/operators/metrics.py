@@ -63,7 +63,9 @@ def gold_metrics(silver: DataFrame, extra_keys: list[str] | None = None) -> Data
     )
 
 
-GOLD_ORDER = [F.col("uf").asc(), F.col("valor_total_vendas").desc(), F.col("categoria").asc()]
+def gold_order() -> list[Column]:
+    """Gold row order: state ascending, sales descending, category ascending."""
+    return [F.col("uf").asc(), F.col("valor_total_vendas").desc(), F.col("categoria").asc()]
 
 
 def grouped_sales(silver: DataFrame, keys: list[str | Column], units: bool = True, orders: bool = True) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordlake import schemas
 from ordlake.functions.money import exact_line_value, exact_sum, money_text, to_double
 from ordlake.operators import quality
-from ordlake.operators.metrics import GOLD_ORDER
+from ordlake.operators.metrics import gold_order
 from ordlake.plans.gold import GOLD_COLUMNS, GoldJob
 from ordlake.plans.silver import ORDER_COLUMNS, SilverJob, judge_orders, quarantine_rows, silver_rows
 from ordlake.session import fresh_folder
@@ -68,7 +68,7 @@ def gold_job(spark: SparkSession, tables_dir: str, lake_root: str | None = None)
     lake = open_lake(spark, lake_root)
     SilverJob(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake).run_newest()
     gold = GoldJob(spark, lake).run_newest()
-    return gold.select(*GOLD_OUT).orderBy(*GOLD_ORDER)
+    return gold.select(*GOLD_OUT).orderBy(*gold_order())
 
 
 def gold_rerun_for_date(
@@ -77,7 +77,7 @@ def gold_rerun_for_date(
     """Rebuild one explicit date's silver and gold; return that date's gold rows."""
     lake = open_lake(spark, lake_root)
     SilverJob(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake).run_for_date(date)
-    return GoldJob(spark, lake).run_for_date(date).select(*GOLD_OUT).orderBy(*GOLD_ORDER)
+    return GoldJob(spark, lake).run_for_date(date).select(*GOLD_OUT).orderBy(*gold_order())
 
 
 def gold_all_dates(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:

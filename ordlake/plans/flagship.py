@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordlake import schemas
-from ordlake.operators.metrics import GOLD_ORDER, gold_metrics
+from ordlake.operators.metrics import gold_order, gold_metrics
 from ordlake.plans.silver import ORDER_COLUMNS, judge_orders, silver_rows
 from ordlake.sources.tables import OrderSources, at_date, newest_date
 
@@ -22,7 +22,7 @@ def valid_sales_by_state_category_of(sources: OrderSources) -> DataFrame:
     customers, products = sources.newest_dimensions()
     batch = at_date(sources.pedidos.select(*ORDER_COLUMNS, schemas.PARTITION), d)
     silver = silver_rows(judge_orders(batch, customers, products), customers, products)
-    return gold_metrics(silver, [schemas.PARTITION]).orderBy(*GOLD_ORDER)
+    return gold_metrics(silver, [schemas.PARTITION]).orderBy(*gold_order())
 
 
 def valid_sales_by_state_category(spark: SparkSession, tables_dir: str) -> DataFrame:

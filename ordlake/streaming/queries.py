@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordlake import schemas
 from ordlake.plans.daily import open_lake
 from ordlake.session import fresh_folder
-from ordlake.sources.tables import OrderSources, read_parquet_table
+from ordlake.sources.tables import newest_snapshot, read_parquet_table
 from ordlake.streaming import jobs
 from ordlake.streaming.arrivals import PartnerUploadsStream, arrivals_per_hour_by_batch
 
@@ -23,8 +23,11 @@ def _orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dimensions(spark: SparkSession, tables_dir: str):
-    customers, products = OrderSources.from_parquet_dir(spark, tables_dir).newest_dimensions()
-    return customers, products
+    """Customers and products at their newest snapshots (static sides of the stream joins)."""
+    return (
+        newest_snapshot(read_parquet_table(spark, tables_dir, "clientes"), schemas.CLIENTES.fieldNames()),
+        newest_snapshot(read_parquet_table(spark, tables_dir, "produtos"), schemas.PRODUTOS.fieldNames()),
+    )
 
 
 def streaming_raw_landing(
