@@ -8,11 +8,13 @@ the output column order is fixed with a final ``select``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordlake import schemas
 from ordlake.functions.money import line_value
+from ordlake.operators import quality
 
 SILVER_COLUMNS = schemas.SILVER.fieldNames()
 
@@ -48,3 +50,68 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
     joined = joined.withColumn("valor_total", line_value("quantidade", "preco"))
     extra = [col for col in orders.columns if col not in SILVER_COLUMNS]
     return joined.select(*SILVER_COLUMNS, *extra)
+
+
+FIRST = "__first"
+
+
+def _ranked(dim: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Dimension rows with ``__rank`` 1..n among the rows sharing a key (nulls share one)."""
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return dim.withColumn("__rank", F.row_number().over(w))
+
+
+def judge_and_enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Judge orders by the three order rules and enrich them, with one join per dimension.
+
+    Each order row is left-joined to *all* customer rows with its key, then
+    to all product rows with its key. An unmatched side marks the foreign-key
+    failure; matched sides carry the attributes. Valid rows therefore come
+    out already multiplied into their silver rows, while ``__first`` marks
+    exactly one representative output row per input order row (the one that
+    met the first-ranked row of each duplicated key), so rejected rows and
+    row counts are taken without duplicates. Compared with checking keys and
+    enriching in separate joins, the fact crosses the network half as often
+    when the dimensions are too large to broadcast.
+    """
+    c = _ranked(customer_side(customers), "__ck", ["nome_cliente", "cidade", "estado"]).withColumnRenamed(
+        "__rank", "__c_rank"
+    )
+    p = _ranked(product_side(products), "__pk", ["nome_produto", "categoria", "preco"]).withColumnRenamed(
+        "__rank", "__p_rank"
+    )
+    joined = orders.join(c, orders["cliente_id"].eqNullSafe(c["__ck"]), "left")
+    joined = joined.join(p, joined["produto_id"].eqNullSafe(p["__pk"]), "left")
+    f_q = F.coalesce(F.col("quantidade") <= F.lit(0), F.lit(False))
+    f_c = F.col("__c_rank").isNull()
+    f_p = F.col("__p_rank").isNull()
+    reasons = F.array_compact(
+        F.array(
+            F.when(f_q, F.lit(quality.LABEL_QUANTITY)),
+            F.when(f_c, F.lit(quality.LABEL_CUSTOMER)),
+            F.when(f_p, F.lit(quality.LABEL_PRODUCT)),
+        )
+    ).cast(T.ArrayType(T.StringType()))
+    first = (F.coalesce(F.col("__c_rank"), F.lit(1)) == 1) & (F.coalesce(F.col("__p_rank"), F.lit(1)) == 1)
+    extra = [col for col in orders.columns if col not in SILVER_COLUMNS]
+    return joined.select(
+        *[F.col(col) for col in SILVER_COLUMNS if col != "valor_total"],
+        line_value("quantidade", "preco").alias("valor_total"),
+        *extra,
+        f_q.alias("__rule_0_failed"),
+        f_c.alias("__rule_1_failed"),
+        f_p.alias("__rule_2_failed"),
+        reasons.alias(quality.REASONS),
+        first.alias(FIRST),
+    )
+
+
+def silver_of_judged(judged: DataFrame) -> DataFrame:
+    """Silver rows: every output row of a valid order (duplicated keys multiply)."""
+    extra = [c for c in judged.columns if c not in SILVER_COLUMNS and not c.startswith("__") and c != quality.REASONS]
+    return judged.where(F.size(quality.REASONS) == 0).select(*SILVER_COLUMNS, *extra)
+
+
+def orders_of_judged(judged: DataFrame) -> DataFrame:
+    """One row per input order row (its representative), with reasons and rule flags."""
+    return judged.where(F.col(FIRST))

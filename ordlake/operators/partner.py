@@ -40,7 +40,7 @@ REASON_BAD_INTEGER = "campo inteiro invalido"
 def file_lines(text: Column) -> Column:
     """The file's lines: BOM removed, split on LF, trailing CR dropped (blank lines kept)."""
     body = F.regexp_replace(text, "^\ufeff", "")
-    return F.transform(F.split(body, "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
+    return F.split(body, "\r?\n", -1)
 
 
 def unquote(field: Column) -> Column:
@@ -50,8 +50,14 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of one CSV line, unquoted."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), unquote)
+    """Fields of one CSV line, unquoted.
+
+    Lines without a double quote (nearly all) split on plain commas; only
+    quoted lines pay for the quote-aware split and unquoting.
+    """
+    plain = F.split(line, ",", -1)
+    quoted = F.transform(F.split(line, FIELD_SPLIT, -1), unquote)
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
 def header_names(lines: Column) -> Column:

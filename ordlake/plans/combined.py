@@ -17,7 +17,8 @@ from ordlake import schemas
 from ordlake.operators import quality
 from ordlake.plans.daily import open_lake
 from ordlake.plans.partner import accepted_partner_orders, uploads
-from ordlake.plans.silver import ORDER_COLUMNS, judge_orders, silver_rows
+from ordlake.operators.enrich import judge_and_enrich, orders_of_judged, silver_of_judged
+from ordlake.plans.silver import ORDER_COLUMNS
 from ordlake.sinks import lake_writer
 from ordlake.sources.lake import Lake
 from ordlake.sources.tables import OrderSources, at_date, newest_date
@@ -42,21 +43,21 @@ def combined_daily_silver(spark: SparkSession, tables_dir: str, lake_root: str |
         raise FileNotFoundError("no order batch")
     lake = open_lake(spark, lake_root)
     customers, products = sources.newest_dimensions()
-    tagged = judge_orders(combined_batch(spark, tables_dir, d), customers, products).persist(
+    judged = judge_and_enrich(combined_batch(spark, tables_dir, d), customers, products).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         quarantine_path = f"{lake.root}/quarantine/pedidos_rejeitados_combinados"
         silver_path = f"{lake.root}/processed/fato_vendas_combinado"
-        rejected = quality.rejected_rows(tagged).select(
+        rejected = quality.rejected_rows(orders_of_judged(judged)).select(
             *schemas.QUARENTENA.fieldNames(), ORIGIN
         )
         if rejected.limit(1).count() > 0:
             lake_writer.write_leaf(rejected, Lake.leaf(quarantine_path, schemas.QUARANTINE_PARTITION, d), "json")
-        silver = silver_rows(tagged, customers, products).drop(schemas.PARTITION)
+        silver = silver_of_judged(judged).drop(schemas.PARTITION)
         lake_writer.write_leaf(silver, Lake.leaf(silver_path, schemas.PARTITION, d), "parquet")
     finally:
-        tagged.unpersist()
+        judged.unpersist()
     schema = T.StructType(schemas.SILVER.fields + [T.StructField(ORIGIN, T.StringType())])
     out = spark.read.schema(schema).parquet(Lake.leaf(silver_path, schemas.PARTITION, d))
     return out.select(*schemas.SILVER.fieldNames(), F.lit(d).alias(schemas.PARTITION), ORIGIN)

@@ -134,7 +134,7 @@ def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def total_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand total of the newest silver fact, as a double and as two-decimal text."""
     _, batch, customers, products = _newest_batch(OrderSources.from_parquet_dir(spark, tables_dir))
-    silver = silver_rows(judge_orders(batch, customers, products), customers, products)
+    silver = silver_rows(batch, customers, products)
     total = silver.agg(to_double(exact_sum(exact_line_value("quantidade", "preco"))).alias("valor_total"))
     return total.select("valor_total", money_text("valor_total").alias("texto"))
 

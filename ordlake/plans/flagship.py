@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordlake import schemas
 from ordlake.operators.metrics import gold_order, gold_metrics
-from ordlake.plans.silver import ORDER_COLUMNS, judge_orders, silver_rows
+from ordlake.plans.silver import ORDER_COLUMNS, silver_rows
 from ordlake.sources.tables import OrderSources, at_date, newest_date
 
 
@@ -21,7 +21,7 @@ def valid_sales_by_state_category_of(sources: OrderSources) -> DataFrame:
         raise FileNotFoundError("no order batch")
     customers, products = sources.newest_dimensions()
     batch = at_date(sources.pedidos.select(*ORDER_COLUMNS, schemas.PARTITION), d)
-    silver = silver_rows(judge_orders(batch, customers, products), customers, products)
+    silver = silver_rows(batch, customers, products)
     return gold_metrics(silver, [schemas.PARTITION]).orderBy(*gold_order())
 
 

@@ -15,6 +15,7 @@ in a single pass with partitioned writes instead of one job per day.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 
 from ordlake import schemas
 from ordlake.functions.dates import iso_date_param
-from ordlake.functions.money import exact_line_value, exact_sum, money_text, to_double
+from ordlake.functions.money import exact_line_value, exact_sum
 from ordlake.operators import quality
-from ordlake.operators.enrich import enrich_orders
+from ordlake.operators.enrich import judge_and_enrich, orders_of_judged, silver_of_judged
 from ordlake.sinks import lake_writer
 from ordlake.sources.lake import Lake, path_exists
 from ordlake.sources.tables import OrderSources, at_date, dates_of, newest_date
@@ -34,13 +35,18 @@ QUARANTINE_COLUMNS = schemas.QUARENTENA.fieldNames()
 
 
 def judge_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders with ``motivos_rejeicao`` (and per-rule flags) from the three order rules."""
+    """Orders with ``motivos_rejeicao`` (and per-rule flags) from the three order rules.
+
+    One row per order row: the key checks join to distinct dimension keys.
+    Use it when only the verdict is needed; :func:`judge_and_enrich` also
+    builds the silver rows in the same joins.
+    """
     return quality.tag(orders, quality.order_rules(customers, products))
 
 
-def silver_rows(tagged: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales fact: valid rows joined to every matching customer and product row."""
-    return enrich_orders(quality.valid_rows(tagged), customers, products)
+def silver_rows(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales fact of ``orders``: valid rows joined to every matching customer and product row."""
+    return silver_of_judged(judge_and_enrich(orders, customers, products))
 
 
 def quarantine_rows(tagged: DataFrame, date_column: str = schemas.PARTITION) -> DataFrame:
@@ -58,7 +64,7 @@ def silver_history(sources: OrderSources) -> DataFrame:
     """
     customers, products = sources.newest_dimensions()
     orders = sources.pedidos.select(*ORDER_COLUMNS, schemas.PARTITION)
-    return silver_rows(judge_orders(orders, customers, products), customers, products)
+    return silver_rows(orders, customers, products)
 
 
 def quarantine_history(sources: OrderSources) -> DataFrame:
@@ -90,6 +96,11 @@ class SilverRun:
     total_valid_sales_text: str | None = None
 
 
+def _two_decimals(value: float) -> str:
+    text = str(Decimal(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+    return "0.00" if text == "-0.00" else text
+
+
 class SilverJob:
     """The quality job over one set of raw sources, writing into one lake."""
 
@@ -149,34 +160,42 @@ class SilverJob:
             batch = at_date(orders, dates[0])
         else:
             batch = orders.where(F.col(schemas.PARTITION).isin(dates))
-        tagged = judge_orders(batch, customers, products).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = judge_and_enrich(batch, customers, products).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            first = F.col("__first")
+            valid = F.size(quality.REASONS) == 0
             names = quality.ORDER_REPORT_NAMES
             counts = (
-                tagged.groupBy(schemas.PARTITION)
+                judged.groupBy(schemas.PARTITION)
                 .agg(
-                    F.count(F.lit(1)).alias("linhas_lidas"),
-                    *[F.count_if(F.col(f"__rule_{i}_failed")).alias(n) for i, n in enumerate(names)],
-                    F.count_if(F.size(quality.REASONS) > 0).alias("rejeitados"),
+                    F.count_if(first).alias("linhas_lidas"),
+                    *[F.count_if(first & F.col(f"__rule_{i}_failed")).alias(n) for i, n in enumerate(names)],
+                    F.count_if(first & ~valid).alias("rejeitados"),
+                    F.count_if(valid).alias("linhas_silver"),
+                    exact_sum(F.when(valid, exact_line_value("quantidade", "preco"))).alias("vendas"),
                 )
                 .collect()
             )
+            sales = {}
             for row in counts:
-                run.reports[row[schemas.PARTITION]] = BatchReport(
-                    ingest_date=row[schemas.PARTITION],
+                d = row[schemas.PARTITION]
+                run.reports[d] = BatchReport(
+                    ingest_date=d,
                     linhas_lidas=row["linhas_lidas"],
                     quantidade_invalida=row[names[0]],
                     cliente_inexistente=row[names[1]],
                     produto_inexistente=row[names[2]],
                     rejeitados=row["rejeitados"],
                     validos=row["linhas_lidas"] - row["rejeitados"],
+                    linhas_silver=row["linhas_silver"],
                 )
+                sales[d] = row["vendas"]
             for d in dates:
-                run.reports.setdefault(d, BatchReport(d, 0, 0, 0, 0, 0, 0))
+                run.reports.setdefault(d, BatchReport(d, 0, 0, 0, 0, 0, 0, 0))
 
             with_rejects = [d for d in dates if run.reports[d].rejeitados > 0]
             if with_rejects:
-                lake_writer.write_quarantine(quarantine_rows(tagged), self.lake)
+                lake_writer.write_quarantine(quarantine_rows(orders_of_judged(judged)), self.lake)
             lake_writer.clear_dates(
                 self.spark,
                 self.lake.quarantine_path,
@@ -187,39 +206,26 @@ class SilverJob:
                 only_existing=True,
             )
 
-            with_valid = [d for d in dates if run.reports[d].validos > 0]
-            if with_valid:
-                lake_writer.write_silver(silver_rows(tagged, customers, products), self.lake)
+            with_silver = [d for d in dates if run.reports[d].linhas_silver > 0]
+            if with_silver:
+                lake_writer.write_silver(silver_of_judged(judged), self.lake)
             lake_writer.clear_dates(
                 self.spark,
                 self.lake.silver_path,
                 schemas.PARTITION,
                 schemas.SILVER,
                 "parquet",
-                [d for d in dates if d not in with_valid],
+                [d for d in dates if d not in with_silver],
                 only_existing=False,
             )
         finally:
-            tagged.unpersist()
+            judged.unpersist()
 
-        written = self.silver_for(dates)
-        per_date = written.groupBy(schemas.PARTITION).agg(
-            F.count(F.lit(1)).alias("n"),
-            exact_sum(exact_line_value("quantidade", "preco")).alias("total"),
-        )
-        grand = None
-        for row in per_date.collect():
-            run.reports[row[schemas.PARTITION]].linhas_silver = row["n"]
-        for d in dates:
-            if run.reports[d].linhas_silver is None:
-                run.reports[d].linhas_silver = 0
         if with_total:
-            total_row = written.agg(
-                to_double(exact_sum(exact_line_value("quantidade", "preco"))).alias("v")
-            ).select("v", money_text("v").alias("t")).first()
-            grand = total_row["v"]
-            run.total_valid_sales = grand
-            run.total_valid_sales_text = total_row["t"]
+            # Exact decimal total, then the nearest double and its text from the exact binary value.
+            total = sum((v for v in sales.values() if v is not None), Decimal(0))
+            run.total_valid_sales = float(total)
+            run.total_valid_sales_text = _two_decimals(run.total_valid_sales)
         return run
 
     # -- outputs -------------------------------------------------------------
