@@ -46,15 +46,16 @@ def conflicting_ids(df: DataFrame, id_column: str, content: list[str], date_colu
 
 
 def orphan_key_history(flagged: DataFrame, key: str, flag: str, date_column: str = DATE) -> DataFrame:
-    """Per orphan key value (null included): orphan rows, first and last landing date."""
-    return (
-        flagged.where(F.col(flag))
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("linhas"),
-            F.min(date_column).alias("primeira_data"),
-            F.max(date_column).alias("ultima_data"),
-        )
+    """Per orphan key value (null included): orphan rows, first and last landing date.
+
+    Rows are first counted per (key, date) by hash aggregation, so the text
+    min/max only sees one row per key and date.
+    """
+    per_date = flagged.where(F.col(flag)).groupBy(key, date_column).agg(F.count(F.lit(1)).alias("__n"))
+    return per_date.groupBy(key).agg(
+        F.sum("__n").cast("bigint").alias("linhas"),
+        F.min(date_column).alias("primeira_data"),
+        F.max(date_column).alias("ultima_data"),
     )
 
 
@@ -108,17 +109,18 @@ def malformed_dates(df: DataFrame, date_text: str = "data_pedido") -> DataFrame:
 def busiest_key(df: DataFrame, key: str, by: str = DATE) -> DataFrame:
     """Per group: the key with most rows (ties to the smaller key), its rows and share of all rows."""
     per_key = df.groupBy(by, key).agg(F.count(F.lit(1)).alias("__n"))
+    keyed = per_key.where(F.col(key).isNotNull())
+    # Per group: all rows, and the largest key count (one row per group, a bounded table).
     totals = per_key.groupBy(by).agg(F.sum("__n").alias("__total"))
-    best = (
-        per_key.where(F.col(key).isNotNull())
-        .groupBy(by)
-        .agg(F.max(F.struct(F.col("__n"), (-F.col(key)).alias("__neg"))).alias("__best"))
+    top = keyed.groupBy(by).agg(F.max("__n").alias("__n"))
+    best = keyed.join(F.broadcast(top), [by, "__n"]).groupBy(by).agg(
+        F.min(key).alias(key), F.first("__n").alias("__n")
     )
     out = totals.join(best, by, "left")
-    linhas = F.coalesce(F.col("__best.__n"), F.lit(0)).cast("bigint")
+    linhas = F.coalesce(F.col("__n"), F.lit(0)).cast("bigint")
     return out.select(
         by,
-        (-F.col("__best.__neg")).alias(key),
+        F.col(key),
         linhas.alias("linhas"),
         (linhas / F.col("__total")).cast("double").alias("participacao"),
     )

@@ -58,14 +58,15 @@ def sales_by_order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_sales_summary_of(silver: DataFrame) -> DataFrame:
-    readable = F.when(readable_date("data_pedido").isNotNull(), F.col("data_pedido"))
+    # Readable dates round-trip exactly through DATE, whose min/max aggregate by hash.
+    readable = readable_date("data_pedido")
     out = silver.groupBy("cliente_id").agg(
         orders_count().alias("pedidos"),
         F.countDistinct("pedido_id").alias("pedidos_distintos"),
         units_sum().alias("itens"),
         exact_sales(),
-        F.min(readable).alias("primeira_data"),
-        F.max(readable).alias("ultima_data"),
+        F.date_format(F.min(readable), "yyyy-MM-dd").alias("primeira_data"),
+        F.date_format(F.max(readable), "yyyy-MM-dd").alias("ultima_data"),
     )
     return out.select(
         "cliente_id",
