@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from ordlake import schemas
 from ordlake.functions.money import line_value
 from ordlake.operators import quality
+from ordlake.operators.joins import keyed_join
 
 SILVER_COLUMNS = schemas.SILVER.fieldNames()
 
@@ -80,8 +81,8 @@ def judge_and_enrich(orders: DataFrame, customers: DataFrame, products: DataFram
     p = _ranked(product_side(products), "__pk", ["nome_produto", "categoria", "preco"]).withColumnRenamed(
         "__rank", "__p_rank"
     )
-    joined = orders.join(c, orders["cliente_id"].eqNullSafe(c["__ck"]), "left")
-    joined = joined.join(p, joined["produto_id"].eqNullSafe(p["__pk"]), "left")
+    joined = keyed_join(orders, c, "cliente_id", "__ck", "left")
+    joined = keyed_join(joined, p, "produto_id", "__pk", "left", key_source=orders)
     f_q = F.coalesce(F.col("quantidade") <= F.lit(0), F.lit(False))
     f_c = F.col("__c_rank").isNull()
     f_p = F.col("__p_rank").isNull()

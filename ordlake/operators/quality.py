@@ -12,9 +12,9 @@ Null handling follows the shop's semantics:
   key is an orphan unless the dimension itself holds a null key.
 
 The existence check joins to the *distinct* dimension keys, so it never
-multiplies fact rows. Catalyst plans it as a hash join on the null-safe key
-(broadcast when the runtime size allows, shuffled otherwise, with adaptive
-skew splitting for hot fact keys).
+multiplies fact rows. It is a hash join on the null-safe key: broadcast when
+the key set is small, otherwise shuffled with the fact's hot keys salted
+over several tasks (see :mod:`ordlake.operators.joins`).
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordlake.operators.joins import keyed_join
+
 REASONS = "motivos_rejeicao"
 
 # Rejection labels of the order rules, in rule order.
@@ -75,7 +77,7 @@ def flag_rules(fact: DataFrame, rules: list[Rule]) -> DataFrame:
                 .withColumn(hit, F.lit(True))
             )
             out = (
-                out.join(keys, out[rule.column].eqNullSafe(keys[key]), "left")
+                keyed_join(out, keys, rule.column, key, "left", key_source=fact)
                 .withColumn(flag, F.col(hit).isNull())
                 .drop(key, hit)
             )

@@ -1,0 +1,37 @@
+"""Generate a shop day and land it in the lake's raw layer.
+
+Produces customers, products and orders of any size with seeded faults,
+lands the three tables as header CSV under ``raw/<table>/ingest_date=D/`` and
+returns how many rows each fault hit, so a following quality run can be
+checked against it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordlake import schemas
+from ordlake.operators import generate
+from ordlake.plans.landing import land_table
+from ordlake.sources.lake import Lake
+
+
+def ingest_generated_day(
+    spark: SparkSession,
+    lake: Lake,
+    as_of: str,
+    n_customers: int = 100,
+    n_products: int = 50,
+    n_orders: int = 500,
+    seed: int = 1,
+) -> DataFrame:
+    """Land one generated day of customers, products and orders; return the injection report."""
+    day = F.lit(as_of).alias(schemas.PARTITION)
+    land_table(generate.customers(spark, n_customers, seed).select("*", day), lake, "clientes")
+    land_table(generate.products(spark, n_products, seed).select("*", day), lake, "produtos")
+    generated = generate.orders(spark, n_orders, n_customers, n_products, seed, as_of)
+    arrived = F.to_timestamp(F.lit(as_of)).alias("recebido_em")
+    land_table(generated.select(*schemas.PEDIDOS_CORE.fieldNames(), arrived, day), lake, "pedidos")
+    report = generate.injection_report(generated)
+    return spark.createDataFrame(report.collect(), report.schema)

@@ -1,0 +1,41 @@
+"""Generated shops: distributions, partition independence, and every fault detected."""
+
+from pyspark.sql import functions as F
+
+from ordlake.operators import generate
+from ordlake.plans.ingest import ingest_generated_day
+from ordlake.plans.silver import SilverJob
+from ordlake.sources.lake import Lake
+from ordlake.sources.tables import OrderSources
+
+DAY = "2026-09-01"
+
+
+def test_generators_are_partition_independent(spark):
+    a = generate.orders(spark, 3000, 100, 50, 7, DAY, partitions=1).collect()
+    b = generate.orders(spark, 3000, 100, 50, 7, DAY, partitions=9).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_dimensions_follow_their_lists(spark):
+    c = generate.customers(spark, 2000, 3)
+    p = generate.products(spark, 2000, 3)
+    assert {r[0] for r in c.select("estado").distinct().collect()} == set(generate.STATES)
+    rows = p.collect()
+    assert all(r["nome"] in generate.CATEGORY_PRODUCTS[r["categoria"]] for r in rows)
+    assert all(40.0 <= r["preco"] <= 9200.0 and round(r["preco"], 2) == r["preco"] for r in rows)
+
+
+def test_quality_job_detects_every_injected_fault(spark, scratch):
+    lake = Lake(scratch)
+    report = ingest_generated_day(spark, lake, DAY, 300, 60, 20000, seed=5).first()
+    run = SilverJob(spark, OrderSources.from_lake(spark, lake), lake).run_newest()
+    r = run.reports[DAY]
+    assert r.linhas_lidas == 20000
+    assert r.quantidade_invalida == report["quantidade_invalida"]
+    assert r.cliente_inexistente + r.produto_inexistente == report["chave_inexistente"]
+    assert abs(report["quantidade_invalida"] - 1000) < 200
+    assert abs(report["chave_inexistente"] - 1600) < 250
+    quarantine = lake.read_quarantine(spark, DAY)
+    assert quarantine.count() == r.rejeitados
+    assert quarantine.where(F.size("motivos_rejeicao") == 0).count() == 0
