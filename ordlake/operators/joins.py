@@ -32,7 +32,8 @@ SALT_BUCKETS_CONF = "ordlake.join.saltBuckets"
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def broadcast_threshold(df: DataFrame) -> int:
