@@ -25,7 +25,9 @@ PARTNER_ORDER_COLUMNS = ["caminho", "linha"] + schemas.PEDIDOS_CORE.fieldNames()
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_parquet_table(spark, tables_dir, "arquivos_pedidos").select(*schemas.ARQUIVOS.fieldNames())
+    return read_parquet_table(spark, tables_dir, "arquivos_pedidos", spread=True).select(
+        *schemas.ARQUIVOS.fieldNames()
+    )
 
 
 def accepted_partner_orders(files: DataFrame) -> DataFrame:

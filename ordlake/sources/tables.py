@@ -18,9 +18,28 @@ from ordlake import schemas
 TABLE_NAMES = ("pedidos", "clientes", "produtos")
 
 
-def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_parquet_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder of files).
+
+    With ``spread`` a small input is spread over the cores (see :func:`spread_small_input`).
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer partitions.
+
+    A table stored as one file with one row group is read by a single task,
+    and without a shuffle the whole plan above it would stay in that task.
+    Large inputs already have more splits than cores and are returned
+    unchanged. Filters and column pruning still reach the scan below the
+    repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def newest_date(df: DataFrame, column: str = schemas.PARTITION) -> str | None:
@@ -49,7 +68,12 @@ class OrderSources:
 
     @classmethod
     def from_parquet_dir(cls, spark: SparkSession, tables_dir: str) -> "OrderSources":
-        return cls(*(read_parquet_table(spark, tables_dir, n) for n in TABLE_NAMES))
+        """The three tables; the orders (the fact) are spread over the cores when small."""
+        return cls(
+            read_parquet_table(spark, tables_dir, "pedidos", spread=True),
+            read_parquet_table(spark, tables_dir, "clientes"),
+            read_parquet_table(spark, tables_dir, "produtos"),
+        )
 
     @classmethod
     def from_lake(cls, spark: SparkSession, lake) -> "OrderSources":
