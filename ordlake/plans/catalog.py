@@ -125,7 +125,7 @@ def catalog_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ordlake.sources.tables import OrderSources
 
     lake = open_lake(spark, None)
-    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake)
+    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir, spread=False), lake)
     SilverJob(spark, OrderSources.from_lake(spark, lake), lake).run_newest()
     GoldJob(spark, lake).run_newest()
     database = f"{DEFAULT_DATABASE}_{lake.root.rsplit('-', 1)[-1]}"
@@ -147,7 +147,7 @@ def lake_sql(spark: SparkSession, tables_dir: str, sql: str = LAKE_SQL_EXAMPLE)
     from ordlake.sources.tables import OrderSources
 
     lake = open_lake(spark, None)
-    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake)
+    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir, spread=False), lake)
     database = f"{DEFAULT_DATABASE}_{lake.root.rsplit('-', 1)[-1]}"
     register_lake(spark, lake, database)
     current = spark.catalog.currentDatabase()

@@ -67,10 +67,14 @@ class OrderSources:
     produtos: DataFrame
 
     @classmethod
-    def from_parquet_dir(cls, spark: SparkSession, tables_dir: str) -> "OrderSources":
-        """The three tables; the orders (the fact) are spread over the cores when small."""
+    def from_parquet_dir(cls, spark: SparkSession, tables_dir: str, spread: bool = True) -> "OrderSources":
+        """The three tables; the orders (the fact) are spread over the cores when small.
+
+        Landing jobs pass ``spread=False`` so each task writes the dates of
+        its own input split instead of a file for every date.
+        """
         return cls(
-            read_parquet_table(spark, tables_dir, "pedidos", spread=True),
+            read_parquet_table(spark, tables_dir, "pedidos", spread=spread),
             read_parquet_table(spark, tables_dir, "clientes"),
             read_parquet_table(spark, tables_dir, "produtos"),
         )
