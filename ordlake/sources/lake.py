@@ -13,6 +13,7 @@ so an empty day still counts and no data is scanned to find it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -166,17 +167,6 @@ def _empty(spark: SparkSession, schema: T.StructType, column: str) -> DataFrame:
     return spark.createDataFrame([], schemas.with_partition(schema, column))
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    fs, hpath = _hadoop_fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(
-        st.getPath().toString()
-        for st in fs.listStatus(hpath)
-        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
-    )
-
-
 def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names on the first line of a CSV file (one short read of the file's head)."""
     jvm = spark.sparkContext._jvm
@@ -193,6 +183,22 @@ def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(name.strip('"') for name in line.split(","))
 
 
+def _partition_files(spark: SparkSession, table_path: str, column: str, date: str | None) -> list[str]:
+    """Data files under the ``column=`` folders (one glob listing), hidden files skipped."""
+    fs, _ = _hadoop_fs(spark, table_path)
+    jvm = spark.sparkContext._jvm
+    folder = f"{column}={date}" if date is not None else f"{column}=*"
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/{folder}/*")) or []
+    return sorted(
+        st.getPath().toString()
+        for st in statuses
+        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+    )
+
+
+HEADER_READERS = 16
+
+
 def read_csv_partitioned(
     spark: SparkSession,
     table_path: str,
@@ -204,21 +210,21 @@ def read_csv_partitioned(
     """Header CSV under ``column=`` folders, columns bound by header name.
 
     Spark's CSV reader binds columns by position, so each file's header is
-    peeked first (a one-line read per file) and files are read in groups of
-    equal header layout with the schema reordered to match; the groups are
-    then unioned by name. The partition column is text, so ``2026-08-03`` is
-    never turned into a date. A non-numeric value in a numeric column fails
-    the read instead of becoming null.
+    peeked first (a one-line read per file, several at a time) and files are
+    read in groups of equal header layout with the schema reordered to match;
+    the groups are then unioned by name. The partition column is text, so
+    ``2026-08-03`` is never turned into a date. A non-numeric value in a
+    numeric column fails the read instead of becoming null.
     """
     opts = dict(CSV_READ_OPTIONS)
     opts.update(options or {})
-    dates = [date] if date is not None else list_partitions(spark, table_path, column)
+    files = _partition_files(spark, table_path, column, date)
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda f: csv_header(spark, f), files))
     by_layout: dict[tuple[str, ...], list[str]] = {}
-    for d in dates:
-        for f in _data_files(spark, Lake.leaf(table_path, column, d)):
-            header = csv_header(spark, f)
-            if header:
-                by_layout.setdefault(header, []).append(f)
+    for f, header in zip(files, headers):
+        if header:
+            by_layout.setdefault(header, []).append(f)
     if not by_layout:
         return _empty(spark, schema, column)
     types = {f.name: f for f in schema.fields}
