@@ -28,7 +28,7 @@ from ordlake.operators import quality
 from ordlake.operators.enrich import judge_and_enrich, orders_of_judged, silver_of_judged
 from ordlake.sinks import lake_writer
 from ordlake.sources.lake import Lake, path_exists
-from ordlake.sources.tables import OrderSources, at_date, dates_of, newest_date
+from ordlake.sources.tables import OrderSources, at_date
 
 ORDER_COLUMNS = schemas.PEDIDOS_CORE.fieldNames()
 QUARANTINE_COLUMNS = schemas.QUARENTENA.fieldNames()
@@ -112,13 +112,13 @@ class SilverJob:
     # -- date resolution -------------------------------------------------------
 
     def newest_batch_date(self) -> str:
-        d = newest_date(self.sources.pedidos)
+        d = self.sources.newest("pedidos")
         if d is None:
             raise FileNotFoundError("no order batch to process")
         return d
 
     def all_batch_dates(self) -> list[str]:
-        return dates_of(self.sources.pedidos)
+        return self.sources.dates("pedidos")
 
     def _require_batch(self, date: str) -> None:
         iso_date_param(date)

@@ -65,6 +65,8 @@ class OrderSources:
     pedidos: DataFrame
     clientes: DataFrame
     produtos: DataFrame
+    # The lake the tables were read from; its folder names give dates without reading rows.
+    lake: object | None = None
 
     @classmethod
     def from_parquet_dir(cls, spark: SparkSession, tables_dir: str, spread: bool = True) -> "OrderSources":
@@ -82,17 +84,38 @@ class OrderSources:
     @classmethod
     def from_lake(cls, spark: SparkSession, lake) -> "OrderSources":
         """The landed raw CSV layer of a lake, every date, with ``ingest_date`` as text."""
-        return cls(*(lake.read_raw(spark, n) for n in TABLE_NAMES))
+        return cls(*(lake.read_raw(spark, n) for n in TABLE_NAMES), lake=lake)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def dates(self, name: str) -> list[str]:
+        """Landing dates of a table, ascending: folder names in a lake, else a distinct scan."""
+        if self.lake is not None:
+            return self.lake.raw_dates(self.table(name).sparkSession, name)
+        return dates_of(self.table(name))
+
+    def newest(self, name: str) -> str | None:
+        """Newest landing date of a table (folder listing in a lake, else one aggregate)."""
+        if self.lake is not None:
+            found = self.dates(name)
+            return found[-1] if found else None
+        return newest_date(self.table(name))
+
     def newest_dimensions(self) -> tuple[DataFrame, DataFrame]:
         """Customers and products, each at its own newest snapshot, without the date column."""
-        return (
-            newest_snapshot(self.clientes, schemas.CLIENTES.fieldNames()),
-            newest_snapshot(self.produtos, schemas.PRODUTOS.fieldNames()),
-        )
+        out = []
+        for name, schema in (("clientes", schemas.CLIENTES), ("produtos", schemas.PRODUTOS)):
+            d = self.newest(name)
+            df = self.table(name)
+            if d is None:
+                out.append(df.select(*schema.fieldNames()).limit(0))
+            elif self.lake is not None:
+                # Only the newest folder is listed and read.
+                out.append(self.lake.read_raw(df.sparkSession, name, d).select(*schema.fieldNames()))
+            else:
+                out.append(at_date(df, d).select(*schema.fieldNames()))
+        return out[0], out[1]
 
 
 def newest_snapshot(df: DataFrame, columns: list[str]) -> DataFrame:
