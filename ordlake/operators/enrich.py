@@ -3,7 +3,8 @@
 Keys match null-safely and duplicated dimension keys multiply rows, exactly
 like a relational equi join; nothing is deduplicated. Clashing dimension
 columns are renamed (``nome`` becomes ``nome_cliente`` / ``nome_produto``) and
-the output column order is fixed with a final ``select``.
+the output column order is fixed with a final ``select``. The order rules are
+judged in the same joins (:func:`judge_and_enrich`).
 """
 
 from __future__ import annotations
@@ -38,21 +39,6 @@ def product_side(products: DataFrame) -> DataFrame:
     )
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Join orders to customers then products; add ``valor_total = quantidade * preco``.
-
-    Columns of ``orders`` other than the five order fields (such as
-    ``ingest_date``) are kept after the silver columns.
-    """
-    c = customer_side(customers)
-    p = product_side(products)
-    joined = orders.join(c, orders["cliente_id"].eqNullSafe(c["__ck"]), how)
-    joined = joined.join(p, joined["produto_id"].eqNullSafe(p["__pk"]), how)
-    joined = joined.withColumn("valor_total", line_value("quantidade", "preco"))
-    extra = [col for col in orders.columns if col not in SILVER_COLUMNS]
-    return joined.select(*SILVER_COLUMNS, *extra)
-
-
 FIRST = "__first"
 
 

@@ -111,16 +111,6 @@ def rejected_rows(tagged: DataFrame, reasons: str = REASONS) -> DataFrame:
     return drop_flags(tagged.where(F.size(reasons) > 0))
 
 
-def rule_counts(tagged: DataFrame, rules: list[Rule], names: list[str], reasons: str = REASONS) -> list[Column]:
-    """Aggregate expressions: rows read, failures per rule, rejected, valid."""
-    exprs = [F.count(F.lit(1)).alias("linhas_lidas")]
-    for i, name in enumerate(names):
-        exprs.append(F.count_if(F.col(_flag_name(i))).alias(name))
-    exprs.append(F.count_if(F.size(reasons) > 0).alias("rejeitados"))
-    exprs.append(F.count_if(F.size(reasons) == 0).alias("validos"))
-    return exprs
-
-
 def order_rules(customers: DataFrame, products: DataFrame) -> list[Rule]:
     """The three order rules: positive quantity, known customer, known product."""
     return [

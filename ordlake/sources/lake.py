@@ -82,19 +82,6 @@ def latest_partition(spark: SparkSession, table_path: str, column: str) -> str:
     return values[-1]
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Sizes in bytes of the data files directly under ``folder`` (hidden files skipped)."""
-    fs, hpath = _hadoop_fs(spark, folder)
-    if not fs.exists(hpath):
-        return {}
-    out = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            out[status.getPath().toString()] = int(status.getLen())
-    return out
-
-
 @dataclass(frozen=True)
 class Lake:
     """Paths and typed readers of the lake layers under ``root``."""

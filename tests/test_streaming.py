@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from ordlake import schemas
-from ordlake.plans.silver import silver_history
+from ordlake.plans.silver import quarantine_history, silver_history
+from ordlake.sources.lake import Lake
 from ordlake.sources.tables import OrderSources, read_parquet_table
 from ordlake.streaming import jobs
 from ordlake.streaming.arrivals import ArrivalsPerHour, arrivals_per_hour_by_batch
@@ -52,6 +53,9 @@ def test_quality_split_restart_is_exactly_once(spark, scratch):
     out = streaming_quality_split(spark, staged, lake_root, ckpt)
     expected = silver_history(OrderSources.from_parquet_dir(spark, src))
     assert rows_of(out) == rows_of(expected, out.columns)
+    quarantine = jobs.read_streamed_quarantine(spark, Lake(lake_root))
+    expected_q = quarantine_history(OrderSources.from_parquet_dir(spark, src))
+    assert rows_of(quarantine, expected_q.columns) == rows_of(expected_q)
 
 
 def test_raw_landing_and_counts_restart(spark, scratch):
