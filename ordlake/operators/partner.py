@@ -117,6 +117,20 @@ def first_uploads(files: DataFrame) -> DataFrame:
     return firsts.select("__first.*")
 
 
+def first_upload_paths(files: DataFrame) -> DataFrame:
+    """``caminho`` of every upload that is the first with its text (one row per distinct text)."""
+    return upload_status(files).where(~F.col("reenvio")).select("caminho")
+
+
+def keep_first_uploads(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows (with ``caminho``) that come from first uploads only.
+
+    Only file metadata and digests travel to decide which uploads are
+    first; the rows themselves are filtered by a semi join on the path.
+    """
+    return rows.join(first_upload_paths(files), "caminho", "left_semi")
+
+
 def upload_status(files: DataFrame) -> DataFrame:
     """Per upload: ``caminho``, ``__digest`` and ``reenvio`` (an earlier upload had the same text)."""
     meta = with_digest(files).select("caminho", "recebido_em", "__digest")

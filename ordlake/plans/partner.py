@@ -31,8 +31,12 @@ def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted_partner_orders(files: DataFrame) -> DataFrame:
-    """Order rows from accepted lines of first uploads (re-uploads read once)."""
-    return partner.accepted_orders(partner.parse_lines(partner.first_uploads(files)))
+    """Order rows from accepted lines of first uploads (re-uploads read once).
+
+    Lines are parsed where the uploads are read, in parallel over the input
+    splits, and kept only when their upload is the first with its text.
+    """
+    return partner.accepted_orders(partner.keep_first_uploads(partner.parse_lines(files), files))
 
 
 class PartnerIngest:
@@ -56,11 +60,15 @@ class PartnerIngest:
 
     def run(self, files: DataFrame) -> DataFrame:
         """Parse ``files``; write accepted orders and both quarantines; return the orders."""
-        firsts = partner.first_uploads(files)
-        lines = partner.parse_lines(firsts).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = partner.keep_first_uploads(partner.parse_lines(files), files).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             lake_writer.write_partitioned(
-                partner.rejected_files(firsts), self.rejected_files_path, schemas.PARTITION, "json"
+                partner.keep_first_uploads(partner.rejected_files(files), files),
+                self.rejected_files_path,
+                schemas.PARTITION,
+                "json",
             )
             lake_writer.write_partitioned(
                 partner.rejected_lines(lines), self.rejected_lines_path, schemas.PARTITION, "json"
