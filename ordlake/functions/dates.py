@@ -30,6 +30,16 @@ def is_readable_date(text: str | Column) -> Column:
     return readable_date(text).isNotNull()
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_hour_start(ts: str | Column) -> Column:
+    """The start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
 def iso_date_param(value: str) -> str:
     """Validate a run date given as ISO text; raise ``ValueError`` before any work."""
     import datetime as _dt

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordlake.functions.dates import readable_date
+from ordlake.functions.dates import readable_date, utc_date
 
 DATE = "ingest_date"
 
@@ -80,7 +80,7 @@ def null_profile(df: DataFrame, columns: list[str], by: str = DATE) -> DataFrame
 
 def late_arrivals(df: DataFrame, arrival: str = "recebido_em", by: str = DATE) -> DataFrame:
     """Per landing date: rows, rows landed a day or more after their UTC arrival day, worst delay."""
-    delay = F.datediff(F.to_date(F.col(by)), F.to_date(F.col(arrival)))
+    delay = F.datediff(F.to_date(F.col(by)), utc_date(arrival))
     late = delay >= 1
     return df.groupBy(by).agg(
         F.count(F.lit(1)).alias("linhas"),

@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordlake import schemas
+from ordlake.functions.dates import utc_hour_start
 from ordlake.operators import partner
 from ordlake.sources.lake import list_partitions
 
@@ -24,7 +25,7 @@ HOUR = "janela_inicio"
 
 
 def hour_of(ts: str) -> F.Column:
-    return F.date_trunc("hour", F.col(ts)).alias(HOUR)
+    return utc_hour_start(ts).alias(HOUR)
 
 
 def late_cutoff(previous_max: F.Column, delay_hours: int) -> F.Column:
