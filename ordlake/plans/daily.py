@@ -131,6 +131,26 @@ def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dq_report_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality report of every order batch: rows read, failures per rule, rejected and valid rows."""
+    sources = OrderSources.from_parquet_dir(spark, tables_dir)
+    customers, products = sources.newest_dimensions()
+    tagged = judge_orders(sources.pedidos.select(*ORDER_COLUMNS, schemas.PARTITION), customers, products)
+    names = quality.ORDER_REPORT_NAMES
+    counts = tagged.groupBy(schemas.PARTITION).agg(
+        F.count(F.lit(1)).alias("linhas_lidas"),
+        *[F.count_if(F.col(f"__rule_{i}_failed")).alias(n) for i, n in enumerate(names)],
+        F.count_if(F.size(quality.REASONS) > 0).alias("rejeitados"),
+    )
+    return counts.select(
+        schemas.PARTITION,
+        "linhas_lidas",
+        *names,
+        "rejeitados",
+        (F.col("linhas_lidas") - F.col("rejeitados")).alias("validos"),
+    )
+
+
 def total_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand total of the newest silver fact, as a double and as two-decimal text."""
     _, batch, customers, products = _newest_batch(OrderSources.from_parquet_dir(spark, tables_dir))

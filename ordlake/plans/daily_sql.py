@@ -41,6 +41,20 @@ FROM judged
 """,
 )
 
+QUALITY_REPORT_PER_BATCH_DATE = with_judged(
+    ALL_BATCHES,
+    """
+SELECT ingest_date,
+       count(*) AS linhas_lidas,
+       CAST(count_if(f_q) AS BIGINT) AS quantidade_invalida,
+       CAST(count_if(f_c) AS BIGINT) AS cliente_inexistente,
+       CAST(count_if(f_p) AS BIGINT) AS produto_inexistente,
+       CAST(count_if(f_q OR f_c OR f_p) AS BIGINT) AS rejeitados,
+       CAST(count_if(NOT (f_q OR f_c OR f_p)) AS BIGINT) AS validos
+FROM judged GROUP BY ingest_date
+""",
+)
+
 TOTAL_SALES_OF_NEWEST_SILVER = with_judged(
     NEWEST_BATCH,
     f"""
