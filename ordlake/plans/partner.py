@@ -97,6 +97,22 @@ def partner_files_ingest(spark: SparkSession, tables_dir: str, lake_root: str |
     return PartnerIngest(spark, open_lake(spark, lake_root)).run(uploads(spark, tables_dir))
 
 
+def partner_quarantine_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected partner files and lines per shop, landing date and reason (first uploads only)."""
+    return partner_quarantine_of(uploads(spark, tables_dir))
+
+
+def partner_quarantine_of(files: DataFrame) -> DataFrame:
+    """Per (loja, ingest_date, motivo): rejected files or lines among the first uploads."""
+    lines = partner.keep_first_uploads(partner.parse_lines(files), files)
+    bad_lines = partner.rejected_lines(lines).select("caminho", "ingest_date", "motivo")
+    bad_files = partner.keep_first_uploads(partner.rejected_files(files), files)
+    rejected = bad_lines.unionByName(bad_files.select("caminho", "ingest_date", "motivo"))
+    return rejected.groupBy(
+        partner.shop_of(F.col("caminho")).alias("loja"), "ingest_date", "motivo"
+    ).agg(F.count(F.lit(1)).alias("ocorrencias"))
+
+
 def partner_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: header accepted, data lines, accepted and rejected lines, re-send flag."""
     files = uploads(spark, tables_dir)
@@ -148,6 +164,7 @@ def partner_sales_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "PartnerIngest",
+    "partner_quarantine_by_shop",
     "accepted_partner_orders",
     "partner_duplicate_uploads",
     "partner_file_report",

@@ -67,6 +67,34 @@ def parse_file(text):
     return ok, len(data), accepted
 
 
+def rejections(text):
+    """(reason, count) pairs of a file's rejected header or lines, by the same rules."""
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+    header = [h.strip().lower() for h in split_fields(lines[0])]
+    if not all(n in header for n in REQUIRED):
+        return {partner.REASON_HEADER: 1}
+    out = {}
+    for i, ln in enumerate(lines):
+        if i == 0 or ln.strip() == "":
+            continue
+        fields = split_fields(ln)
+        if len(fields) != len(header):
+            reason = partner.REASON_FIELD_COUNT
+        else:
+            bad = False
+            for name in REQUIRED[:-1]:
+                t = fields[header.index(name)].strip()
+                if t and not (re.fullmatch(r"[+-]?[0-9]+", t) and -(2**63) <= int(t) < 2**63):
+                    bad = True
+            if not bad:
+                continue
+            reason = partner.REASON_BAD_INTEGER
+        out[reason] = out.get(reason, 0) + 1
+    return out
+
+
 def brute_force(files):
     first = {}
     for f in sorted(files, key=lambda f: (f["recebido_em"], f["caminho"])):
@@ -143,3 +171,29 @@ def test_shop_uploads_match_brute_force(spark, folder):
     files = read_parquet_table(spark, tables_dir(folder), "arquivos_pedidos").select(*schemas.ARQUIVOS.fieldNames())
     expected = brute_force([r.asDict() for r in files.collect()])
     assert spark_rows(accepted_partner_orders(files)) == expected
+
+
+@pytest.mark.parametrize("folder", ["made_up", "odd"])
+def test_quarantine_by_shop_matches_brute_force(spark, folder):
+    from ordlake.plans.partner import partner_quarantine_by_shop, partner_quarantine_of
+
+    if folder == "made_up":
+        files = made_up_files(spark)
+        rows = [r.asDict() for r in files.collect()]
+        got_df = partner_quarantine_of(files)
+    else:
+        d = tables_dir(folder)
+        rows = [r.asDict() for r in read_parquet_table(spark, d, "arquivos_pedidos").collect()]
+        got_df = partner_quarantine_by_shop(spark, d)
+    first = {}
+    for f in sorted(rows, key=lambda f: (f["recebido_em"], f["caminho"])):
+        first.setdefault(hashlib.sha256(f["conteudo"].encode()).hexdigest(), f)
+    want = {}
+    for f in first.values():
+        shop = re.search(r"parceiros/([^/]+)", f["caminho"]).group(1)
+        for reason, n in rejections(f["conteudo"]).items():
+            key = (shop, f["ingest_date"], reason)
+            want[key] = want.get(key, 0) + n
+    got = {(r["loja"], r["ingest_date"], r["motivo"]): r["ocorrencias"] for r in got_df.collect()}
+    assert got == want and want
+
