@@ -38,3 +38,16 @@ def test_judging_never_multiplies_rows(spark):
 def test_history_metrics_aggregate_partially(spark):
     text = plan_of(customer_sales_summary(spark, tables_dir("sf0.001")))
     assert text.count("HashAggregate") >= 2
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
+    from ordlake.sources.tables import read_parquet_table, spread_small_input
+
+    cores = spark.sparkContext.defaultParallelism
+    spread = read_parquet_table(spark, tables_dir("sf0.001"), "pedidos", spread=True)
+    assert spread.rdd.getNumPartitions() == cores
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_small_input(wide) is wide
+    filtered = spread.where("ingest_date = '2026-08-31'").select("pedido_id")
+    text = plan_of(filtered)
+    assert "EqualTo(ingest_date,2026-08-31)" in text
