@@ -1,6 +1,6 @@
-"""Column functions: money arithmetic and rounding, order-date parsing."""
+"""Column functions: money arithmetic and rounding, order-date parsing, UTC days and hours."""
 
-from ordlake.functions.dates import is_readable_date, iso_date_param, readable_date
+from ordlake.functions.dates import is_readable_date, iso_date_param, readable_date, utc_date, utc_hour_start
 from ordlake.functions.money import (
     exact_line_value,
     exact_sum,
@@ -20,4 +20,6 @@ __all__ = [
     "readable_date",
     "round_money",
     "to_double",
+    "utc_date",
+    "utc_hour_start",
 ]
