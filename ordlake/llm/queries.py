@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordlake.llm.licenses import license_texts
 from ordlake.llm.packing import pack_documents
+from ordlake.llm.secrets import listed, with_secrets
 from ordlake.llm.sharding import assign_shards
 from ordlake.llm.simhash import near_duplicates
 from ordlake.llm.tables import table
@@ -34,3 +36,20 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document by SimHash fingerprints at most two bits apart."""
     groups = near_duplicates(table(spark, folder, "documents"), shingle=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are, or hold as a line, a known licence text or statement."""
+    return license_texts(table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts, a digest of the basic findings, and all spans."""
+    found = with_secrets(table(spark, folder, "documents"), "secrets")
+    of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

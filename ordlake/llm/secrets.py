@@ -1,0 +1,186 @@
+"""Finding credentials in texts through a trigram inverted index.
+
+Every rule is a regular expression. From it follows a Boolean trigram query: the
+three-letter pieces that any match must contain. Postings (trigram -> texts) are
+intersected by that query, and only the remaining candidates meet the expression.
+Rules without mandatory trigrams, such as long runs of hex digits, scan every text.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import product
+from re import _parser as regex_tree
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordlake.llm.tables import settle
+
+BREAK = "\0"  # stands between pieces of a match that need not be neighbours
+MOST_PATHS = 64  # an expression with more alternatives than this scans fully
+
+
+@dataclass(frozen=True)
+class Rule:
+    """``pattern`` finds candidates; ``keep`` says which of the found strings count."""
+
+    kind: str
+    pattern: str
+    keep: Callable[[Column], Column] | None = None
+
+
+_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+RULES = (
+    Rule("assign", _ASSIGN, lambda found: F.length(F.regexp_extract(found, _ASSIGN, 2)) >= 6),
+    Rule("access", r"AKIA[A-Z0-9]+", lambda found: F.length(found) >= 20),
+    Rule("hex", r"[0-9a-f]{24,}"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("github", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+)
+
+
+def literal_paths(nodes) -> list[str]:
+    """The literal text that a match has along each alternative of a parsed expression."""
+    paths = [""]
+    for op, arg in nodes:
+        kind = str(op)
+        if kind == "LITERAL":
+            step = [chr(arg).lower()]
+        elif kind == "SUBPATTERN":
+            step = literal_paths(arg[-1])
+        elif kind == "BRANCH":
+            step = [path for branch in arg[1] for path in literal_paths(branch)]
+        elif kind.endswith("_REPEAT"):
+            least, most, inner = arg
+            once = literal_paths(inner)
+            step = ["", *once] if (least, most) == (0, 1) else [(path + BREAK) * min(least, 2) or BREAK for path in once]
+        else:
+            step = [""] if kind == "AT" else [BREAK]
+        paths = [*dict.fromkeys(a + b for a, b in product(paths, step))]
+        if len(paths) > MOST_PATHS:
+            return [BREAK]
+    return paths
+
+
+def trigram_query(pattern: str) -> list[frozenset[str]]:
+    """Sets of lower-case trigrams; a match holds all trigrams of at least one set.
+
+    Empty when the expression has an alternative without any mandatory trigram.
+    """
+    sets = {
+        frozenset(piece[i : i + 3] for piece in path.split(BREAK) for i in range(len(piece) - 2))
+        for path in literal_paths(regex_tree.parse(pattern))
+    }
+    smallest = [s for s in sets if not any(other < s for other in sets)]
+    return [] if frozenset() in sets else sorted(smallest, key=sorted)
+
+
+def text_key(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
+    """(trigram, key of a text that holds it), for the trigrams that rules can ask for.
+
+    Equal texts share one key, so copies are posted once.
+    """
+    texts = docs.select(text_key(F.col("text")).alias("key"), F.lower("text").alias("low"))
+    held = F.array_compact(F.array(*(F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams)))
+    return texts.select("key", F.explode(held).alias("trigram")).distinct()
+
+
+def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(key, kinds): the indexed rules whose trigram query a text satisfies."""
+    asked = [
+        (rule.kind, f"{rule.kind}-{i}", trigram, len(needed))
+        for rule in rules
+        for i, needed in enumerate(trigram_query(rule.pattern))
+        for trigram in sorted(needed)
+    ]
+    postings = trigram_postings(docs, sorted({trigram for _, _, trigram, _ in asked}))
+    queries = F.lit(None)
+    for trigram in sorted({t for _, _, t, _ in asked}):
+        matching = F.array(*(F.struct(F.lit(k).alias("kind"), F.lit(a).alias("path"), F.lit(n).alias("needed")) for k, a, t, n in asked if t == trigram))
+        queries = F.when(F.col("trigram") == trigram, matching).otherwise(queries)
+    met = postings.select("key", F.explode(queries).alias("q")).groupBy("key", "q.kind", "q.path", "q.needed").count()
+    return met.where("count = needed").groupBy("key").agg(F.collect_set("kind").alias("kinds"))
+
+
+def spans(text: Column, rule: Rule) -> Column:
+    """(start, end) of each match in code points, end exclusive, from left to right."""
+    pattern = F.lit(rule.pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    between = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
+
+    def add(done: Column, part: Column) -> Column:
+        start = done["at"] + F.length(part["gap"])
+        end = start + F.length(part["found"])
+        span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    parts = F.zip_with(between, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
+    every = F.aggregate(parts, empty, add, lambda done: done["spans"])
+    return F.filter(every, lambda s: rule.keep(s["found"])) if rule.keep else every
+
+
+def with_secrets(docs: DataFrame, column: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Add ``column``: array of (start, rank, kind, end) of every secret in the text.
+
+    Sorted by start, then by the order of ``rules``. Offsets count code points; end
+    is exclusive. A null text holds nothing. Rows stay as they are otherwise, repeated
+    rows and null ids included.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
+    texts = docs.select(text.alias("text"))
+    found = settle(candidates(texts, tuple(r for r in rules if r.kind in indexed)).select(F.col("key").alias("_key"), F.col("kinds").alias("_kinds")))
+    looked = docs.withColumn("_text", text).withColumn("_key", text_key(F.col("_text"))).join(found, "_key", "left")
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+
+    def secrets_of(rank: int, rule: Rule) -> Column:
+        due = F.array_contains("_kinds", rule.kind) if rule.kind in indexed else F.col("_text").rlike(rule.pattern)
+        span = lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), s["end"].alias("end"))
+        return F.when(due, F.transform(spans(F.col("_text"), rule), span)).otherwise(none)
+
+    parts = [secrets_of(rank, rule) for rank, rule in enumerate(rules)]
+    return looked.withColumn(column, F.array_sort(F.concat(*parts))).select(*docs.columns, column)
+
+
+def listed(secrets: Column) -> Column:
+    """``kind:start:end`` of each secret, comma-joined."""
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Replace every secret in the texts by ``mark``; overlapping ones become one mark.
+
+    All rows and columns of ``docs`` come back; texts without secrets, null ones
+    included, are unchanged. A column ``n_chars`` is kept equal to the text's length
+    where the text changes.
+    """
+    marked = with_secrets(docs, "_secrets", rules)
+
+    def cut(done: Column, s: Column) -> Column:
+        apart = s["start"] >= done["at"]
+        before = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
+        return F.struct(
+            F.greatest(done["at"], s["end"]).alias("at"),
+            F.when(apart, F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"]).alias("out"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+    clean = marked.withColumn("_clean", F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, cut, rest)))
+    changed = {"text": F.coalesce("_clean", "text")}
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        changed["n_chars"] = F.coalesce(F.length("_clean").cast(kind), F.col("n_chars"))
+    return clean.withColumns(changed).select(*docs.columns)
