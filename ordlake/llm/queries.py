@@ -5,15 +5,22 @@ Every query takes (spark, folder) and returns a DataFrame over whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordlake.llm.credentials import listed, with_secrets
 from ordlake.llm.licenses import license_texts
 from ordlake.llm.packing import pack_documents
-from ordlake.llm.secrets import listed, with_secrets
+from ordlake.llm.quality import with_quality
 from ordlake.llm.sharding import assign_shards
 from ordlake.llm.simhash import near_duplicates
 from ordlake.llm.tables import table
+from ordlake.llm.toxicity import toxic_texts
+
+
+def held_out() -> Column:
+    """Whether a document's labels are kept for testing and never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +60,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that aren't held out."""
+    labels = table(spark, folder, "labels").where(~held_out())
+    scored = with_quality(table(spark, folder, "documents").select("doc_id", "text"), labels, "score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents judged toxic, with the probability of each toxicity category."""
+    labels = table(spark, folder, "labels").where(~held_out())
+    return toxic_texts(table(spark, folder, "documents"), labels)
