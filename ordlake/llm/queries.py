@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordlake.llm.contamination import leaked_passages
 from ordlake.llm.credentials import listed, with_secrets
 from ordlake.llm.licenses import license_texts
 from ordlake.llm.packing import pack_documents
@@ -73,3 +74,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents judged toxic, with the probability of each toxicity category."""
     labels = table(spark, folder, "labels").where(~held_out())
     return toxic_texts(table(spark, folder, "documents"), labels)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, whole or slightly edited, and where."""
+    return leaked_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
