@@ -17,6 +17,7 @@ from ordlake.llm.sharding import assign_shards
 from ordlake.llm.simhash import near_duplicates
 from ordlake.llm.tables import table
 from ordlake.llm.toxicity import toxic_texts
+from ordlake.llm.vectors import near_duplicate_vectors
 
 
 def held_out() -> Column:
@@ -79,3 +80,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, whole or slightly edited, and where."""
     return leaked_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.95 or more."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.95)
