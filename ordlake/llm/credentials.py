@@ -131,30 +131,34 @@ def spans(text: Column, rule: Rule) -> Column:
     return F.filter(every, lambda s: rule.keep(s["found"])) if rule.keep else every
 
 
-def with_secrets(docs: DataFrame, column: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add ``column``: array of (start, rank, kind, end) of every secret in the text.
+def search(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(row, secrets): each row of ``docs`` whole, and every secret in its text.
 
-    Sorted by start, then by the order of ``rules``. Offsets count code points; end
-    is exclusive. A null text holds nothing. Rows stay as they are otherwise, repeated
-    rows and null ids included.
+    A secret is (start, rank, kind, end), sorted by start, then by the order of ``rules``.
+    Offsets count code points; end is exclusive. A null text holds nothing.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
     texts = docs.select(text.alias("text"))
-    found = settle(candidates(texts, tuple(r for r in rules if r.kind in indexed)).select(F.col("key").alias("_key"), F.col("kinds").alias("_kinds")))
-    looked = docs.withColumn("_text", text).withColumn("_key", text_key(F.col("_text"))).join(found, "_key", "left")
+    found = settle(candidates(texts, tuple(r for r in rules if r.kind in indexed)))
+    looked = docs.select(F.struct("*").alias("row"), text.alias("text"), text_key(text).alias("key")).join(found, "key", "left")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
 
     def secrets_of(rank: int, rule: Rule) -> Column:
-        due = F.array_contains("_kinds", rule.kind) if rule.kind in indexed else F.col("_text").rlike(rule.pattern)
+        due = F.array_contains("kinds", rule.kind) if rule.kind in indexed else F.col("text").rlike(rule.pattern)
         span = lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), s["end"].alias("end"))
-        return F.when(due, F.transform(spans(F.col("_text"), rule), span)).otherwise(none)
+        return F.when(due, F.transform(spans(F.col("text"), rule), span)).otherwise(none)
 
     parts = [secrets_of(rank, rule) for rank, rule in enumerate(rules)]
-    return looked.withColumn(column, F.array_sort(F.concat(*parts))).select(*docs.columns, column)
+    return looked.select("row", F.array_sort(F.concat(*parts)).alias("secrets"))
 
 
-def listed(secrets: Column) -> Column:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(doc_id, secrets) of every row, see ``search``; repeated rows and null ids included."""
+    return search(docs.select("doc_id", "text"), rules).select("row.doc_id", "secrets")
+
+
+def listed(secrets: Column | str) -> Column:
     """``kind:start:end`` of each secret, comma-joined."""
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -166,21 +170,21 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", rules: tuple[Rule, .
     included, are unchanged. A column ``n_chars`` is kept equal to the text's length
     where the text changes.
     """
-    marked = with_secrets(docs, "_secrets", rules)
+    text = F.col("row.text")
 
     def cut(done: Column, s: Column) -> Column:
         apart = s["start"] >= done["at"]
-        before = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
+        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
         return F.struct(
             F.greatest(done["at"], s["end"]).alias("at"),
             F.when(apart, F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"]).alias("out"),
         )
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    clean = marked.withColumn("_clean", F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, cut, rest)))
-    changed = {"text": F.coalesce("_clean", "text")}
+    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest))
+    changed = search(docs, rules).select("row", clean.alias("clean"))
+    new = {"text": F.coalesce("clean", text)}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        changed["n_chars"] = F.coalesce(F.length("_clean").cast(kind), F.col("n_chars"))
-    return clean.withColumns(changed).select(*docs.columns)
+        new["n_chars"] = F.coalesce(F.length("clean").cast(docs.schema["n_chars"].dataType), F.col("row.n_chars"))
+    return changed.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -9,12 +9,12 @@ block, and its nearest neighbours vote with their similarity as weight.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordlake.llm.tables import labelled_texts
@@ -99,15 +99,14 @@ def fit_voters(texts: list[str | None], labels: np.ndarray) -> Voters:
     return Voters(projection, voters.project(rows), labels)
 
 
-def with_quality(docs: DataFrame, labelled: DataFrame, column: str, most_labelled: int = 6000, texts: DataFrame | None = None) -> DataFrame:
-    """Add ``column``: the score of each text from 0 to 1; higher means that label 1 is likelier.
+def learn_quality(docs: DataFrame, labelled: DataFrame, most_labelled: int = 6000) -> Callable[[str], Column]:
+    """A function that scores a text column from 0 to 1; higher means that label 1 is likelier.
 
-    ``labelled`` (doc_id, quality) names the documents to learn from, of which at most
-    ``most_labelled`` are taken. Their texts come from ``texts``, by default ``docs``.
-    Every row keeps its other columns. Null and empty texts are scored like any other;
-    equal texts score alike; without labels every score is 0.5.
+    ``labelled`` (doc_id, quality) names the rows of ``docs`` to learn from, of which at most
+    ``most_labelled`` are taken. Null and empty texts are scored like any other; equal texts
+    score alike; without labels every score is 0.5. The score depends on the text alone.
     """
-    sample = labelled_texts(docs if texts is None else texts, labelled, ["quality"], most_labelled)
+    sample = labelled_texts(docs, labelled, ["quality"], most_labelled)
     voters = fit_voters(sample["text"].tolist(), sample["quality"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(voters)
 
@@ -116,4 +115,4 @@ def with_quality(docs: DataFrame, labelled: DataFrame, column: str, most_labelle
         for batch in batches:
             yield pd.Series(shared.value.scores(batch.tolist()), dtype="float64")
 
-    return docs.withColumn(column, score("text"))
+    return score

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordlake.llm.contamination import leaked_passages
-from ordlake.llm.credentials import listed, with_secrets
+from ordlake.llm.credentials import find_secrets, listed
 from ordlake.llm.licenses import license_texts
 from ordlake.llm.packing import pack_documents
-from ordlake.llm.quality import with_quality
+from ordlake.llm.quality import learn_quality
 from ordlake.llm.sharding import assign_shards
 from ordlake.llm.simhash import near_duplicates
 from ordlake.llm.tables import table
@@ -54,7 +54,7 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts, a digest of the basic findings, and all spans."""
-    found = with_secrets(table(spark, folder, "documents"), "secrets")
+    found = find_secrets(table(spark, folder, "documents"))
     of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     return found.select(
         "doc_id",
@@ -67,7 +67,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels that aren't held out."""
     labels = table(spark, folder, "labels").where(~held_out())
-    scored = with_quality(table(spark, folder, "documents").select("doc_id", "text"), labels, "score")
+    docs = table(spark, folder, "documents")
+    scored = docs.select("doc_id", learn_quality(docs, labels)("text").alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

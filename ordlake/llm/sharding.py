@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordlake.llm.tables import settle
@@ -43,45 +43,41 @@ def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     )
 
 
-def permute(df: DataFrame, column: str, left: int, right: int, seed: int, where: Column | None = None) -> DataFrame:
+def permute(df: DataFrame, column: str, left: int, right: int, seed: int) -> DataFrame:
     """One pass of the Feistel network over numbers below ``left * right``.
 
     A number is split into a pair (l, r) with l < left and r < right. Rounds add
     a hash of one half to the other, modulo its size, so each round can be undone
-    and the whole is a permutation. Rows outside ``where`` keep their number.
+    and the whole is a permutation.
     """
     df = df.withColumn("_l", F.col(column) % left).withColumn("_r", F.floor(F.col(column) / left))
     for i in range(ROUNDS):
-        key = F.lit(seed * ROUNDS + i)
-        if i % 2 == 0:
-            df = df.withColumn("_l", F.pmod(F.col("_l") + F.pmod(F.xxhash64("_r", key), F.lit(left)), F.lit(left)))
-        else:
-            df = df.withColumn("_r", F.pmod(F.col("_r") + F.pmod(F.xxhash64("_l", key), F.lit(right)), F.lit(right)))
-    moved = F.col("_r") * left + F.col("_l")
-    return df.withColumn(column, moved if where is None else F.when(where, moved).otherwise(F.col(column))).drop("_l", "_r")
+        half, other, size = ("_l", "_r", left) if i % 2 == 0 else ("_r", "_l", right)
+        shift = F.pmod(F.xxhash64(other, F.lit(seed * ROUNDS + i)), F.lit(size))
+        df = df.withColumn(half, (F.col(half) + shift) % size)
+    return df.withColumn(column, F.col("_r") * left + F.col("_l")).drop("_l", "_r")
 
 
-def shuffled_positions(spark: SparkSession, df: DataFrame, column: str, n: int, seed: int) -> DataFrame:
+def shuffled_positions(df: DataFrame, column: str, n: int, seed: int) -> DataFrame:
     """Replace the row numbers 0..n-1 in ``column`` by a permutation of 0..n-1.
 
-    The network covers the smallest rectangle of at least n numbers. A number it
-    sends to n or beyond walks on along its cycle until it is below n again. Fewer
-    than sqrt(n) + 1 numbers lie outside; walking those first tells how many steps
-    the longest walk takes.
+    The network covers the smallest rectangle of at least n numbers. Rows that it sends
+    to n or beyond, fewer than sqrt(n) + 1, walk on along their cycle until they are
+    below n again.
     """
-    left = max(1, math.isqrt(max(n - 1, 0)) + 1)
-    right = max(1, -(-n // left))
-    outside = spark.range(n, left * right).withColumnRenamed("id", column)
-    steps = 1
+    if n == 0:
+        return df
+    left = math.isqrt(n - 1) + 1
+    right = -(-n // left)
+    moved = permute(df, column, left, right, seed)
+    placed = moved.where(F.col(column) < n)
     while left * right > n:
-        outside = settle(permute(outside, column, left, right, seed).where(F.col(column) >= n))
+        outside = settle(moved.where(F.col(column) >= n))
         if outside.isEmpty():
             break
-        steps += 1
-    walked = permute(df, column, left, right, seed)
-    for _ in range(steps if left * right > n else 0):
-        walked = permute(walked, column, left, right, seed, where=F.col(column) >= n)
-    return walked
+        moved = permute(outside, column, left, right, seed)
+        placed = placed.unionByName(moved.where(F.col(column) < n))
+    return placed
 
 
 def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 7) -> DataFrame:
@@ -101,7 +97,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 7) -> DataFrame:
         )
     )
     numbered = number_rows(digests, ["doc_id", "text_crc32", "size"], "_position")
-    placed = shuffled_positions(docs.sparkSession, numbered, "_position", digests.count(), seed)
+    placed = shuffled_positions(numbered, "_position", digests.count(), seed)
     return placed.select(
         "doc_id",
         "size",

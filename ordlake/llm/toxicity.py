@@ -28,6 +28,7 @@ CATEGORY_WORDS = {
 WORD = re.compile(r"\w+")
 START = 5  # letters of a word start
 FOLDS = 4
+RIDGE = 5.0  # penalty on squared weights
 
 
 def rates(text: str | None, known: frozenset[str] | None = None) -> dict[str, float]:
@@ -76,7 +77,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     """Weights of a ridge-regularised logistic regression by Newton's method; column 0 is the bias."""
     weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[0] = 1e-6
@@ -115,9 +116,12 @@ def telling_terms(texts: list[str | None], labels: np.ndarray, most: int) -> lis
 
 
 def fit_chain(texts: list[str | None], labels: np.ndarray, categories: tuple[str, ...], most_terms: int = 400) -> Chain:
-    """Fit the models in the order of ``categories``, the columns of ``labels`` (0 or 1)."""
+    """Fit the models in the order of ``categories``, the columns of ``labels`` (0 or 1).
+
+    There is a term for ten texts or more, so that few texts aren't told apart by chance.
+    """
     labels = np.asarray(labels, dtype=float).reshape(len(texts), len(categories))
-    terms = {term: i for i, term in enumerate(telling_terms(texts, labels, most_terms))}
+    terms = {term: i for i, term in enumerate(telling_terms(texts, labels, min(most_terms, 10 + len(texts) // 10)))}
     blank = Chain(categories, terms, np.ones(len(terms)), np.zeros((0, 0)))
     values = blank.matrix(texts)
     scale = 1 / (values.std(axis=0) + 1e-6) if len(texts) else np.ones(len(terms))
@@ -125,12 +129,12 @@ def fit_chain(texts: list[str | None], labels: np.ndarray, categories: tuple[str
     fold = np.arange(len(texts)) % FOLDS
     weights = np.zeros((len(categories), known.shape[1] + len(categories)))
     for c, y in enumerate(labels.T):
-        own = logistic(known, y, ridge=20.0)
+        own = logistic(known, y, RIDGE)
         weights[c, : len(own)] = own
         unseen = np.zeros(len(texts))
         for f in range(FOLDS if c + 1 < len(categories) else 0):
             out = fold == f
-            unseen[out] = sigmoid(known[out] @ logistic(known[~out], y[~out], ridge=20.0))
+            unseen[out] = sigmoid(known[out] @ logistic(known[~out], y[~out], RIDGE))
         known = np.hstack([known, unseen[:, None]])
     return Chain(categories, terms, scale, weights)
 

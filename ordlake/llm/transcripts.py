@@ -112,6 +112,13 @@ def fit_speakers(texts: list[str], openings: list[list[str | None]]) -> SpeakerM
             else:
                 change[before, state] += 1
             before = state
+    # How long turns last and what their further lines look like is the same for all roles, so
+    # that a long turn doesn't drift to the role with the longest ones.
+    goes_on = change[:, 1::2].sum() / change.sum()
+    change[:, ::2] *= (1 - goes_on) / change[:, ::2].sum(axis=1, keepdims=True)
+    change[:, 1::2] *= goes_on / change[:, 1::2].sum(axis=1, keepdims=True)
+    for counts in shows:
+        counts[1::2] = counts[1::2].sum(axis=0)
     log = lambda counts: np.log(counts / counts.sum(axis=-1, keepdims=True))
     return SpeakerModel(log(first), log(change), tuple(map(log, shows)))
 
