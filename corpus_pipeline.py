@@ -9,12 +9,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordlake.llm.contamination import drop_contaminated
 from ordlake.llm.credentials import redact_secrets
 from ordlake.llm.packing import pack_documents
-from ordlake.llm.quality import with_quality
+from ordlake.llm.quality import learn_quality
 from ordlake.llm.queries import held_out
 from ordlake.llm.simhash import drop_near_duplicates
 from ordlake.llm.tables import table
@@ -24,7 +23,7 @@ from ordlake.session import checkpoint_root
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the nearest labelled texts vote to be of low quality."""
     labels = table(spark, folder, "labels").where(~held_out())
-    return with_quality(docs, labels, "_quality").where(F.col("_quality") >= 0.5).select(*docs.columns)
+    return docs.where(learn_quality(docs, labels)("text") >= 0.5)
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
