@@ -39,6 +39,23 @@ def product_side(products: DataFrame) -> DataFrame:
     )
 
 
+def silver_rows(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Silver rows of ``orders``: valid rows joined to every matching customer and product row.
+
+    A quantity filter and two inner joins decide what is valid, so rejected rows are
+    never enriched. Columns that the silver fact doesn't have ride along.
+    ``key_source`` is a static frame with the keys of a streaming fact.
+    """
+    extra = [c for c in orders.columns if c not in SILVER_COLUMNS]
+    valid = orders.where(F.coalesce(F.col("quantidade") > 0, F.lit(True)))
+    source = valid if key_source is None else key_source
+    joined = keyed_join(valid, customer_side(customers), "cliente_id", "__ck", "inner", key_source=source)
+    joined = keyed_join(joined, product_side(products), "produto_id", "__pk", "inner", key_source=source)
+    return joined.withColumn("valor_total", line_value("quantidade", "preco")).select(*SILVER_COLUMNS, *extra)
+
+
 FIRST = "__first"
 
 
@@ -48,7 +65,9 @@ def _ranked(dim: DataFrame, key: str, order: list[str]) -> DataFrame:
     return dim.withColumn("__rank", F.row_number().over(w))
 
 
-def judge_and_enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def judge_and_enrich(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
     """Judge orders by the three order rules and enrich them, with one join per dimension.
 
     Each order row is left-joined to *all* customer rows with its key, then
@@ -67,8 +86,8 @@ def judge_and_enrich(orders: DataFrame, customers: DataFrame, products: DataFram
     p = _ranked(product_side(products), "__pk", ["nome_produto", "categoria", "preco"]).withColumnRenamed(
         "__rank", "__p_rank"
     )
-    joined = keyed_join(orders, c, "cliente_id", "__ck", "left")
-    joined = keyed_join(joined, p, "produto_id", "__pk", "left", key_source=orders)
+    joined = keyed_join(orders, c, "cliente_id", "__ck", "left", key_source=key_source)
+    joined = keyed_join(joined, p, "produto_id", "__pk", "left", key_source=orders if key_source is None else key_source)
     f_q = F.coalesce(F.col("quantidade") <= F.lit(0), F.lit(False))
     f_c = F.col("__c_rank").isNull()
     f_p = F.col("__p_rank").isNull()
@@ -91,14 +110,3 @@ def judge_and_enrich(orders: DataFrame, customers: DataFrame, products: DataFram
         reasons.alias(quality.REASONS),
         first.alias(FIRST),
     )
-
-
-def silver_of_judged(judged: DataFrame) -> DataFrame:
-    """Silver rows: every output row of a valid order (duplicated keys multiply)."""
-    extra = [c for c in judged.columns if c not in SILVER_COLUMNS and not c.startswith("__") and c != quality.REASONS]
-    return judged.where(F.size(quality.REASONS) == 0).select(*SILVER_COLUMNS, *extra)
-
-
-def orders_of_judged(judged: DataFrame) -> DataFrame:
-    """One row per input order row (its representative), with reasons and rule flags."""
-    return judged.where(F.col(FIRST))

@@ -10,10 +10,8 @@
   row, and only the dimension rows of hot keys are replicated once per
   bucket. Keys below the threshold join as usual.
 
-The hot-key list is bounded: a key is hot only when it holds at least
-``hot_key_rows`` rows, so there are at most ``rows / hot_key_rows`` of them,
-and only the ``max_hot_keys`` largest are salted; the others still join
-exactly through the normal path.
+A key is hot when it holds more rows than an even share of the shuffle partitions,
+so there are never more hot keys than partitions.
 """
 
 from __future__ import annotations
@@ -21,13 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 1000
 SALT_BUCKETS = 64
 SALT = "__salt"
-# Session settings that override the defaults above.
-HOT_KEY_ROWS_CONF = "ordlake.join.hotKeyRows"
-SALT_BUCKETS_CONF = "ordlake.join.saltBuckets"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -37,12 +30,8 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def broadcast_threshold(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    digits = "".join(ch for ch in str(value) if ch.isdigit() or ch == "-")
-    try:
-        return int(digits)
-    except ValueError:
-        return 10 * 1024 * 1024
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes, whatever unit it is set in."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -50,10 +39,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(df) <= limit
 
 
-def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
-    """Key values (null included) holding at least ``min_rows`` fact rows, largest first."""
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_rows)
-    return [r[0] for r in counts.orderBy(F.col("__n").desc()).limit(limit).collect()]
+def hot_keys(fact: DataFrame, key: str, min_rows: int | None = None) -> list:
+    """Key values (null included) holding over ``min_rows`` fact rows, largest first.
+
+    By default that is an even share of the shuffle partitions.
+    """
+    if min_rows is None:
+        min_rows = fact.count() // int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > min_rows)
+    return [r[0] for r in counts.orderBy(F.col("__n").desc()).collect()]
 
 
 def _is_hot(col, keys: list):
@@ -71,21 +65,19 @@ def keyed_join(
     dim_key: str,
     how: str = "left",
     hot_key_rows: int | None = None,
-    salt_buckets: int | None = None,
+    salt_buckets: int = SALT_BUCKETS,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``fact`` joined to ``dim`` on ``fact_key <=> dim_key`` (null matches null).
 
     ``key_source`` is a cheaper frame with the same key distribution (such as
-    the fact before earlier joins) used to count hot keys. Streaming facts
-    join plainly (the dimension is the static side).
+    the fact before earlier joins) used to count hot keys. A streaming fact can't
+    be counted: it needs a static ``key_source``, else it joins plainly.
     """
-    if fact.isStreaming or fits_broadcast(dim):
+    source = fact if key_source is None else key_source
+    if source.isStreaming or fits_broadcast(dim):
         return fact.join(dim, fact[fact_key].eqNullSafe(dim[dim_key]), how)
-    conf = fact.sparkSession.conf
-    hot_key_rows = hot_key_rows or int(conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
-    salt_buckets = salt_buckets or int(conf.get(SALT_BUCKETS_CONF, str(SALT_BUCKETS)))
-    keys = hot_keys((key_source if key_source is not None else fact).select(fact_key), fact_key, hot_key_rows)
+    keys = hot_keys(source.select(fact_key), fact_key, hot_key_rows)
     if not keys:
         return fact.join(dim, fact[fact_key].eqNullSafe(dim[dim_key]), how)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])

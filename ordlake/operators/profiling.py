@@ -27,32 +27,25 @@ def conflicting_ids(df: DataFrame, id_column: str, content: list[str], date_colu
 
     versoes = distinct contents, linhas = rows, datas = distinct dates sorted.
     """
-    keyed = df.where(F.col(id_column).isNotNull())
-    versions = keyed.groupBy(id_column, *content).agg(F.count(F.lit(1)).alias("__n"))
-    per_id = (
-        versions.groupBy(id_column)
-        .agg(F.count(F.lit(1)).alias("versoes"), F.sum("__n").cast("bigint").alias("linhas"))
-        .where(F.col("versoes") > 1)
-    )
-    # Dates are distinct per id first, so each list is bounded by the calendar.
-    dates = (
-        keyed.select(id_column, date_column)
-        .join(per_id.select(id_column), id_column, "left_semi")
-        .distinct()
-        .groupBy(id_column)
-        .agg(F.array_sort(F.collect_list(date_column)).alias("datas"))
+    # Repeats are counted away first, so an id has one row per content and date.
+    versions = df.where(F.col(id_column).isNotNull()).groupBy(id_column, *content, date_column).agg(F.count(F.lit(1)).alias("__n"))
+    per_id = versions.groupBy(id_column).agg(
+        F.count_distinct(F.struct(*content)).alias("versoes"),
+        F.sum("__n").cast("bigint").alias("linhas"),
+        F.array_sort(F.collect_set(date_column)).alias("datas"),
     )
-    return per_id.join(dates, id_column).select(id_column, "versoes", "linhas", "datas")
+    return per_id.where(F.col("versoes") > 1)
 
 
-def orphan_key_history(flagged: DataFrame, key: str, flag: str, date_column: str = DATE) -> DataFrame:
-    """Per orphan key value (null included): orphan rows, first and last landing date.
+def orphan_keys(fact: DataFrame, key: str, dimension: DataFrame, date_column: str = DATE) -> DataFrame:
+    """Per key value without a match in ``dimension`` (null included): rows, first and last landing date.
 
-    Rows are first counted per (key, date) by hash aggregation, so the text
-    min/max only sees one row per key and date.
+    Rows are counted per key and date before the keys are looked up, so a hot key is
+    a few rows by then.
     """
-    per_date = flagged.where(F.col(flag)).groupBy(key, date_column).agg(F.count(F.lit(1)).alias("__n"))
-    return per_date.groupBy(key).agg(
+    per_date = fact.groupBy(key, date_column).agg(F.count(F.lit(1)).alias("__n"))
+    known = dimension.select(F.col(key).alias("__key")).distinct()
+    return per_date.join(known, F.col(key).eqNullSafe(F.col("__key")), "left_anti").groupBy(key).agg(
         F.sum("__n").cast("bigint").alias("linhas"),
         F.min(date_column).alias("primeira_data"),
         F.max(date_column).alias("ultima_data"),

@@ -61,7 +61,7 @@ def _flag_name(i: int) -> str:
     return f"__rule_{i}_failed"
 
 
-def flag_rules(fact: DataFrame, rules: list[Rule]) -> DataFrame:
+def flag_rules(fact: DataFrame, rules: list[Rule], key_source: DataFrame | None = None) -> DataFrame:
     """Add one boolean ``__rule_i_failed`` column per rule (never null)."""
     out = fact
     for i, rule in enumerate(rules):
@@ -77,20 +77,20 @@ def flag_rules(fact: DataFrame, rules: list[Rule]) -> DataFrame:
                 .withColumn(hit, F.lit(True))
             )
             out = (
-                keyed_join(out, keys, rule.column, key, "left", key_source=fact)
+                keyed_join(out, keys, rule.column, key, "left", key_source=fact if key_source is None else key_source)
                 .withColumn(flag, F.col(hit).isNull())
                 .drop(key, hit)
             )
     return out
 
 
-def tag(fact: DataFrame, rules: list[Rule], reasons: str = REASONS) -> DataFrame:
+def tag(fact: DataFrame, rules: list[Rule], reasons: str = REASONS, key_source: DataFrame | None = None) -> DataFrame:
     """Add ``reasons``: the labels of all failed rules, in rule order (empty when valid).
 
     The per-rule flags stay on the frame (``__rule_i_failed``) for reports;
     :func:`drop_flags` removes them.
     """
-    flagged = flag_rules(fact, rules)
+    flagged = flag_rules(fact, rules, key_source)
     labels = [F.when(F.col(_flag_name(i)), F.lit(r.label)) for i, r in enumerate(rules)]
     return flagged.withColumn(
         reasons, F.array_compact(F.array(*labels)).cast(T.ArrayType(T.StringType()))

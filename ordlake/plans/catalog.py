@@ -12,9 +12,11 @@ from __future__ import annotations
 import logging
 import warnings
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordlake import schemas
+from ordlake.session import checkpoint_root
 from ordlake.sources.lake import CSV_READ_OPTIONS, Lake, path_exists
 
 log = logging.getLogger(__name__)
@@ -73,13 +75,8 @@ def register_lake(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATAB
             warnings.warn(msg, stacklevel=2)
             log.warning(msg)
             continue
-        try:
-            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
-            ready.append(name)
-        except Exception as exc:  # a layer may not exist yet; keep the others usable
-            msg = f"{database}.{name}: partition recovery failed: {exc}"
-            warnings.warn(msg, stacklevel=2)
-            log.warning(msg)
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+        ready.append(name)
     return ready
 
 
@@ -99,21 +96,27 @@ def run_sql(
     database: str | None = None,
     warn_on_error: bool = False,
 ) -> DataFrame | None:
-    """Run SQL text against the lake tables, optionally in ``database``.
+    """Run SQL text against the lake tables, optionally in ``database``, and keep its result.
 
-    On error it raises, or with ``warn_on_error`` logs a warning and returns None.
+    The statement runs to its end here, so errors in the data count as well as errors in
+    the text. On error it raises, or with ``warn_on_error`` logs a warning and returns None.
+    The session's current database stays what it was.
     """
+    checkpoint_root(spark)
+    current = spark.catalog.currentDatabase()
     try:
         if database:
             spark.catalog.setCurrentDatabase(database)
-        return spark.sql(sql)
-    except Exception as exc:
+        return spark.sql(sql).checkpoint()
+    except PySparkException as exc:
         if not warn_on_error:
             raise
         msg = f"query failed: {exc}"
         warnings.warn(msg, stacklevel=2)
         log.warning(msg)
         return None
+    finally:
+        spark.catalog.setCurrentDatabase(current)
 
 
 def catalog_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ def catalog_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ordlake.sources.tables import OrderSources
 
     lake = open_lake(spark, None)
-    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir, spread=False), lake)
+    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake)
     SilverJob(spark, OrderSources.from_lake(spark, lake), lake).run_newest()
     GoldJob(spark, lake).run_newest()
     database = f"{DEFAULT_DATABASE}_{lake.root.rsplit('-', 1)[-1]}"
@@ -147,15 +150,10 @@ def lake_sql(spark: SparkSession, tables_dir: str, sql: str = LAKE_SQL_EXAMPLE)
     from ordlake.sources.tables import OrderSources
 
     lake = open_lake(spark, None)
-    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir, spread=False), lake)
+    land_all(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake)
     database = f"{DEFAULT_DATABASE}_{lake.root.rsplit('-', 1)[-1]}"
     register_lake(spark, lake, database)
-    current = spark.catalog.currentDatabase()
-    try:
-        # The plan is resolved when created, so restoring the database afterwards is safe.
-        return run_sql(spark, sql, database=database)
-    finally:
-        spark.catalog.setCurrentDatabase(current)
+    return run_sql(spark, sql, database=database)
 
 
 __all__ = ["catalog_setup", "catalog_summary", "lake_sql", "register_lake", "run_sql"]

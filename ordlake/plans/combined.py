@@ -8,7 +8,6 @@ quarantine and the silver output, which go to their own lake tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +16,7 @@ from ordlake import schemas
 from ordlake.operators import quality
 from ordlake.plans.daily import open_lake
 from ordlake.plans.partner import accepted_partner_orders, uploads
-from ordlake.operators.enrich import judge_and_enrich, orders_of_judged, silver_of_judged
-from ordlake.plans.silver import ORDER_COLUMNS
+from ordlake.plans.silver import ORDER_COLUMNS, judge_orders, silver_rows
 from ordlake.sinks import lake_writer
 from ordlake.sources.lake import Lake
 from ordlake.sources.tables import OrderSources, at_date, newest_date
@@ -43,21 +41,21 @@ def combined_daily_silver(spark: SparkSession, tables_dir: str, lake_root: str |
         raise FileNotFoundError("no order batch")
     lake = open_lake(spark, lake_root)
     customers, products = sources.newest_dimensions()
-    judged = judge_and_enrich(combined_batch(spark, tables_dir, d), customers, products).persist(
-        StorageLevel.MEMORY_AND_DISK
+    batch = combined_batch(spark, tables_dir, d)
+    silver_path = f"{lake.root}/processed/fato_vendas_combinado"
+    rejected = quality.rejected_rows(judge_orders(batch, customers, products)).select(
+        *schemas.QUARENTENA.fieldNames(), ORIGIN, F.lit(d).alias(schemas.QUARANTINE_PARTITION)
     )
-    try:
-        quarantine_path = f"{lake.root}/quarantine/pedidos_rejeitados_combinados"
-        silver_path = f"{lake.root}/processed/fato_vendas_combinado"
-        rejected = quality.rejected_rows(orders_of_judged(judged)).select(
-            *schemas.QUARENTENA.fieldNames(), ORIGIN
-        )
-        if rejected.limit(1).count() > 0:
-            lake_writer.write_leaf(rejected, Lake.leaf(quarantine_path, schemas.QUARANTINE_PARTITION, d), "json")
-        silver = silver_of_judged(judged).drop(schemas.PARTITION)
-        lake_writer.write_leaf(silver, Lake.leaf(silver_path, schemas.PARTITION, d), "parquet")
-    finally:
-        judged.unpersist()
+    lake_writer.replace_dates(
+        rejected,
+        f"{lake.root}/quarantine/pedidos_rejeitados_combinados",
+        schemas.QUARANTINE_PARTITION,
+        "json",
+        [d],
+        lake_writer.JSON_WRITE_OPTIONS,
+    )
+    silver = silver_rows(batch, customers, products)
+    lake_writer.replace_dates(silver, silver_path, schemas.PARTITION, "parquet", [d], keep_empty=True)
     schema = T.StructType(schemas.SILVER.fields + [T.StructField(ORIGIN, T.StringType())])
     out = spark.read.schema(schema).parquet(Lake.leaf(silver_path, schemas.PARTITION, d))
     return out.select(*schemas.SILVER.fieldNames(), F.lit(d).alias(schemas.PARTITION), ORIGIN)

@@ -9,6 +9,8 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from ordlake.session import fresh_folder
 from ordlake.sources.lake import Lake
 from ordlake.sources.tables import OrderSources, at_date, newest_date
 
+log = logging.getLogger(__name__)
+
 SILVER_OUT = schemas.SILVER.fieldNames() + [schemas.PARTITION]
 GOLD_OUT = GOLD_COLUMNS + [schemas.PARTITION]
 RERUN_DATE = "2026-08-20"
@@ -41,9 +45,15 @@ def _newest_batch(sources: OrderSources) -> tuple[str, DataFrame, DataFrame, Dat
 
 
 def silver_job(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Run the daily quality job for the newest order batch; return the silver rows written."""
+    """Run the daily quality job for the newest order batch; return the silver rows written.
+
+    The run's report and its sales total are logged.
+    """
     job = SilverJob(spark, OrderSources.from_parquet_dir(spark, tables_dir), open_lake(spark, lake_root))
     run = job.run_newest()
+    for report in run.reports.values():
+        log.info("%s", report)
+    log.info("total valid sales: %s", run.total_valid_sales_text)
     return job.silver_for(run.dates).select(*SILVER_OUT)
 
 

@@ -138,9 +138,10 @@ def category_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfilled_quarantine(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Run the backfill into a lake and read back its whole quarantine."""
+    """Judge every order batch into a lake's quarantine and read it back."""
     lake = open_lake(spark, lake_root)
-    SilverJob(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake).run_all()
+    job = SilverJob(spark, OrderSources.from_parquet_dir(spark, tables_dir), lake)
+    job.write_quarantine(job.all_batch_dates())
     return lake.read_quarantine(spark)
 
 

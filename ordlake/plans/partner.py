@@ -7,7 +7,6 @@ the final aggregations shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +16,16 @@ from ordlake.operators.metrics import EXACT, exact_sales, orders_count, units_su
 from ordlake.functions.money import round_money, to_double
 from ordlake.plans.daily import open_lake
 from ordlake.plans.silver import judge_orders, silver_rows
+from ordlake.session import fresh_folder
 from ordlake.sinks import lake_writer
 from ordlake.sources.lake import Lake
-from ordlake.sources.tables import OrderSources, read_parquet_table
+from ordlake.sources.tables import OrderSources, dates_of, read_parquet_table
 
 PARTNER_ORDER_COLUMNS = ["caminho", "linha"] + schemas.PEDIDOS_CORE.fieldNames() + [schemas.PARTITION]
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_parquet_table(spark, tables_dir, "arquivos_pedidos", spread=True).select(
+    return read_parquet_table(spark, tables_dir, "arquivos_pedidos").select(
         *schemas.ARQUIVOS.fieldNames()
     )
 
@@ -60,24 +60,18 @@ class PartnerIngest:
 
     def run(self, files: DataFrame) -> DataFrame:
         """Parse ``files``; write accepted orders and both quarantines; return the orders."""
-        lines = partner.keep_first_uploads(partner.parse_lines(files), files).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            lake_writer.write_partitioned(
-                partner.keep_first_uploads(partner.rejected_files(files), files),
-                self.rejected_files_path,
-                schemas.PARTITION,
-                "json",
-            )
-            lake_writer.write_partitioned(
-                partner.rejected_lines(lines), self.rejected_lines_path, schemas.PARTITION, "json"
-            )
-            lake_writer.write_partitioned(
-                partner.accepted_orders(lines), self.orders_path, schemas.PARTITION, "parquet"
-            )
-        finally:
-            lines.unpersist()
+        dates = dates_of(files)
+        # Each text is hashed once; re-uploads, the few, are left out before anything is parsed.
+        repeated = fresh_folder(self.spark, "repeated-uploads")
+        partner.upload_status(files).where("reenvio").select("caminho").write.parquet(repeated)
+        firsts = files.join(self.spark.read.parquet(repeated), "caminho", "left_anti").select(*files.columns)
+        lines = partner.parse_lines(firsts)
+        for rows, path, fmt in (
+            (partner.rejected_files(firsts), self.rejected_files_path, "json"),
+            (partner.rejected_lines(lines), self.rejected_lines_path, "json"),
+            (partner.accepted_orders(lines), self.orders_path, "parquet"),
+        ):
+            lake_writer.replace_dates(rows, path, schemas.PARTITION, fmt, dates)
         return self.read_orders()
 
     def read_orders(self) -> DataFrame:

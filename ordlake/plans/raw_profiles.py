@@ -25,14 +25,14 @@ def orphan_flags(sources: OrderSources) -> DataFrame:
 
 def orphan_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order customer keys matching no customer of the newest snapshot, with rows and dates."""
-    flagged = orphan_flags(_sources(spark, tables_dir))
-    return profiling.orphan_key_history(flagged, "cliente_id", "__rule_1_failed")
+    sources = _sources(spark, tables_dir)
+    return profiling.orphan_keys(sources.pedidos, "cliente_id", sources.newest_dimension("clientes"))
 
 
 def orphan_product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order product keys matching no product of the newest snapshot, with rows and dates."""
-    flagged = orphan_flags(_sources(spark, tables_dir))
-    return profiling.orphan_key_history(flagged, "produto_id", "__rule_2_failed")
+    sources = _sources(spark, tables_dir)
+    return profiling.orphan_keys(sources.pedidos, "produto_id", sources.newest_dimension("produtos"))
 
 
 def duplicate_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ in a single pass with partitioned writes instead of one job per day.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import ROUND_HALF_EVEN, Decimal
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from ordlake import schemas
 from ordlake.functions.dates import iso_date_param
 from ordlake.functions.money import exact_line_value, exact_sum
 from ordlake.operators import quality
-from ordlake.operators.enrich import judge_and_enrich, orders_of_judged, silver_of_judged
+from ordlake.operators.enrich import silver_rows
 from ordlake.sinks import lake_writer
 from ordlake.sources.lake import Lake
 from ordlake.sources.tables import OrderSources, at_date
@@ -34,19 +34,14 @@ ORDER_COLUMNS = schemas.PEDIDOS_CORE.fieldNames()
 QUARANTINE_COLUMNS = schemas.QUARENTENA.fieldNames()
 
 
-def judge_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def judge_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
     """Orders with ``motivos_rejeicao`` (and per-rule flags) from the three order rules.
 
     One row per order row: the key checks join to distinct dimension keys.
-    Use it when only the verdict is needed; :func:`judge_and_enrich` also
-    builds the silver rows in the same joins.
     """
-    return quality.tag(orders, quality.order_rules(customers, products))
-
-
-def silver_rows(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales fact of ``orders``: valid rows joined to every matching customer and product row."""
-    return silver_of_judged(judge_and_enrich(orders, customers, products))
+    return quality.tag(orders, quality.order_rules(customers, products), key_source=key_source)
 
 
 def quarantine_rows(tagged: DataFrame, date_column: str = schemas.PARTITION) -> DataFrame:
@@ -79,26 +74,36 @@ class BatchReport:
     """What one run did for one batch date."""
 
     ingest_date: str
-    linhas_lidas: int
-    quantidade_invalida: int
-    cliente_inexistente: int
-    produto_inexistente: int
-    rejeitados: int
-    validos: int
-    linhas_silver: int | None = None
+    linhas_lidas: int = 0
+    quantidade_invalida: int = 0
+    cliente_inexistente: int = 0
+    produto_inexistente: int = 0
+    rejeitados: int = 0
+    validos: int = 0
+    linhas_silver: int = 0
+    vendas: Decimal = Decimal(0)
 
 
 @dataclass
 class SilverRun:
+    """The dates of a run; its report is taken from what it wrote, when asked for."""
+
+    job: SilverJob
     dates: list[str]
-    reports: dict[str, BatchReport] = field(default_factory=dict)
-    total_valid_sales: float | None = None
-    total_valid_sales_text: str | None = None
 
+    @cached_property
+    def reports(self) -> dict[str, BatchReport]:
+        return self.job.report(self.dates)
 
-def _two_decimals(value: float) -> str:
-    text = str(Decimal(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
-    return "0.00" if text == "-0.00" else text
+    @property
+    def total_valid_sales(self) -> float:
+        """Exact decimal total of the valid sales, as the nearest double."""
+        return float(sum((r.vendas for r in self.reports.values()), Decimal(0)))
+
+    @property
+    def total_valid_sales_text(self) -> str:
+        text = str(Decimal(self.total_valid_sales).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+        return "0.00" if text == "-0.00" else text
 
 
 class SilverJob:
@@ -129,13 +134,12 @@ class SilverJob:
 
     def run_newest(self) -> SilverRun:
         """Process the newest order batch (the daily job)."""
-        d = self.newest_batch_date()
-        return self.run_dates([d], with_total=True)
+        return self.run_dates([self.newest_batch_date()])
 
     def run_for_date(self, date: str) -> SilverRun:
         """Reprocess one explicit batch date; validated before anything is written."""
         self._require_batch(date)
-        return self.run_dates([date], with_total=True)
+        return self.run_dates([date])
 
     def run_all(self) -> SilverRun:
         """Backfill: process every batch date in one pass."""
@@ -144,89 +148,51 @@ class SilverJob:
     def run_missing(self) -> SilverRun:
         """Resume: process each batch date that has no silver folder yet."""
         done = set(self.lake.silver_dates(self.spark))
-        todo = [d for d in self.all_batch_dates() if d not in done]
-        if not todo:
-            return SilverRun(dates=[])
-        return self.run_dates(todo)
-
-    def run_dates(self, dates: list[str], with_total: bool = False) -> SilverRun:
-        """Judge the batches of ``dates`` together and replace their outputs."""
-        run = SilverRun(dates=list(dates))
-        if not dates:
-            return run
+        return self.run_dates([d for d in self.all_batch_dates() if d not in done])
+
+    def run_dates(self, dates: list[str]) -> SilverRun:
+        """Judge the batches of ``dates`` together and replace their outputs.
+
+        Silver comes last: a date counts as done once it has a silver folder.
+        """
+        if dates:
+            self.write_quarantine(dates)
+            customers, products = self.sources.newest_dimensions()
+            lake_writer.write_silver(silver_rows(self.batches(dates), customers, products), self.lake, dates)
+        return SilverRun(self, list(dates))
+
+    def write_quarantine(self, dates: list[str]) -> None:
+        """Replace only the quarantine of ``dates``."""
         customers, products = self.sources.newest_dimensions()
+        rejected = quarantine_rows(judge_orders(self.batches(dates), customers, products))
+        lake_writer.write_quarantine(rejected, self.lake, dates)
+
+    def batches(self, dates: list[str]) -> DataFrame:
         orders = self.sources.pedidos.select(*ORDER_COLUMNS, schemas.PARTITION)
-        if len(dates) == 1:
-            batch = at_date(orders, dates[0])
-        else:
-            batch = orders.where(F.col(schemas.PARTITION).isin(dates))
-        judged = judge_and_enrich(batch, customers, products).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            first = F.col("__first")
-            valid = F.size(quality.REASONS) == 0
-            names = quality.ORDER_REPORT_NAMES
-            counts = (
-                judged.groupBy(schemas.PARTITION)
-                .agg(
-                    F.count_if(first).alias("linhas_lidas"),
-                    *[F.count_if(first & F.col(f"__rule_{i}_failed")).alias(n) for i, n in enumerate(names)],
-                    F.count_if(first & ~valid).alias("rejeitados"),
-                    F.count_if(valid).alias("linhas_silver"),
-                    exact_sum(F.when(valid, exact_line_value("quantidade", "preco"))).alias("vendas"),
-                )
-                .collect()
-            )
-            sales = {}
-            for row in counts:
-                d = row[schemas.PARTITION]
-                run.reports[d] = BatchReport(
-                    ingest_date=d,
-                    linhas_lidas=row["linhas_lidas"],
-                    quantidade_invalida=row[names[0]],
-                    cliente_inexistente=row[names[1]],
-                    produto_inexistente=row[names[2]],
-                    rejeitados=row["rejeitados"],
-                    validos=row["linhas_lidas"] - row["rejeitados"],
-                    linhas_silver=row["linhas_silver"],
-                )
-                sales[d] = row["vendas"]
-            for d in dates:
-                run.reports.setdefault(d, BatchReport(d, 0, 0, 0, 0, 0, 0, 0))
-
-            with_rejects = [d for d in dates if run.reports[d].rejeitados > 0]
-            if with_rejects:
-                lake_writer.write_quarantine(quarantine_rows(orders_of_judged(judged)), self.lake)
-            lake_writer.clear_dates(
-                self.spark,
-                self.lake.quarantine_path,
-                schemas.QUARANTINE_PARTITION,
-                schemas.QUARENTENA,
-                "json",
-                [d for d in dates if d not in with_rejects],
-                only_existing=True,
-            )
-
-            with_silver = [d for d in dates if run.reports[d].linhas_silver > 0]
-            if with_silver:
-                lake_writer.write_silver(silver_of_judged(judged), self.lake)
-            lake_writer.clear_dates(
-                self.spark,
-                self.lake.silver_path,
-                schemas.PARTITION,
-                schemas.SILVER,
-                "parquet",
-                [d for d in dates if d not in with_silver],
-                only_existing=False,
-            )
-        finally:
-            judged.unpersist()
-
-        if with_total:
-            # Exact decimal total, then the nearest double and its text from the exact binary value.
-            total = sum((v for v in sales.values() if v is not None), Decimal(0))
-            run.total_valid_sales = float(total)
-            run.total_valid_sales_text = _two_decimals(run.total_valid_sales)
-        return run
+        return at_date(orders, dates[0]) if len(dates) == 1 else orders.where(F.col(schemas.PARTITION).isin(dates))
+
+    def report(self, dates: list[str]) -> dict[str, BatchReport]:
+        """Rows read, failures per rule, rejected, valid and silver rows per date, from the stored layers."""
+        reports = {d: BatchReport(d) for d in dates}
+        if not dates:
+            return reports
+        failed = [
+            F.count_if(F.array_contains(quality.REASONS, label)).alias(name)
+            for label, name in zip(quality.ORDER_RULE_LABELS, quality.ORDER_REPORT_NAMES)
+        ]
+        sales = exact_sum(exact_line_value("quantidade", "preco")).alias("vendas")
+        count = F.count(F.lit(1))
+        for counts in (
+            self.batches(dates).groupBy(schemas.PARTITION).agg(count.alias("linhas_lidas")),
+            self.quarantine_for(dates).groupBy(schemas.QUARANTINE_PARTITION).agg(*failed, count.alias("rejeitados")),
+            self.silver_for(dates).groupBy(schemas.PARTITION).agg(count.alias("linhas_silver"), sales),
+        ):
+            for date, *values in counts.collect():
+                for name, value in zip(counts.columns[1:], values):
+                    setattr(reports[date], name, value or 0)
+        for report in reports.values():
+            report.validos = report.linhas_lidas - report.rejeitados
+        return reports
 
     # -- outputs -------------------------------------------------------------
 

@@ -9,7 +9,6 @@ visible to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,7 +80,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the shared checkpoint root."""
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"

@@ -10,6 +10,7 @@ stale files from an earlier run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordlake import schemas
@@ -31,6 +32,7 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
 }
 
 
@@ -61,26 +63,33 @@ def write_leaf(df: DataFrame, leaf: str, fmt: str, options: dict | None = None)
     df.write.mode("overwrite").options(**(options or {})).format(fmt).save(leaf)
 
 
-def clear_dates(
-    spark: SparkSession,
+def replace_dates(
+    df: DataFrame,
     table_path: str,
     column: str,
-    schema: T.StructType,
     fmt: str,
     dates: list[str],
-    only_existing: bool,
+    options: dict | None = None,
+    keep_empty: bool = False,
 ) -> None:
-    """Overwrite each date's folder with an empty result.
+    """Replace the folders of ``dates`` by the rows of ``df``, about one file per date.
 
-    With ``only_existing`` a date without a folder is left without one (a
-    quarantine day with no rejects has no folder); otherwise an empty folder
-    is created (a silver or gold day exists even with zero rows).
+    A date without rows loses what an earlier run wrote for it. It gets a folder only if
+    it had one or with ``keep_empty`` (a silver day exists even with zero rows).
     """
-    for d in dates:
-        leaf = Lake.leaf(table_path, column, d)
-        if only_existing and not path_exists(spark, leaf):
-            continue
-        write_leaf(_empty_like(spark, schema), leaf, fmt)
+    spark = df.sparkSession
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != column]))
+    leaves = [Lake.leaf(table_path, column, d) for d in dates]
+    for leaf in leaves:
+        if path_exists(spark, leaf):
+            write_leaf(nothing, leaf, fmt, options)
+    write_partitioned(df.hint("rebalance", F.col(column)), table_path, column, fmt, options)
+    for leaf in leaves if keep_empty else []:
+        if not path_exists(spark, leaf):
+            write_leaf(nothing, leaf, fmt, options)
+
+
+JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
 
 def write_raw_csv(df: DataFrame, lake: Lake, table: str) -> None:
@@ -88,22 +97,16 @@ def write_raw_csv(df: DataFrame, lake: Lake, table: str) -> None:
     write_partitioned(df, lake.raw_path(table), schemas.PARTITION, "csv", CSV_WRITE_OPTIONS)
 
 
-def write_quarantine(df: DataFrame, lake: Lake) -> None:
+def write_quarantine(df: DataFrame, lake: Lake, dates: list[str]) -> None:
     """Rejected rows with ``motivos_rejeicao`` as JSON lines under ``data=D/``.
 
     Nulls are written out, so every record names all columns.
     """
-    write_partitioned(
-        df,
-        lake.quarantine_path,
-        schemas.QUARANTINE_PARTITION,
-        "json",
-        {"ignoreNullFields": "false", "encoding": "UTF-8"},
-    )
+    replace_dates(df, lake.quarantine_path, schemas.QUARANTINE_PARTITION, "json", dates, JSON_WRITE_OPTIONS)
 
 
-def write_silver(df: DataFrame, lake: Lake) -> None:
-    write_partitioned(df, lake.silver_path, schemas.PARTITION, "parquet", {"compression": "snappy"})
+def write_silver(df: DataFrame, lake: Lake, dates: list[str]) -> None:
+    replace_dates(df, lake.silver_path, schemas.PARTITION, "parquet", dates, {"compression": "snappy"}, keep_empty=True)
 
 
 def write_gold(df: DataFrame, lake: Lake) -> None:

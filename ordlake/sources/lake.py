@@ -42,6 +42,7 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
 }
 
 
@@ -154,33 +155,35 @@ def _empty(spark: SparkSession, schema: T.StructType, column: str) -> DataFrame:
     return spark.createDataFrame([], schemas.with_partition(schema, column))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names on the first line of a CSV file (one short read of the file's head)."""
+    """Column names on the first line of a CSV file that isn't blank; () if all are."""
     jvm = spark.sparkContext._jvm
     fs, hpath = _hadoop_fs(spark, path)
     stream = fs.open(hpath)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine() or ""
+        line = reader.readLine()
+        while line is not None and not line.strip("\ufeff \r"):
+            line = reader.readLine()
     finally:
         stream.close()
-    line = line.lstrip("\ufeff").rstrip("\r")
-    if not line:
-        return ()
-    return tuple(name.strip('"') for name in line.split(","))
+    return tuple(name.strip().strip('"') for name in (line or "").strip("\ufeff\r").split(",") if line)
 
 
-def _partition_files(spark: SparkSession, table_path: str, column: str, date: str | None) -> list[str]:
-    """Data files under the ``column=`` folders (one glob listing), hidden files skipped."""
-    fs, _ = _hadoop_fs(spark, table_path)
-    jvm = spark.sparkContext._jvm
-    folder = f"{column}={date}" if date is not None else f"{column}=*"
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/{folder}/*")) or []
-    return sorted(
-        st.getPath().toString()
-        for st in statuses
-        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
-    )
+def folder_header(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """Header of the first data file in ``folder`` that has one; () if none does."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    for status in fs.listStatus(hpath):
+        path = status.getPath()
+        if status.isFile() and status.getLen() and not path.getName().startswith(("_", ".")):
+            if header := csv_header(spark, path.toString()):
+                return header
+    return ()
 
 
 HEADER_READERS = 16
@@ -194,43 +197,38 @@ def read_csv_partitioned(
     date: str | None = None,
     options: dict | None = None,
 ) -> DataFrame:
-    """Header CSV under ``column=`` folders, columns bound by header name.
-
-    Spark's CSV reader binds columns by position, so each file's header is
-    peeked first (a one-line read per file, several at a time) and files are
-    read in groups of equal header layout with the schema reordered to match;
-    the groups are then unioned by name. The partition column is text, so
-    ``2026-08-03`` is never turned into a date. A non-numeric value in a
-    numeric column fails the read instead of becoming null.
+    """Header CSV under ``column=`` folders, columns bound by header name in any case.
+
+    Spark's CSV reader binds columns by position, so one file of each folder
+    shows the folder's layout, and folders of equal layout are read together. A
+    folder that lacks a column fails the read, as does a file whose header
+    differs from its folder's or a non-numeric value in a numeric column:
+    nothing becomes null silently. Other columns are left out. The partition
+    column is text, so ``2026-08-03`` is never turned into a date.
     """
-    opts = dict(CSV_READ_OPTIONS)
-    opts.update(options or {})
-    files = _partition_files(spark, table_path, column, date)
+    opts = CSV_READ_OPTIONS | (options or {})
+    dates = list_partitions(spark, table_path, column)
+    folders = [Lake.leaf(table_path, column, d) for d in dates if date is None or d == date]
     with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
-        headers = list(pool.map(lambda f: csv_header(spark, f), files))
+        headers = list(pool.map(lambda folder: folder_header(spark, folder), folders))
     by_layout: dict[tuple[str, ...], list[str]] = {}
-    for f, header in zip(files, headers):
+    for folder, header in zip(folders, headers):
         if header:
-            by_layout.setdefault(header, []).append(f)
-    if not by_layout:
-        return _empty(spark, schema, column)
-    types = {f.name: f for f in schema.fields}
-    parts = []
-    for header, files in sorted(by_layout.items()):
+            by_layout.setdefault(header, []).append(folder)
+    out = _empty(spark, schema, column)
+    for number, (header, own) in enumerate(sorted(by_layout.items())):
+        at = {name.lower(): i for i, name in enumerate(header)}
+        missing = [f.name for f in schema.fields if f.name.lower() not in at]
+        if missing:
+            raise ValueError(f"{own[0]}: no column {', '.join(missing)} in the header {', '.join(header)}")
+        types = {f.name.lower(): f.dataType for f in schema.fields}
         layout = T.StructType(
-            [types.get(name, T.StructField(name, T.StringType())) for name in header]
+            [T.StructField(name, types.get(name.lower(), T.StringType())) for name in header]
             + [T.StructField(column, T.StringType())]
         )
-        df = spark.read.schema(layout).options(**opts).option("basePath", table_path).csv(files)
-        parts.append(
-            df.select(
-                *[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-                column,
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        df = spark.read.schema(layout).options(**opts).option("basePath", table_path).csv(own)
+        df = df.select(*[F.col(f"`{header[at[f.name.lower()]]}`").alias(f.name) for f in schema.fields], column)
+        out = df if number == 0 else out.unionByName(df)
     return out
 
 

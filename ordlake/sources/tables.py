@@ -16,30 +16,12 @@ from pyspark.sql import functions as F
 from ordlake import schemas
 
 TABLE_NAMES = ("pedidos", "clientes", "produtos")
+DIMENSIONS = {"clientes": schemas.CLIENTES, "produtos": schemas.PRODUTOS}
 
 
-def read_parquet_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder of files).
-
-    With ``spread`` a small input is spread over the cores (see :func:`spread_small_input`).
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has fewer partitions.
-
-    A table stored as one file with one row group is read by a single task,
-    and without a shuffle the whole plan above it would stay in that task.
-    Large inputs already have more splits than cores and are returned
-    unchanged. Filters and column pruning still reach the scan below the
-    repartition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def newest_date(df: DataFrame, column: str = schemas.PARTITION) -> str | None:
@@ -69,17 +51,9 @@ class OrderSources:
     lake: object | None = None
 
     @classmethod
-    def from_parquet_dir(cls, spark: SparkSession, tables_dir: str, spread: bool = True) -> "OrderSources":
-        """The three tables; the orders (the fact) are spread over the cores when small.
-
-        Landing jobs pass ``spread=False`` so each task writes the dates of
-        its own input split instead of a file for every date.
-        """
-        return cls(
-            read_parquet_table(spark, tables_dir, "pedidos", spread=spread),
-            read_parquet_table(spark, tables_dir, "clientes"),
-            read_parquet_table(spark, tables_dir, "produtos"),
-        )
+    def from_parquet_dir(cls, spark: SparkSession, tables_dir: str) -> "OrderSources":
+        """The three tables of a folder."""
+        return cls(*(read_parquet_table(spark, tables_dir, name) for name in TABLE_NAMES))
 
     @classmethod
     def from_lake(cls, spark: SparkSession, lake) -> "OrderSources":
@@ -102,20 +76,18 @@ class OrderSources:
             return found[-1] if found else None
         return newest_date(self.table(name))
 
+    def newest_dimension(self, name: str) -> DataFrame:
+        """Customers or products at their newest snapshot, without the date column."""
+        columns, date, df = DIMENSIONS[name].fieldNames(), self.newest(name), self.table(name)
+        if date is None:
+            return df.select(*columns).limit(0)
+        if self.lake is not None:  # only the newest folder is listed and read
+            return self.lake.read_raw(df.sparkSession, name, date).select(*columns)
+        return at_date(df, date).select(*columns)
+
     def newest_dimensions(self) -> tuple[DataFrame, DataFrame]:
-        """Customers and products, each at its own newest snapshot, without the date column."""
-        out = []
-        for name, schema in (("clientes", schemas.CLIENTES), ("produtos", schemas.PRODUTOS)):
-            d = self.newest(name)
-            df = self.table(name)
-            if d is None:
-                out.append(df.select(*schema.fieldNames()).limit(0))
-            elif self.lake is not None:
-                # Only the newest folder is listed and read.
-                out.append(self.lake.read_raw(df.sparkSession, name, d).select(*schema.fieldNames()))
-            else:
-                out.append(at_date(df, d).select(*schema.fieldNames()))
-        return out[0], out[1]
+        """Customers and products, each at its own newest snapshot."""
+        return self.newest_dimension("clientes"), self.newest_dimension("produtos")
 
 
 def newest_snapshot(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -18,8 +18,11 @@ from ordlake.streaming import jobs
 from ordlake.streaming.arrivals import PartnerUploadsStream, arrivals_per_hour_by_batch
 
 
+FILES_PER_BATCH = 1000
+
+
 def _orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.table_stream(spark, tables_dir, "pedidos", jobs.ORDER_STREAM_SCHEMA, max_files=1)
+    return jobs.table_stream(spark, tables_dir, "pedidos", jobs.ORDER_STREAM_SCHEMA, FILES_PER_BATCH)
 
 
 def _dimensions(spark: SparkSession, tables_dir: str):
@@ -48,7 +51,8 @@ def streaming_quality_split(
     lake = open_lake(spark, lake_root)
     run = jobs.StreamRun(checkpoint_root or fresh_folder(spark, "stream"))
     customers, products = _dimensions(spark, tables_dir)
-    for q in jobs.start_quality_split(_orders_stream(spark, tables_dir), customers, products, lake, run):
+    orders = read_parquet_table(spark, tables_dir, "pedidos")
+    for q in jobs.start_quality_split(_orders_stream(spark, tables_dir), customers, products, lake, run, orders):
         q.awaitTermination()
     return jobs.read_streamed_silver(spark, lake).select(*schemas.SILVER.fieldNames(), schemas.PARTITION)
 
@@ -60,7 +64,8 @@ def streaming_gold_totals(
     folder = folder or fresh_folder(spark, "gold-totals")
     run = jobs.StreamRun(checkpoint_root or fresh_folder(spark, "stream"))
     customers, products = _dimensions(spark, tables_dir)
-    jobs.start_gold_totals(_orders_stream(spark, tables_dir), customers, products, folder, run).awaitTermination()
+    orders = read_parquet_table(spark, tables_dir, "pedidos")
+    jobs.start_gold_totals(_orders_stream(spark, tables_dir), customers, products, folder, run, orders).awaitTermination()
     return jobs.gold_from_totals(jobs.read_latest_snapshot(spark, folder, jobs.GOLD_TOTALS_SCHEMA))
 
 
@@ -71,8 +76,9 @@ def streaming_reconciliation_counts(
     folder = folder or fresh_folder(spark, "reconciliation")
     run = jobs.StreamRun(checkpoint_root or fresh_folder(spark, "stream"))
     customers, products = _dimensions(spark, tables_dir)
+    orders = read_parquet_table(spark, tables_dir, "pedidos")
     jobs.start_reconciliation_counts(
-        _orders_stream(spark, tables_dir), customers, products, folder, run
+        _orders_stream(spark, tables_dir), customers, products, folder, run, orders
     ).awaitTermination()
     counts = jobs.read_latest_snapshot(spark, folder, jobs.RECONCILIATION_SCHEMA)
     return counts.select(
@@ -84,10 +90,14 @@ def streaming_reconciliation_counts(
     )
 
 
-def streaming_arrivals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders per arrival hour with a 48-hour lateness limit, one micro-batch per landing date."""
-    orders = read_parquet_table(spark, tables_dir, "pedidos")
-    hourly, _dropped = arrivals_per_hour_by_batch(orders)
+def streaming_arrivals_per_hour(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Orders per arrival hour with a 48-hour lateness limit, one micro-batch per landing date.
+
+    Rows dropped as too late are counted per landing date under ``root/late``.
+    """
+    root = root or fresh_folder(spark, "arrivals")
+    hourly, dropped = arrivals_per_hour_by_batch(read_parquet_table(spark, tables_dir, "pedidos"))
+    dropped.write.mode("overwrite").parquet(f"{root}/late")
     return hourly
 
 
@@ -97,7 +107,7 @@ def streaming_partner_files_ingest(
     """Parse streamed partner uploads once each; all accepted order lines."""
     root = root or fresh_folder(spark, "partner-stream")
     processor = PartnerUploadsStream(spark, root)
-    stream = jobs.table_stream(spark, tables_dir, "arquivos_pedidos", schemas.ARQUIVOS, max_files=1)
+    stream = jobs.table_stream(spark, tables_dir, "arquivos_pedidos", schemas.ARQUIVOS, FILES_PER_BATCH)
     run = jobs.StreamRun(checkpoint_root or fresh_folder(spark, "stream"))
     writer = stream.writeStream.foreachBatch(processor).option("checkpointLocation", run.checkpoint("partner"))
     run.trigger(writer).start().awaitTermination()

@@ -3,7 +3,8 @@
 from ordlake import schemas
 from ordlake.plans.flagship import valid_sales_by_state_category
 from ordlake.plans.history import customer_sales_summary
-from ordlake.plans.silver import ORDER_COLUMNS, judge_orders
+from ordlake.plans.raw_profiles import conflicting_order_ids, orphan_customer_keys
+from ordlake.plans.silver import ORDER_COLUMNS, judge_orders, silver_rows
 from ordlake.sources.tables import OrderSources, at_date, newest_date
 from tests.conftest import tables_dir
 
@@ -40,14 +41,19 @@ def test_history_metrics_aggregate_partially(spark):
     assert text.count("HashAggregate") >= 2
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
-    from ordlake.sources.tables import read_parquet_table, spread_small_input
+def test_only_valid_quantities_are_enriched(spark):
+    src = OrderSources.from_parquet_dir(spark, tables_dir("sf0.001"))
+    orders = src.pedidos.select(*ORDER_COLUMNS, schemas.PARTITION)
+    text = plan_of(silver_rows(orders, *src.newest_dimensions()))
+    assert "Window" not in text and "LeftOuter" not in text
+    below_joins = text[text.rindex("Join") :]
+    assert "quantidade" in below_joins and "> 0" in below_joins
+
+
+def test_orphan_customers_need_no_products(spark):
+    text = plan_of(orphan_customer_keys(spark, tables_dir("sf0.001")))
+    assert "produtos.parquet" not in text and "clientes.parquet" in text
+
 
-    cores = spark.sparkContext.defaultParallelism
-    spread = read_parquet_table(spark, tables_dir("sf0.001"), "pedidos", spread=True)
-    assert spread.rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_input(wide) is wide
-    filtered = spread.where("ingest_date = '2026-08-31'").select("pedido_id")
-    text = plan_of(filtered)
-    assert "EqualTo(ingest_date,2026-08-31)" in text
+def test_conflicting_ids_read_the_orders_once(spark):
+    assert plan_of(conflicting_order_ids(spark, tables_dir("sf0.001"))).count("FileScan") == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordlake import schemas
 from ordlake.plans import audit
-from ordlake.plans.catalog import register_lake
+from ordlake.plans.catalog import register_lake, run_sql
 from ordlake.plans.gold import GoldJob
 from ordlake.plans.landing import land_all, land_table
 from ordlake.plans.silver import SilverJob
@@ -93,6 +93,56 @@ def test_reordered_header_binds_by_name(spark, scratch):
     assert [tuple(r) for r in rows] == [(7, "Silva, José", "Recife", "PE", "2026-01-02")]
 
 
+def land_customers(scratch, text, day="2026-01-03", name="part-0.csv"):
+    leaf = f"{scratch}/raw/clientes/ingest_date={day}"
+    os.makedirs(leaf, exist_ok=True)
+    with open(f"{leaf}/{name}", "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+def test_headers_of_other_writers(spark, scratch):
+    land_customers(scratch, "\n\nCliente_ID,NOME,cidade,Estado\n1,Ana,Recife,PE\n", "2026-01-03")
+    land_customers(scratch, '\ufeff"cliente_id","nome","cidade","estado"\r\n"2","Bia","Natal","RN"\r\n', "2026-01-04")
+    land_customers(scratch, "", "2026-01-05")
+    rows = Lake(scratch).read_raw(spark, "clientes").orderBy("cliente_id").collect()
+    assert [tuple(r)[:4] for r in rows] == [(1, "Ana", "Recife", "PE"), (2, "Bia", "Natal", "RN")]
+
+
+def test_missing_or_differing_columns_fail_the_read(spark, scratch):
+    land_customers(f"{scratch}/a", "cliente_id,nome,estado\n1,Ana,PE\n")
+    with pytest.raises(ValueError, match="cidade"):
+        Lake(f"{scratch}/a").read_raw(spark, "clientes")
+    land_customers(f"{scratch}/b", "cliente_id,nome,cidade,estado\n1,Ana,Recife,PE\n")
+    land_customers(f"{scratch}/b", "nome,cliente_id,cidade,estado\nBia,2,Natal,RN\n", name="part-1.csv")
+    with pytest.raises(Exception):
+        Lake(f"{scratch}/b").read_raw(spark, "clientes").collect()
+
+
+def test_arrival_times_are_utc_in_any_session(spark, scratch):
+    src = shop(spark, {"2026-01-01": ORDERS}, ["2026-01-01"], ["2026-01-01"])
+    expected = {r["recebido_em"] for r in src.pedidos.select(F.unix_micros("recebido_em").alias("recebido_em")).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        land_table(src.pedidos, Lake(scratch), "pedidos")
+        text = spark.read.text(f"{scratch}/raw/pedidos").collect()
+        assert all("Z" in r["value"] or "recebido_em" in r["value"] for r in text)
+        back = Lake(scratch).read_raw(spark, "pedidos").select(F.unix_micros("recebido_em").alias("t")).collect()
+        assert {r["t"] for r in back} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sql_errors_follow_the_flag(spark):
+    bad = "SELECT CAST(concat('x', id) AS INT) AS n FROM range(3)"
+    with pytest.raises(Exception):
+        run_sql(spark, bad)
+    with pytest.warns(UserWarning, match="query failed"):
+        assert run_sql(spark, bad, warn_on_error=True) is None
+    with pytest.warns(UserWarning, match="query failed"):
+        assert run_sql(spark, "SELECT 1", database="no_such_database", warn_on_error=True) is None
+    assert run_sql(spark, "SELECT 1 AS n", database="default").collect()[0]["n"] == 1
+
+
 def test_indented_json_array_reads_one_row_per_record(spark, scratch):
     leaf = f"{scratch}/q/data=2026-01-01"
     os.makedirs(leaf)

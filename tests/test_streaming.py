@@ -13,6 +13,8 @@ from ordlake.sources.tables import OrderSources, read_parquet_table
 from ordlake.streaming import jobs
 from ordlake.streaming.arrivals import ArrivalsPerHour, arrivals_per_hour_by_batch
 from ordlake.streaming.queries import (
+    streaming_arrivals_per_hour,
+    streaming_gold_totals,
     streaming_partner_files_ingest,
     streaming_quality_split,
     streaming_raw_landing,
@@ -25,14 +27,14 @@ from tests.conftest import rows_of, tables_dir
 
 def split_by_date(src, dst, dates=None):
     """Copy the dimensions and write one orders file per landing date (ascending)."""
-    os.makedirs(dst, exist_ok=True)
+    os.makedirs(f"{dst}/pedidos.parquet")
     for name in ("clientes", "produtos", "arquivos_pedidos"):
         shutil.copy(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
     table = pq.read_table(f"{src}/pedidos.parquet")
     all_dates = sorted(set(table.column("ingest_date").to_pylist()))
     for i, d in enumerate(all_dates):
         if dates is None or d in dates:
-            pq.write_table(table.filter(pc.equal(table.column("ingest_date"), d)), f"{dst}/pedidos_{i:03d}.parquet")
+            pq.write_table(table.filter(pc.equal(table.column("ingest_date"), d)), f"{dst}/pedidos.parquet/{i:03d}.parquet")
     return all_dates
 
 
@@ -41,14 +43,13 @@ def test_quality_split_restart_is_exactly_once(spark, scratch):
     staged = f"{scratch}/in"
     all_dates = split_by_date(src, staged, dates=None)
     first_half = set(all_dates[: len(all_dates) // 2])
-    for f in os.listdir(staged):
-        if f.startswith("pedidos_") and int(f[8:11]) >= len(first_half):
-            os.rename(f"{staged}/{f}", f"{scratch}/{f}")
+    later = [f for f in os.listdir(f"{staged}/pedidos.parquet") if int(f[:3]) >= len(first_half)]
+    for f in later:
+        os.rename(f"{staged}/pedidos.parquet/{f}", f"{scratch}/{f}")
     lake_root, ckpt = f"{scratch}/lake", f"{scratch}/ckpt"
     streaming_quality_split(spark, staged, lake_root, ckpt).count()
-    for f in os.listdir(scratch):
-        if f.startswith("pedidos_"):
-            os.rename(f"{scratch}/{f}", f"{staged}/{f}")
+    for f in later:
+        os.rename(f"{scratch}/{f}", f"{staged}/pedidos.parquet/{f}")
     out = streaming_quality_split(spark, staged, lake_root, ckpt)
     out = streaming_quality_split(spark, staged, lake_root, ckpt)
     expected = silver_history(OrderSources.from_parquet_dir(spark, src))
@@ -92,16 +93,32 @@ def test_arrivals_processor_matches_declarative_plan(spark, scratch):
     assert total_dropped > 0
 
 
+def test_one_file_and_a_folder_of_files_stream_alike(spark, scratch):
+    src, staged = tables_dir("odd"), f"{scratch}/in"
+    split_by_date(src, staged)
+    os.makedirs(f"{staged}/pedidos_antigos.parquet")  # another table whose name starts alike
+    shutil.copy(f"{src}/pedidos.parquet", f"{staged}/pedidos_antigos.parquet/all.parquet")
+    for query in (streaming_raw_landing, streaming_gold_totals, streaming_reconciliation_counts):
+        assert rows_of(query(spark, staged)) == rows_of(query(spark, src)) != []
+
+
+def test_late_arrivals_are_counted_aside(spark, scratch):
+    src = tables_dir("odd")
+    kept = sum(r["linhas"] for r in streaming_arrivals_per_hour(spark, src, scratch).collect())
+    late = sum(r["linhas_descartadas"] for r in spark.read.parquet(f"{scratch}/late").collect())
+    assert late > 0 and kept + late == read_parquet_table(spark, src, "pedidos").count()
+
+
 def test_partner_stream_matches_batch_ingest(spark, scratch):
     src = tables_dir("odd")
     staged = f"{scratch}/in"
-    os.makedirs(staged)
+    os.makedirs(f"{staged}/arquivos_pedidos.parquet")
     table = pq.read_table(f"{src}/arquivos_pedidos.parquet")
     order = sorted(range(table.num_rows), key=lambda i: (table.column("recebido_em")[i].as_py(), table.column("caminho")[i].as_py()))
     table = table.take(order)
     step = max(1, table.num_rows // 4)
     for k, start in enumerate(range(0, table.num_rows, step)):
-        pq.write_table(table.slice(start, step), f"{staged}/arquivos_pedidos_{k:03d}.parquet")
+        pq.write_table(table.slice(start, step), f"{staged}/arquivos_pedidos.parquet/{k:03d}.parquet")
     for name in ("clientes", "produtos"):
         shutil.copy(f"{src}/{name}.parquet", f"{staged}/{name}.parquet")
     out = streaming_partner_files_ingest(spark, staged, f"{scratch}/out", f"{scratch}/ckpt")
