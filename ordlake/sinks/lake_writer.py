@@ -9,7 +9,7 @@ stale files from an earlier run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,10 +36,6 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def write_partitioned(
     df: DataFrame,
     table_path: str,
@@ -71,9 +67,11 @@ def replace_dates(
     dates: list[str],
     options: dict | None = None,
     keep_empty: bool = False,
+    order: list[Column] | None = None,
 ) -> None:
     """Replace the folders of ``dates`` by the rows of ``df``, about one file per date.
 
+    With ``order`` it is exactly one file, sorted; only for dates of few rows.
     A date without rows loses what an earlier run wrote for it. It gets a folder only if
     it had one or with ``keep_empty`` (a silver day exists even with zero rows).
     """
@@ -83,7 +81,8 @@ def replace_dates(
     for leaf in leaves:
         if path_exists(spark, leaf):
             write_leaf(nothing, leaf, fmt, options)
-    write_partitioned(df.hint("rebalance", F.col(column)), table_path, column, fmt, options)
+    laid_out = df.repartition(F.col(column)).sortWithinPartitions(column, *order) if order else df.hint("rebalance", F.col(column))
+    write_partitioned(laid_out, table_path, column, fmt, options)
     for leaf in leaves if keep_empty else []:
         if not path_exists(spark, leaf):
             write_leaf(nothing, leaf, fmt, options)
@@ -109,5 +108,5 @@ def write_silver(df: DataFrame, lake: Lake, dates: list[str]) -> None:
     replace_dates(df, lake.silver_path, schemas.PARTITION, "parquet", dates, {"compression": "snappy"}, keep_empty=True)
 
 
-def write_gold(df: DataFrame, lake: Lake) -> None:
-    write_partitioned(df, lake.gold_path, schemas.PARTITION, "parquet", {"compression": "snappy"})
+def write_gold(df: DataFrame, lake: Lake, dates: list[str], order: list[Column]) -> None:
+    replace_dates(df, lake.gold_path, schemas.PARTITION, "parquet", dates, {"compression": "snappy"}, keep_empty=True, order=order)
