@@ -81,7 +81,7 @@ class Voters:
 
 def main_directions(rows: np.ndarray, count: int) -> np.ndarray:
     """Leading right singular vectors of ``rows``, by subspace iteration."""
-    basis = np.random.default_rng(0).standard_normal((rows.shape[1], count))
+    basis = np.random.default_rng(0).standard_normal((rows.shape[1], count), dtype=np.float32)
     for _ in range(8):
         basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
     return basis
@@ -89,14 +89,16 @@ def main_directions(rows: np.ndarray, count: int) -> np.ndarray:
 
 def fit_voters(texts: list[str | None], labels: np.ndarray) -> Voters:
     """Latent-semantic vectors of the labelled texts; without any, one neutral voter."""
-    rows = np.stack([features(text) for text in texts]) if len(texts) else np.zeros((1, PAIRS + REPEATS), np.float32)
+    rows = np.zeros((max(1, len(texts)), PAIRS + REPEATS), dtype=np.float32)
+    for i, text in enumerate(texts):
+        rows[i] = features(text)
     labels = np.asarray(labels, dtype=np.float32) if len(texts) else np.array([0.5], np.float32)
-    rarity = 1 + np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0)))
+    rarity = (1 + np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0)))).astype(np.float32)
     rarity[PAIRS:] = REPEAT_WEIGHT
-    weighted = rows * rarity
-    projection = (rarity[:, None] * main_directions(weighted, LATENT)).astype(np.float32)
-    voters = Voters(projection, np.zeros((0, 0)), labels)
-    return Voters(projection, voters.project(rows), labels)
+    rows *= rarity
+    directions = main_directions(rows, LATENT)
+    vectors = Voters(directions, directions, labels).project(rows)
+    return Voters(rarity[:, None] * directions, vectors, labels)
 
 
 def learn_quality(docs: DataFrame, labelled: DataFrame, most_labelled: int = 6000) -> Callable[[str], Column]:
