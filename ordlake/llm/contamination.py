@@ -22,6 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordlake.llm.tables import hand_over_few_texts
+
 WORD = re.compile(r"\w+")
 SHORTEST = 5  # words; shorter items occur by chance
 PADDING = 0  # word number after a sequence's end
@@ -168,6 +170,7 @@ def find_leaks(texts: list[str | None], items: Items) -> pd.DataFrame:
 
 def benchmark_passes(benchmark: DataFrame, similarity: float) -> Iterator[Broadcast]:
     """The benchmark in parts small enough to broadcast, each prepared for search."""
+    hand_over_few_texts(benchmark.sparkSession)
     texts = benchmark.where("text is not null").select("item_id", "text")
     words = texts.agg(F.sum(F.length("text") / 5)).first()[0] or 0
     parts = int(words // MOST_WORDS) + 1

@@ -27,6 +27,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ordlake.llm.tables import hand_over_few_texts
+
 TIERS = (256, 512, 1024, 2048)
 END_OF_TEXT = 1  # id that ends each document
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -155,6 +157,7 @@ def pack_documents(
     packed each for itself; a null doc_id stays null; an empty table gives no rows;
     other columns are ignored.
     """
+    hand_over_few_texts(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

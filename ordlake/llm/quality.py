@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordlake.llm.tables import labelled_texts
+from ordlake.llm.tables import hand_over_few_texts, labelled_texts
 
 NEIGHBOURS = 15
 LATENT = 48
-BLOCK = 1024  # texts compared with all labelled vectors at a time
+BLOCK = 256  # texts compared with all labelled vectors at a time
 REPEATS = 2  # features after the character-class pairs
 REPEAT_WEIGHT = 1.0
 
@@ -108,6 +108,7 @@ def learn_quality(docs: DataFrame, labelled: DataFrame, most_labelled: int = 600
     ``most_labelled`` are taken. Null and empty texts are scored like any other; equal texts
     score alike; without labels every score is 0.5. The score depends on the text alone.
     """
+    hand_over_few_texts(docs.sparkSession)
     sample = labelled_texts(docs, labelled, ["quality"], most_labelled)
     voters = fit_voters(sample["text"].tolist(), sample["quality"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(voters)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ordlake.llm.components import connected_components
-from ordlake.llm.tables import settle
+from ordlake.llm.tables import hand_over_few_texts, settle
 
 SEED = 42
 CHUNK = 1 << 16  # shingles hashed at a time, which bounds memory on very long texts
@@ -132,6 +132,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     doc_id is never a component_id unless its group has no other id. Other columns
     are ignored; an empty table gives no rows.
     """
+    hand_over_few_texts(docs.sparkSession)
     prints = settle(docs.select("doc_id", fingerprints("text", shingle).alias("fp")))
     classes = settle(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
     masks = F.explode(F.array(*map(F.lit, byte_masks(max_bits)))).alias("mask")

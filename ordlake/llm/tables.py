@@ -40,3 +40,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, columns: list[str], most:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= longest)
     found = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     return found.toPandas().sort_values("doc_id", ignore_index=True)
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Let Spark hand at most 1,000 rows at a time to Python workers in this session.
+
+    By default it hands over 10,000 whatever their length, too much memory for whole texts.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= 1000:
+        spark.conf.set(key, 1000)

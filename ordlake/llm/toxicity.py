@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordlake.llm.tables import labelled_texts
+from ordlake.llm.tables import hand_over_few_texts, labelled_texts
 
 #: Words by which a toxic text is counted to a category, as labels tell only toxic texts from others.
 CATEGORY_WORDS = {
@@ -155,6 +155,7 @@ def toxic_texts(docs: DataFrame, labelled: DataFrame, threshold: float = 0.5, mo
     Null and empty texts and, without toxic labels, all texts are clean. Repeated
     rows are judged each for itself; other columns are ignored.
     """
+    hand_over_few_texts(docs.sparkSession)
     sample = labelled_texts(docs, labelled, ["toxic"], most_labelled)
     texts, toxic = sample["text"].tolist(), sample["toxic"].to_numpy()
     categories = (*CATEGORY_WORDS, "toxic")
