@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordlake import schemas
-from ordlake.functions.money import exact_line_value, exact_sum, money_text, to_double
+from ordlake.functions.money import exact_line_value, exact_sum, money_text, round_money, to_double
 from ordlake.operators import quality
 from ordlake.operators.metrics import gold_order
 from ordlake.plans.gold import GOLD_COLUMNS, GoldJob
@@ -64,6 +64,46 @@ def daily_backfill(spark: SparkSession, tables_dir: str, lake_root: str | None =
     return job.silver_for(run.dates).select(*SILVER_OUT)
 
 
+def silver_as_of_landing(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Rebuild silver and quarantine of every date with the customers and prices known when it landed.
+
+    Dates that share their snapshots are judged together. Fails before anything is written
+    if an order date has no earlier snapshot of a table.
+    """
+    sources, lake = OrderSources.from_parquet_dir(spark, tables_dir), open_lake(spark, lake_root)
+    snapshots = {name: sources.dates(name) for name in ("clientes", "produtos")}
+    together: dict[tuple[str, ...], list[str]] = {}
+    for date in sources.dates("pedidos"):
+        known = tuple(max((s for s in own if s <= date), default="") for own in snapshots.values())
+        if not all(known):
+            raise FileNotFoundError(f"no customer or product snapshot on or before {date}")
+        together.setdefault(known, []).append(date)
+    for dates in together.values():
+        SilverJob(spark, sources.as_of(dates[0]), lake).run_dates(dates)
+    return lake.read_silver(spark).select(*SILVER_OUT)
+
+
+def gold_weekly_rollup(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Weekly sales per state and category, summed from the daily gold partitions."""
+    daily = gold_all_dates(spark, tables_dir, lake_root)
+    monday = F.date_format(F.date_trunc("week", F.to_date(schemas.PARTITION)), "yyyy-MM-dd").alias("semana")
+    weekly = daily.groupBy(monday, "uf", "categoria").agg(
+        F.sum(F.col("valor_total_vendas").cast("decimal(20,2)")).alias("cents"),
+        F.sum("qtd_pedidos").alias("qtd_pedidos"),
+        F.sum("qtd_itens_vendidos").alias("qtd_itens_vendidos"),
+    )
+    total = to_double(F.col("cents"))
+    return weekly.select(
+        "semana",
+        "uf",
+        "categoria",
+        round_money(total).alias("valor_total_vendas"),
+        "qtd_pedidos",
+        "qtd_itens_vendidos",
+        round_money(F.try_divide(total, F.col("qtd_pedidos").cast("double"))).alias("ticket_medio"),
+    )
+
+
 def silver_rerun_for_date(
     spark: SparkSession, tables_dir: str, lake_root: str | None = None, date: str = RERUN_DATE
 ) -> DataFrame:

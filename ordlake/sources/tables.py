@@ -76,6 +76,11 @@ class OrderSources:
             return found[-1] if found else None
         return newest_date(self.table(name))
 
+    def as_of(self, date: str) -> "OrderSources":
+        """The same orders with only the customer and product snapshots known on ``date``."""
+        known = F.col(schemas.PARTITION) <= F.lit(date)
+        return OrderSources(self.pedidos, self.clientes.where(known), self.produtos.where(known))
+
     def newest_dimension(self, name: str) -> DataFrame:
         """Customers or products at their newest snapshot, without the date column."""
         columns, date, df = DIMENSIONS[name].fieldNames(), self.newest(name), self.table(name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordlake import schemas
 from ordlake.plans import audit
 from ordlake.plans.catalog import register_lake, run_sql
+from ordlake.plans.changes import apply_corrections
 from ordlake.plans.gold import GoldJob
 from ordlake.plans.landing import land_all, land_table
 from ordlake.plans.silver import SilverJob
@@ -227,3 +228,19 @@ def test_file_lineage_sizes_sum_to_landed_bytes(spark, scratch):
     for root, _, files in os.walk(lake.raw_path("pedidos")):
         landed += sum(os.path.getsize(os.path.join(root, f)) for f in files if f.endswith(".csv"))
     assert sum(r["lo"] for r in per_file) == landed
+
+
+def test_corrections_rewrite_only_dates_with_superseded_rows(spark, scratch):
+    day = lambda *orders: [(*o[:3], o[3]) for o in orders]
+    first, again = (1, 1, 10, 2), (1, 1, 10, 5)
+    src = shop(spark, {"2026-01-01": day(first, (2, 1, 10, 1)), "2026-01-02": day(again), "2026-01-03": day((3, 1, 10, 1))}, ["2026-01-01"], ["2026-01-01"])
+    later = F.when(F.col("ingest_date") == "2026-01-02", F.col("recebido_em") + F.expr("interval 1 day")).otherwise(F.col("recebido_em"))
+    src.pedidos = src.pedidos.withColumn("recebido_em", later)
+    lake = Lake(scratch)
+    SilverJob(spark, src, lake).run_all()
+    untouched = set(os.listdir(f"{lake.silver_path}/ingest_date=2026-01-03"))
+    kept = apply_corrections(src, lake).collect()
+    assert [(r["pedido_id"], r["quantidade"], r["linhas"]) for r in kept] == [(1, 5, 2)]
+    silver = lake.read_silver(spark).select("pedido_id", "quantidade", "ingest_date").distinct().collect()
+    assert sorted(map(tuple, silver)) == [(1, 5, "2026-01-02"), (2, 1, "2026-01-01"), (3, 1, "2026-01-03")]
+    assert set(os.listdir(f"{lake.silver_path}/ingest_date=2026-01-03")) == untouched
