@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import warnings
+import zlib
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +138,36 @@ def catalog_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_summary(spark, lake, database)
 
 
+def daily_lake_run(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Run the newest day from landing to audit and return its report as one row.
+
+    Lands the newest batch of each table, splits the orders into quarantine and silver, builds
+    gold, registers the layers as tables and checks that raw = silver + quarantined rows.
+    """
+    from ordlake.plans.daily import open_lake
+    from ordlake.plans.gold import GoldJob
+    from ordlake.plans.landing import land_table
+    from ordlake.plans.silver import SilverJob
+    from ordlake.sources.tables import TABLE_NAMES, OrderSources, at_date
+
+    sources, lake = OrderSources.from_parquet_dir(spark, tables_dir), open_lake(spark, lake_root)
+    for name in TABLE_NAMES:
+        land_table(at_date(sources.table(name), sources.newest(name)), lake, name)
+    run = SilverJob(spark, OrderSources.from_lake(spark, lake), lake).run_newest()
+    gold = GoldJob(spark, lake).run_newest().count()
+    register_lake(spark, lake, f"{DEFAULT_DATABASE}_{zlib.crc32(lake.root.encode()):08x}")
+    report = run.reports[run.dates[0]]
+    counts = (report.linhas_lidas, report.quantidade_invalida, report.cliente_inexistente, report.produto_inexistente)
+    balanced = report.linhas_lidas == report.linhas_silver + report.rejeitados
+    row = (report.ingest_date, *counts, report.rejeitados, report.validos, report.linhas_silver, gold, run.total_valid_sales, balanced)
+    return spark.createDataFrame(
+        [row],
+        "ingest_date string, linhas_raw bigint, quantidade_invalida bigint, cliente_inexistente bigint, "
+        "produto_inexistente bigint, rejeitados bigint, validos bigint, linhas_silver bigint, linhas_gold bigint, "
+        "valor_total_vendas double, bate boolean",
+    )
+
+
 LAKE_SQL_EXAMPLE = (
     "SELECT ingest_date, count(*) AS linhas, count(DISTINCT pedido_id) AS pedidos_distintos "
     "FROM raw_pedidos GROUP BY ingest_date"
@@ -156,4 +187,4 @@ def lake_sql(spark: SparkSession, tables_dir: str, sql: str = LAKE_SQL_EXAMPLE)
     return run_sql(spark, sql, database=database)
 
 
-__all__ = ["catalog_setup", "catalog_summary", "lake_sql", "register_lake", "run_sql"]
+__all__ = ["catalog_setup", "catalog_summary", "daily_lake_run", "lake_sql", "register_lake", "run_sql"]
