@@ -9,7 +9,7 @@ TEXTS = [
     (1, f'é😀 Token = "{HEX}" and {KEY}.'), (2, "secret=token: abcdefgh"), (3, "password: short"), (4, "password: longer PASSWD='x/y+z=1'"),
     (5, None), (6, ""), (7, f"{KEY[:-1]} AKIA{KEY}"), (8, HEX[:23] + "g" + HEX), (None, "api_key:123456 apikey=1234567"), (9, "word " * 50_000 + KEY),
     (9, "word " * 50_000 + KEY), (10, "xoxb-" + "1" * 12 + " -----BEGIN RSA PRIVATE KEY-----"), (11, "token==abcdef"),
-]
+]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
 

@@ -8,7 +8,7 @@ TEXTS = [
     (5, "Released under no licence."),
     (6, None), (7, ""), (8, "\n\n"), (None, "Licensed under CC BY-NC 4.0."), (9, _MIT + " But not for you."),
     (3, "Some prose.\nReleased under the MIT Licence.\nMore prose"), (10, "x " * 100_000 + "\nSPDX-License-Identifier: ISC"),
-]
+]
 
 
 def test_known_texts_are_found_in_any_spelling(docs):

@@ -7,7 +7,7 @@ from ordlake.llm.packing import TIERS, pack_documents
 
 TEXTS = [(i, f"Some words, number {i}! " * (i % 90)) for i in range(150)] + [
     (None, None), (500, ""), (3, "again"), (501, "naïve café 你好 <|endoftext|>\n\n  x"), (502, "long " * 30_000),
-]
+]
 
 
 def tokens(texts):

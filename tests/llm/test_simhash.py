@@ -11,7 +11,7 @@ TEXTS = [
     (1, LONG), (2, LONG), (3, LONG.replace(WORDS[0], "Other", 1)), (4, LONG.upper()), (5, " ".join(random.choices(WORDS, k=300))),
     (6, ""), (7, None), (8, " \t\n"), (9, "one two"), (10, "one  TWO"), (11, "two one"), (12, "É a b"), (13, "é a b"),
     *((20 + i, " ".join(LONG.split()[: 890 + i])) for i in range(10)),
-]
+]
 
 
 def plain_fingerprint(text, size=3):
