@@ -156,5 +156,6 @@ def license_texts(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     known = digests(common_licenses(docs.sparkSession) if known is None else known)
     known = settle(known.select(F.col("digests")[0].alias("digest"), "license").distinct())
-    found = digests(docs.select("doc_id", "text")).select("doc_id", F.posexplode("digests").alias("at", "digest"))
+    # The outer form: before the inner one Spark would filter by the digests, computing them twice.
+    found = digests(docs.select("doc_id", "text")).select("doc_id", F.posexplode_outer("digests").alias("at", "digest"))
     return found.join(known, "digest").select("doc_id", "license", F.when(F.col("at") > 0, F.col("at") - 1).alias("line"))
