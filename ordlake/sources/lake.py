@@ -227,7 +227,9 @@ def read_csv_partitioned(
             + [T.StructField(column, T.StringType())]
         )
         df = spark.read.schema(layout).options(**opts).option("basePath", table_path).csv(own)
-        df = df.select(*[F.col(f"`{header[at[f.name.lower()]]}`").alias(f.name) for f in schema.fields], column)
+        bound = [(F.col(f"`{header[at[f.name.lower()]]}`"), f) for f in schema.fields]
+        # Some writers quote empty text, which Spark would tell from an empty field.
+        df = df.select(*[(F.nullif(c, F.lit("")) if f.dataType == T.StringType() else c).alias(f.name) for c, f in bound], column)
         out = df if number == 0 else out.unionByName(df)
     return out
 
