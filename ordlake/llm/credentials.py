@@ -8,7 +8,6 @@ Rules without mandatory trigrams, such as long runs of hex digits, scan every te
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
