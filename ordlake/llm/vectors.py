@@ -7,8 +7,10 @@ likely neighbours. Pairs above the threshold link vectors to groups. A group who
 are full of links may hold more links than the lists have room for, so every group is at
 last compared within itself and the lists of its members become complete.
 
-A sample of vectors is compared with all others to measure the share of links found; the
-search goes on with new projections until that recall is reached.
+Two measures tell the share of links found, and the search goes on with new projections
+until both reach the recall asked for. A sample of vectors is compared with all others.
+Where links are rare that shows little, so copies of a sample of vectors, turned until they
+are only just linked to it, are searched for along with the table's own vectors.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ BITS = 24  # hyperplanes of a projection order
 BLOCK = 128  # neighbours in an order, or sharers of a neighbour, compared with each other
 GROUP_BLOCK = 512  # members of a group compared at a time
 AUDITED = 512  # vectors compared with all others to measure recall
+COPIED = 2048  # vectors of which a turned copy is searched for to measure recall
+COPY = 1 << 62  # added to a vector's node for its turned copy; nodes of the table are smaller
 RECALL = 0.995
-MOST_ROUNDS = 6
+MOST_ROUNDS = 30
 
 FOUND = "node long, root long, near array<struct<other:long,cosine:double>>"
 
@@ -69,7 +73,8 @@ def compare(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
     """Compare all pairs of ``rows`` (node, vector, worst).
 
     Gives for each node its nearest others that beat the worst in its list, and the
-    smallest row it is linked to, directly or over other rows.
+    smallest row it is linked to, directly or over other rows. Turned copies link no
+    other rows with each other.
     """
     nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
     if len(nodes) < 2:
@@ -78,7 +83,7 @@ def compare(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
     worst = rows["worst"].to_numpy()[first]
     cosine = vectors @ vectors.T
     np.fill_diagonal(cosine, -2)
-    linked, label = cosine >= threshold, np.arange(len(nodes))
+    linked, label = (cosine >= threshold) & (nodes < COPY), np.arange(len(nodes))
     while linked.any():
         lowest = np.minimum(label, np.where(linked, label, len(nodes)).min(axis=1))
         if (lowest == label).all():
@@ -181,6 +186,36 @@ def links_within_groups(vectors: DataFrame, groups: DataFrame, threshold: float)
     return counted.groupBy("node").agg(F.sum("n").alias("n"))
 
 
+def turned_copies(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Copies of a sample of vectors, turned in random directions to just above ``threshold``."""
+    aim = threshold + (1 - threshold) / 1000  # so that rounding leaves them linked
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(0)
+        for batch in batches:
+            if len(batch):
+                unit = unit_rows(batch["vector"])
+                aside = random.standard_normal(unit.shape)
+                aside -= np.einsum("ij,ij->i", aside, unit)[:, None] * unit
+                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+                turned = pa.array(list(aim * unit + np.sqrt(1 - aim * aim) * aside)).cast(batch.schema.field("vector").type)
+                linked = np.einsum("ij,ij->i", unit_rows(turned), unit) >= threshold
+                copies = pa.RecordBatch.from_arrays([pa.array(batch["node"].to_numpy() + COPY), turned, batch["worst"]], batch.schema.names)
+                yield copies.filter(pa.array(linked))
+
+    return vectors.orderBy(F.xxhash64("node", F.lit("copy"))).limit(COPIED).mapInArrow(turn, vectors.schema)
+
+
+def recall_of_copies(copies: DataFrame, links: DataFrame, groups: DataFrame) -> float:
+    """Share of the turned copies that were linked to the group of their original."""
+    found = links.where(F.col("a") >= COPY).select((F.col("a") - COPY).alias("original"), F.col("b").alias("node")).distinct()
+    found = found.join(groups, "node", "left").select("original", F.coalesce("component", "node").alias("reached"))
+    found = found.join(groups.withColumnRenamed("node", "original"), "original", "left")
+    hits = found.where(F.col("reached") == F.coalesce("component", "original")).select("original").distinct().count()
+    total = copies.count()
+    return hits / total if total else 1.0
+
+
 def measured_recall(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
     """Share of the links of a sample of vectors that lie within one group."""
     known = vectors.join(groups, "node", "left").select("node", "vector", F.coalesce("component", "node").alias("component"))
@@ -213,7 +248,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, recal
     Vectors that are null, zero or hold null or non-finite components link with nothing,
     nor do those of another length than most. Equal vectors are compared once and link
     with each other; repeated rows count as rows. An empty table gives no rows; other
-    columns are ignored.
+    columns are ignored. Fails if the share of links found stays below ``recall``.
     """
     lengths = embeddings.where(usable("embedding")).groupBy(F.size("embedding").alias("size")).count()
     usual = lengths.orderBy(F.desc("count"), F.desc("size")).first()
@@ -221,10 +256,13 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, recal
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     size = usual["size"]
     fit = usable("embedding") & (F.size("embedding") == size)
-    rows = embeddings.select("vec_id", F.when(fit, F.col("embedding")).alias("vector"))
+    kind = "array<float>" if embeddings.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = embeddings.select("vec_id", F.when(fit, F.col("embedding")).cast(kind).alias("vector"))
     classes = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     classes = settle(classes.withColumn("node", F.monotonically_increasing_id()))
-    vectors = classes.select("node", "vector", F.lit(-1.0).alias("worst"))
+    own = classes.select("node", "vector", F.lit(-1.0).alias("worst"))
+    copies = settle(turned_copies(own, threshold))
+    vectors = own.unionByName(copies)
 
     lists = links = groups = None
     for turn in range(MOST_ROUNDS):
@@ -236,9 +274,12 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, recal
             lists = settle(shortlist(pairs if lists is None else lists.unionByName(pairs)))
             joined = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
             links = joined if links is None else links.unionByName(joined)
-        groups = settle(connected_components(links))
-        if measured_recall(vectors, groups, threshold) >= recall:
+        groups = settle(connected_components(links.where(F.col("a") < COPY)))
+        reached = min(recall_of_copies(copies, links, groups), measured_recall(own, groups, threshold))
+        if reached >= recall:
             break
+    else:
+        raise RuntimeError(f"Only {reached:.4f} of the links were found in {MOST_ROUNDS} rounds, {recall} were asked for")
 
     counts = links_within_groups(classes.select("node", "vector", "copies"), groups, threshold)
     named = classes.join(groups, "node", "left").join(counts, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ordlake.llm import vectors
 from ordlake.llm.vectors import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, node string"
@@ -24,6 +25,26 @@ def test_links_equal_comparison_of_all_pairs(spark, size):
     assert (found["kept"] == (found.index == found["component_id"])).all()
 
 
+def test_search_goes_on_where_the_sample_has_no_links(spark, monkeypatch):
+    for name, value in {"ORDERS": 1, "BLOCK": 32, "AUDITED": 1}.items():  # a first round that finds about half
+        monkeypatch.setattr(vectors, name, value)
+    random = np.random.default_rng(3)
+    rows = random.standard_normal((3000, 32))
+    rows[-300:] = rows[:300] + 0.32 * random.standard_normal((300, 32))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = np.flatnonzero((unit[:300] * unit[-300:]).sum(axis=1) >= 0.95)
+    table = spark.createDataFrame([(i, row.tolist(), "x") for i, row in enumerate(rows)], SCHEMA.replace("float", "double"))
+    found = near_duplicate_vectors(table, recall=0.8).toPandas().set_index("vec_id")["component_id"]
+    assert len(linked) > 100 and (found[linked + 2700].to_numpy() == linked).mean() > 0.75
+
+
+def test_missed_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "MOST_ROUNDS", 1)
+    rows = [(i, row.tolist(), "x") for i, row in enumerate(np.random.default_rng(4).standard_normal((300, 8)))]
+    with pytest.raises(RuntimeError, match="links were found"):
+        near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), recall=1.1)
+
+
 def test_vectors_without_direction_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (6, []), (7, [1.0]), (8, [1.0, 1.0]), (9, [1.0, 1.0]), (9, [1.0, 1.0]), (None, [3.0, -3.0])]
