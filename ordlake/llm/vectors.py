@@ -16,9 +16,11 @@ are only just linked to it, are searched for along with the table's own vectors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -49,6 +51,18 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The rows parted by the length of their vectors."""
+    lengths = pc.list_value_length(rows["vector"])
+    for length in pc.unique(lengths):
+        yield rows.filter(pc.equal(lengths, length))
+
+
+@lru_cache(maxsize=8)
+def hyperplanes(length: int, count: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((length, count))
+
+
 def by_key(batches: Iterator[pa.RecordBatch], keys: list[str], most: int) -> Iterator[pa.Table]:
     """Runs of rows with equal keys from sorted batches, in tables of at most ``most`` rows."""
     kept = None
@@ -114,21 +128,24 @@ def compared(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     return rows.select(*keys, "node", "vector", "worst").mapInArrow(run, FOUND)
 
 
-def projection_orders(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    """Each vector once per order, with its place in the order: the signs of random projections."""
-    planes = np.random.default_rng(seed).standard_normal((size, ORDERS * BITS))
+def projection_orders(vectors: DataFrame, seed: int) -> DataFrame:
+    """Each vector once per order, with its place in the order: the signs of random projections.
+
+    Vectors of each length have orders of their own.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                signs = (unit_rows(batch["vector"]) @ planes > 0).reshape(len(batch), ORDERS, BITS)
-                codes = signs @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
-                places = pa.ListArray.from_arrays(pa.array(np.arange(0, codes.size + 1, ORDERS, dtype=np.int32)), pa.array(codes.ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, places], [*batch.schema.names, "places"])
+        for batch in (part for whole in batches for part in by_length(whole)):
+            unit = unit_rows(batch["vector"])
+            signs = (unit @ hyperplanes(unit.shape[1], ORDERS * BITS, seed) > 0).reshape(len(batch), ORDERS, BITS)
+            codes = signs @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
+            places = pa.ListArray.from_arrays(pa.array(np.arange(0, codes.size + 1, ORDERS, dtype=np.int32)), pa.array(codes.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, places], [*batch.schema.names, "places"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
     placed = vectors.mapInArrow(place, f"node long, vector {kind}, worst double, places array<long>")
-    return placed.select("node", "vector", "worst", F.posexplode("places").alias("order", "place"))
+    placed = placed.select("node", "vector", "worst", F.posexplode("places").alias("order", "place"))
+    return placed.withColumn("order", F.size("vector").cast("long") * ORDERS + F.col("order"))
 
 
 def shortlist(found: DataFrame) -> DataFrame:
@@ -192,16 +209,15 @@ def turned_copies(vectors: DataFrame, threshold: float) -> DataFrame:
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(0)
-        for batch in batches:
-            if len(batch):
-                unit = unit_rows(batch["vector"])
-                aside = random.standard_normal(unit.shape)
-                aside -= np.einsum("ij,ij->i", aside, unit)[:, None] * unit
-                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
-                turned = pa.array(list(aim * unit + np.sqrt(1 - aim * aim) * aside)).cast(batch.schema.field("vector").type)
-                linked = np.einsum("ij,ij->i", unit_rows(turned), unit) >= threshold
-                copies = pa.RecordBatch.from_arrays([pa.array(batch["node"].to_numpy() + COPY), turned, batch["worst"]], batch.schema.names)
-                yield copies.filter(pa.array(linked))
+        for batch in (part for whole in batches for part in by_length(whole)):
+            unit = unit_rows(batch["vector"])
+            aside = random.standard_normal(unit.shape)
+            aside -= np.einsum("ij,ij->i", aside, unit)[:, None] * unit
+            aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+            turned = pa.array(list(aim * unit + np.sqrt(1 - aim * aim) * aside)).cast(batch.schema.field("vector").type)
+            linked = np.einsum("ij,ij->i", unit_rows(turned), unit) >= threshold
+            copies = pa.RecordBatch.from_arrays([pa.array(batch["node"].to_numpy() + COPY), turned, batch["worst"]], batch.schema.names)
+            yield copies.filter(pa.array(linked))
 
     return vectors.orderBy(F.xxhash64("node", F.lit("copy"))).limit(COPIED).mapInArrow(turn, vectors.schema)
 
@@ -220,12 +236,15 @@ def measured_recall(vectors: DataFrame, groups: DataFrame, threshold: float) ->
     """Share of the links of a sample of vectors that lie within one group."""
     known = vectors.join(groups, "node", "left").select("node", "vector", F.coalesce("component", "node").alias("component"))
     sample = known.orderBy(F.xxhash64("node")).limit(AUDITED).toArrow()
-    unit, own, component = unit_rows(sample["vector"]), sample["node"].to_numpy(), sample["component"].to_numpy()
+    sampled = [(unit_rows(part["vector"]), part["node"].to_numpy(), part["component"].to_numpy()) for part in by_length(sample)]
+    sampled = {part[0].shape[1]: part for part in sampled}
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                linked = (unit_rows(batch["vector"]) @ unit.T >= threshold) & (batch["node"].to_numpy()[:, None] != own)
+        for batch in (part for whole in batches for part in by_length(whole)):
+            rows = unit_rows(batch["vector"])
+            if rows.shape[1] in sampled:
+                unit, own, component = sampled[rows.shape[1]]
+                linked = (rows @ unit.T >= threshold) & (batch["node"].to_numpy()[:, None] != own)
                 found = linked & (batch["component"].to_numpy()[:, None] == component)
                 yield pa.RecordBatch.from_arrays([pa.array([int(linked.sum())]), pa.array([int(found.sum())])], ["links", "found"])
 
@@ -245,19 +264,15 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, recal
     Returns per row vec_id, n_links (other rows linked directly), component_id (smallest
     vec_id reachable over links) and kept (whether it is its component's smallest).
 
-    Vectors that are null, zero or hold null or non-finite components link with nothing,
-    nor do those of another length than most. Equal vectors are compared once and link
+    Vectors that are null, zero or hold null or non-finite components link with nothing.
+    Others link with those of their own length. Equal vectors are compared once and link
     with each other; repeated rows count as rows. An empty table gives no rows; other
     columns are ignored. Fails if the share of links found stays below ``recall``.
     """
-    lengths = embeddings.where(usable("embedding")).groupBy(F.size("embedding").alias("size")).count()
-    usual = lengths.orderBy(F.desc("count"), F.desc("size")).first()
-    if usual is None:
+    if embeddings.where(usable("embedding")).isEmpty():
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size = usual["size"]
-    fit = usable("embedding") & (F.size("embedding") == size)
     kind = "array<float>" if embeddings.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
-    rows = embeddings.select("vec_id", F.when(fit, F.col("embedding")).cast(kind).alias("vector"))
+    rows = embeddings.select("vec_id", F.when(usable("embedding"), F.col("embedding")).cast(kind).alias("vector"))
     classes = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     classes = settle(classes.withColumn("node", F.monotonically_increasing_id()))
     own = classes.select("node", "vector", F.lit(-1.0).alias("worst"))
@@ -266,7 +281,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, recal
 
     lists = links = groups = None
     for turn in range(MOST_ROUNDS):
-        orders = settle(projection_orders(vectors, size, seed=turn))
+        orders = settle(projection_orders(vectors, seed=turn))
         near = orders.repartitionByRange("order", "place", F.xxhash64("node", F.lit(turn))).sortWithinPartitions("order", "place")
         for search in (lambda: compared(near, ["order"], threshold), *[lambda: neighbours_of_neighbours(vectors, lists, threshold, turn)] * 2):
             found = settle(search())

@@ -47,10 +47,11 @@ def test_missed_recall_is_an_error(spark, monkeypatch):
 
 def test_vectors_without_direction_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
-    rows = [(1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (6, []), (7, [1.0]), (8, [1.0, 1.0]), (9, [1.0, 1.0]), (9, [1.0, 1.0]), (None, [3.0, -3.0])]
+    rows = [(1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (6, []), (7, [1.0]), (10, [2.0, 0.0, 1.0]), (11, [4.0, 0.0, 2.0]), (8, [1.0, 1.0]), (9, [1.0, 1.0]), (9, [1.0, 1.0]), (None, [3.0, -3.0])]
     found = near_duplicate_vectors(spark.createDataFrame([(i, v, "x") for i, v in rows], SCHEMA)).collect()
     links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found}
     assert len(found) == len(rows) and links[8] == links[9] == (2, 8) and links[None] == (0, None)
+    assert links[10] == links[11] == (1, 10)  # of another length than most
     assert all(links[i] == (0, i) for i in range(1, 8))
 
 
