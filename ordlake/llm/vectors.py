@@ -3,9 +3,10 @@
 Every vector keeps a short list of its nearest known neighbours. The lists start from
 vectors that lie next to each other in several random projection orders and are then
 refined: vectors that share a neighbour are compared, as neighbours of neighbours are
-likely neighbours. Pairs above the threshold link vectors to groups. A group whose lists
-are full of links may hold more links than the lists have room for, so every group is at
-last compared within itself and the lists of its members become complete.
+likely neighbours. Pairs above the threshold link vectors to groups. A list full of links
+would lead nowhere but into its own group, so it gets more room, twice as much in every
+round. A group may still hold more links than the lists have room for, so every group is
+at last compared within itself and the links of its members become complete.
 
 Two measures tell the share of links found, and the search goes on with new projections
 until both reach the recall asked for. A sample of vectors is compared with all others.
@@ -28,7 +29,7 @@ from pyspark.sql.window import Window
 from ordlake.llm.components import connected_components
 from ordlake.llm.tables import settle
 
-LIST = 8  # neighbours kept for each vector
+LIST = 8  # neighbours kept for each vector, more where all of them are links
 ORDERS = 6  # random projection orders for each round of seeds
 BITS = 24  # hyperplanes of a projection order
 BLOCK = 128  # neighbours in an order, or sharers of a neighbour, compared with each other
@@ -83,12 +84,12 @@ def by_key(batches: Iterator[pa.RecordBatch], keys: list[str], most: int) -> Ite
         yield from (kept.slice(at, most) for at in range(0, len(kept), most))
 
 
-def compare(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
+def compare(rows: pa.Table, threshold: float, room: int) -> pa.RecordBatch | None:
     """Compare all pairs of ``rows`` (node, vector, worst).
 
-    Gives for each node its nearest others that beat the worst in its list, and the
-    smallest row it is linked to, directly or over other rows. Turned copies link no
-    other rows with each other.
+    Gives for each node its nearest others that beat the worst in its list, ``LIST`` of
+    them or ``room`` if those are all links, and the smallest row it is linked to,
+    directly or over other rows. Turned copies link no other rows with each other.
     """
     nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
     if len(nodes) < 2:
@@ -103,9 +104,10 @@ def compare(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
         if (lowest == label).all():
             break
         label = lowest
-    best = np.argsort(-cosine, axis=1)[:, :LIST] if len(nodes) > LIST else np.argsort(-cosine, axis=1)[:, :-1]
+    best = np.argsort(-cosine, axis=1)[:, : min(room, len(nodes) - 1)]
     near = np.take_along_axis(cosine, best, axis=1)
-    better = near > worst[:, None]
+    full = (near[:, :LIST] >= threshold).all(axis=1)
+    better = (near > worst[:, None]) & (full[:, None] | (np.arange(near.shape[1]) < LIST))
     used = better.any(axis=1) | (label != np.arange(len(nodes)))
     if not used.any():
         return None
@@ -116,12 +118,12 @@ def compare(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
     )
 
 
-def compared(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+def compared(rows: DataFrame, keys: list[str], threshold: float, room: int) -> DataFrame:
     """Compare the rows that share ``keys``; rows must be sorted by them within partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in by_key(batches, keys, BLOCK):
-            found = compare(block, threshold)
+            found = compare(block, threshold, room)
             if found is not None:
                 yield found
 
@@ -148,13 +150,22 @@ def projection_orders(vectors: DataFrame, seed: int) -> DataFrame:
     return placed.withColumn("order", F.size("vector").cast("long") * ORDERS + F.col("order"))
 
 
-def shortlist(found: DataFrame) -> DataFrame:
-    """The ``LIST`` nearest others of each node."""
-    nearest = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    return found.distinct().withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= LIST).drop("_rank")
+def room_in_list(links: Column, room: int) -> Column:
+    """Length of a list that holds ``links`` links: ``room`` if they fill a usual one."""
+    return F.when(links >= LIST, room).otherwise(LIST)
 
 
-def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame, threshold: float, turn: int) -> DataFrame:
+def shortlist(found: DataFrame, threshold: float, room: int) -> DataFrame:
+    """The ``LIST`` nearest others of each node, or the ``room`` nearest if those are all links."""
+    node = Window.partitionBy("node")
+    once = found.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))  # its last digits differ between blocks
+    ranked = once.withColumns(
+        {"_rank": F.row_number().over(node.orderBy(F.desc("cosine"), "other")), "_links": F.count_if(F.col("cosine") >= threshold).over(node)}
+    )
+    return ranked.where(F.col("_rank") <= room_in_list(F.col("_links"), room)).drop("_rank", "_links")
+
+
+def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame, threshold: float, room: int, turn: int) -> DataFrame:
     """Compare vectors that share a neighbour.
 
     A vector that very many have as a neighbour has its sharers dealt into blocks, anew
@@ -167,10 +178,11 @@ def neighbours_of_neighbours(vectors: DataFrame, lists: DataFrame, threshold: fl
     crowded = shares.groupBy("hub").count().where(F.col("count") > BLOCK)
     parts = F.ceil(F.coalesce("count", F.lit(1)) / BLOCK)
     shares = shares.join(crowded, "hub", "left").select("hub", "member", F.pmod(F.xxhash64("member", F.lit(turn)), parts).alias("part"))
-    full = lists.groupBy("node").agg(F.when(F.count("*") >= LIST, F.min("cosine")).otherwise(-1.0).alias("worst"))
+    most = room_in_list(F.count_if(F.col("cosine") >= threshold), room)
+    full = lists.groupBy("node").agg(F.when(F.count("*") >= most, F.min("cosine")).otherwise(-1.0).alias("worst"))
     known = vectors.drop("worst").join(full, "node", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.0)))
     rows = shares.join(settle(known), F.col("member") == F.col("node")).repartition("hub", "part")
-    return compared(rows.sortWithinPartitions("hub", "part"), ["hub", "part"], threshold)
+    return compared(rows.sortWithinPartitions("hub", "part"), ["hub", "part"], threshold, room)
 
 
 def links_within_groups(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -281,12 +293,13 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, recal
 
     lists = links = groups = None
     for turn in range(MOST_ROUNDS):
+        room = min(LIST << turn + 1, BLOCK)
         orders = settle(projection_orders(vectors, seed=turn))
         near = orders.repartitionByRange("order", "place", F.xxhash64("node", F.lit(turn))).sortWithinPartitions("order", "place")
-        for search in (lambda: compared(near, ["order"], threshold), *[lambda: neighbours_of_neighbours(vectors, lists, threshold, turn)] * 2):
+        for search in (lambda: compared(near, ["order"], threshold, room), *[lambda: neighbours_of_neighbours(vectors, lists, threshold, room, turn)] * 2):
             found = settle(search())
             pairs = found.select("node", F.explode("near").alias("near")).select("node", "near.*")
-            lists = settle(shortlist(pairs if lists is None else lists.unionByName(pairs)))
+            lists = settle(shortlist(pairs if lists is None else lists.unionByName(pairs), threshold, room))
             joined = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
             links = joined if links is None else links.unionByName(joined)
         groups = settle(connected_components(links.where(F.col("a") < COPY)))

@@ -38,6 +38,13 @@ def test_search_goes_on_where_the_sample_has_no_links(spark, monkeypatch):
     assert len(linked) > 100 and (found[linked + 2700].to_numpy() == linked).mean() > 0.75
 
 
+def test_lists_full_of_links_get_more_room(spark):
+    near = [(1, other, 0.99 - other / 1000) for other in range(10, 30)]  # 20 links
+    far = [(2, other, 0.99 - other / 100) for other in range(10, 30)]  # none
+    lists = vectors.shortlist(spark.createDataFrame(near + far, "node long, other long, cosine double"), 0.95, 16)
+    assert {r["node"]: r["count"] for r in lists.groupBy("node").count().collect()} == {1: 16, 2: 8}
+
+
 def test_missed_recall_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(vectors, "MOST_ROUNDS", 1)
     rows = [(i, row.tolist(), "x") for i, row in enumerate(np.random.default_rng(4).standard_normal((300, 8)))]
