@@ -119,18 +119,11 @@ def near_in_cells(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": prints[moved], "b": prints[label[moved]]})
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Group documents whose fingerprints are linked by at most ``max_bits`` differing bits.
+def grouped_prints(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint of each row (doc_id, fp), and group of each fingerprint (fp, first, root).
 
-    Returns doc_id, fingerprint (signed 64-bit) and component_id, the smallest
-    doc_id reachable over links, one row per input row. Equal fingerprints are
-    compared once however many documents carry them. The work is dealt out by
-    fingerprints that agree in all but ``max_bits`` bytes; such a cell can hold
-    only 256 ** max_bits different fingerprints, whatever the corpus holds.
-
-    Null and empty texts have fingerprint 0 and are linked like any other. A null
-    doc_id is never a component_id unless its group has no other id. Other columns
-    are ignored; an empty table gives no rows.
+    ``first`` is the smallest doc_id with the fingerprint, ``root`` the smallest
+    fingerprint of the group.
     """
     hand_over_few_texts(docs.sparkSession)
     prints = settle(docs.select("doc_id", fingerprints("text", shingle).alias("fp")))
@@ -143,7 +136,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
         .mapInPandas(partial(linked_within_cells, max_bits=max_bits), "a long, b long")
     )
     groups = connected_components(links)
-    named = classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("component", "fp"))
+    named = classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+    return prints, named.select("fp", "first", F.coalesce("component", "fp").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Group documents whose fingerprints are linked by at most ``max_bits`` differing bits.
+
+    Returns doc_id, fingerprint (signed 64-bit) and component_id, the smallest
+    doc_id reachable over links, one row per input row. Equal fingerprints are
+    compared once however many documents carry them. The work is dealt out by
+    fingerprints that agree in all but ``max_bits`` bytes; such a cell can hold
+    only 256 ** max_bits different fingerprints, whatever the corpus holds.
+
+    Null and empty texts have fingerprint 0 and are linked like any other. A null
+    doc_id is never a component_id unless its group has no other id. Other columns
+    are ignored; an empty table gives no rows.
+    """
+    prints, named = grouped_prints(docs, shingle, max_bits)
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     named = settle(named.join(smallest, "root").select("fp", "component_id"))
     return prints.join(named, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
@@ -152,10 +162,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest doc_id.
 
-    All columns of ``docs`` come back unchanged. Rows that repeat a doc_id count as
-    one document, of which one row stays. Rows without a doc_id can't be told apart
-    and stay.
+    All columns of ``docs`` come back unchanged. Rows that repeat a doc_id are judged by
+    their texts: of near-duplicates one row stays, different texts stay each. Rows
+    without a doc_id can't be told apart and stay.
     """
-    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    prints, named = grouped_prints(docs, shingle, max_bits)
+    kept = named.where("first is not null").groupBy("root").agg(F.min(F.struct("first", "fp")).alias("kept"))
+    kept = kept.select(F.col("kept.first").alias("doc_id"), F.col("kept.fp").alias("_kept"))
+    several = prints.groupBy("doc_id").agg((F.min("fp") != F.max("fp")).alias("_several"))
+    # Only texts that share their doc_id with others need their fingerprint again.
+    own = fingerprints(F.when(F.col("_several"), F.col("text")), shingle)
+    rows = docs.join(settle(kept.join(several, "doc_id")), "doc_id").where(~F.col("_several") | (own == F.col("_kept")))
+    rows = rows.dropDuplicates(["doc_id", "_kept"]).drop("_kept", "_several")
+    return docs.where("doc_id is null").unionByName(rows)

@@ -47,6 +47,13 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(i for i in ids if i is not None) == sorted(expected) and ids.count(None) == 2
 
 
+def test_different_texts_under_one_id_are_judged_separately(docs):
+    other = [" ".join(random.choices(WORDS, k=300)) for _ in range(4)]
+    rows = [(1, LONG), (5, LONG), (5, other[0]), (6, other[1]), (6, LONG), (7, other[2]), (7, other[3]), (7, other[3])]
+    kept = drop_near_duplicates(docs(rows)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, LONG), (5, other[0]), (6, other[1]), (7, other[2]), (7, other[3])])
+
+
 def test_no_documents(docs):
     assert near_duplicates(docs([])).collect() == []
     assert drop_near_duplicates(docs([])).collect() == []
