@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from ordlake.llm.contamination import leaked_passages
 from ordlake.llm.credentials import find_secrets, listed
+from ordlake.llm.divergence import source_divergence
 from ordlake.llm.licenses import license_texts
 from ordlake.llm.packing import pack_documents
+from ordlake.llm.phrases import collocations
+from ordlake.llm.pieces import encode_texts
 from ordlake.llm.quality import learn_quality
 from ordlake.llm.sharding import assign_shards
 from ordlake.llm.simhash import near_duplicates
@@ -86,3 +89,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, at a cosine of 0.95 or more."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digest of every document's SentencePiece ids, and a digest of the text decoded from them."""
+    encoded = encode_texts(table(spark, folder, "documents"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of a language's sources lie apart, and the terms that mark each source."""
+    return source_divergence(table(spark, folder, "documents"), least_docs=10, top=10)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words per language that stick together most."""
+    return collocations(table(spark, folder, "documents"), least=10, longest=3, top=2000)
