@@ -24,6 +24,7 @@ DIGEST_BITS = 40  # two n-grams of one digest only cost a needless exact count
 FILTER_BITS = 28  # survivors are marked in this many bits of their digests: 32 MB whatever the corpus
 COUNTED_WORDS = 4_000_000  # words that a task counts before it hands the counts on
 CAPACITY = 1_000_000  # n-grams in a summary before it first drops some
+PARTS_OF_LANG = 256  # parts of a lang that are ranked apart at first
 MOST_PARTITIONS = 20_000  # in a corpus too large for these, summaries grow
 
 # Marks that end a piece of text become line feeds; white space within one becomes a blank.
@@ -257,7 +258,10 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int =
     a, l, r = (F.col(c).cast("decimal(19,0)") for c in ("a", "l", "r"))
     cuts = cuts.withColumn("score", F.call_function("div", a * a * F.lit(1_000_000), l * r))
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A lang may have most phrases, so each of its parts is cut to ``top`` before they meet in one task.
+    best = weakest.withColumn("dealt", F.pmod(F.xxhash64("phrase"), F.lit(PARTS_OF_LANG)))
+    for group in (["lang", "dealt"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     n = found.where("size = 0").select("lang", F.col("a").alias("n"))
     return best.join(n, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
