@@ -27,6 +27,7 @@ from ordlake.functions.money import exact_line_value, exact_sum
 from ordlake.operators import quality
 from ordlake.operators.enrich import silver_rows
 from ordlake.sinks import lake_writer
+from ordlake.sinks.journal import SILVER_RUN, Journal, half_written_dates, new_run
 from ordlake.sources.lake import Lake
 from ordlake.sources.tables import OrderSources, at_date
 
@@ -146,19 +147,25 @@ class SilverJob:
         return self.run_dates(self.all_batch_dates())
 
     def run_missing(self) -> SilverRun:
-        """Resume: process each batch date that has no silver folder yet."""
-        done = set(self.lake.silver_dates(self.spark))
+        """Resume: process each batch date that has no silver folder yet or that a stopped run was replacing."""
+        done = set(self.lake.silver_dates(self.spark)) - half_written_dates(self.spark, self.lake)
         return self.run_dates([d for d in self.all_batch_dates() if d not in done])
 
     def run_dates(self, dates: list[str]) -> SilverRun:
         """Judge the batches of ``dates`` together and replace their outputs.
 
-        Silver comes last: a date counts as done once it has a silver folder.
+        A date counts as done once it has a silver folder and no run that began to replace it
+        was stopped. This run settles stopped runs whose dates it covers.
         """
         if dates:
+            journal, run = Journal(self.spark, self.lake), new_run(SILVER_RUN)
+            stopped = journal.unfinished(SILVER_RUN)
+            journal.begin(run, {"silver": dates})
             self.write_quarantine(dates)
             customers, products = self.sources.newest_dimensions()
             lake_writer.write_silver(silver_rows(self.batches(dates), customers, products), self.lake, dates)
+            for done in [run, *(r for r, own in stopped.items() if set(own["silver"]) <= set(dates))]:
+                journal.finish(done)
         return SilverRun(self, list(dates))
 
     def write_quarantine(self, dates: list[str]) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordlake import schemas
-from ordlake.sources.lake import Lake, path_exists
+from ordlake.sources.lake import Lake, data_files_by_date, path_exists
 
 # CSV options that round-trip text: quotes doubled, spaces kept, null and
 # empty text both written as an empty field (read back as null), timestamps
@@ -74,17 +74,20 @@ def replace_dates(
     With ``order`` it is exactly one file, sorted; only for dates of few rows.
     A date without rows loses what an earlier run wrote for it. It gets a folder only if
     it had one or with ``keep_empty`` (a silver day exists even with zero rows).
+
+    New rows are complete before any old ones go: a job that is stopped leaves each date as it
+    was, or new, or, for the moment in which its folders change places, missing. It never
+    leaves one empty that has rows.
     """
     spark = df.sparkSession
-    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != column]))
-    leaves = [Lake.leaf(table_path, column, d) for d in dates]
-    for leaf in leaves:
-        if path_exists(spark, leaf):
-            write_leaf(nothing, leaf, fmt, options)
+    before = data_files_by_date(spark, table_path, column, dates)
     laid_out = df.repartition(F.col(column)).sortWithinPartitions(column, *order) if order else df.hint("rebalance", F.col(column))
     write_partitioned(laid_out, table_path, column, fmt, options)
-    for leaf in leaves if keep_empty else []:
-        if not path_exists(spark, leaf):
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != column]))
+    for date, files in data_files_by_date(spark, table_path, column, dates).items():
+        leaf = Lake.leaf(table_path, column, date)
+        # File names are new with each write, so a date whose files stayed got no rows.
+        if files and files == before[date] or keep_empty and not files and not path_exists(spark, leaf):
             write_leaf(nothing, leaf, fmt, options)
 
 

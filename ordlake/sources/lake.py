@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 
 from ordlake import schemas
 
+FOLDER_READERS = 16  # folders listed or peeked into at a time
+
 RAW_SCHEMAS = {
     "pedidos": schemas.PEDIDOS,
     "clientes": schemas.CLIENTES,
@@ -57,6 +59,59 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; [] if it is missing."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Sizes in bytes of the data files in ``folder``, by name; {} if it is missing."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    sizes = {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def data_files_by_date(spark: SparkSession, table_path: str, column: str, dates: list[str]) -> dict[str, dict[str, int]]:
+    """:func:`data_files` of each date's folder."""
+    with ThreadPoolExecutor(max_workers=FOLDER_READERS) as pool:
+        return dict(zip(dates, pool.map(lambda d: data_files(spark, Lake.leaf(table_path, column, d)), dates)))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, hpath = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; readers see all of it or none."""
+    fs, hpath = _hadoop_fs(spark, f"{path}.part")
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    move_file(spark, f"{path}.part", path)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = _hadoop_fs(spark, source)
+    to = _hadoop_fs(spark, target)[1]
+    fs.mkdirs(to.getParent())
+    if not fs.rename(hpath, to):
+        raise OSError(f"can't move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    fs.delete(hpath, True)
+
+
 def list_partitions(spark: SparkSession, table_path: str, column: str) -> list[str]:
     """Values of ``column=`` sub-folders of ``table_path``, ascending; [] if it is missing.
 
@@ -186,9 +241,6 @@ def folder_header(spark: SparkSession, folder: str) -> tuple[str, ...]:
     return ()
 
 
-HEADER_READERS = 16
-
-
 def read_csv_partitioned(
     spark: SparkSession,
     table_path: str,
@@ -209,7 +261,7 @@ def read_csv_partitioned(
     opts = CSV_READ_OPTIONS | (options or {})
     dates = list_partitions(spark, table_path, column)
     folders = [Lake.leaf(table_path, column, d) for d in dates if date is None or d == date]
-    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+    with ThreadPoolExecutor(max_workers=FOLDER_READERS) as pool:
         headers = list(pool.map(lambda folder: folder_header(spark, folder), folders))
     by_layout: dict[tuple[str, ...], list[str]] = {}
     for folder, header in zip(folders, headers):
