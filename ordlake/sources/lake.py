@@ -198,6 +198,13 @@ class Lake:
             spark, self.silver_path, schemas.SILVER, schemas.PARTITION, date
         )
 
+    def read_silver_of_changes(self, spark: SparkSession, changes: list[str]) -> DataFrame:
+        """Only the silver rows that the named changes added."""
+        if not changes or not self.silver_dates(spark):
+            return _empty(spark, schemas.SILVER, schemas.PARTITION)
+        reader = _partitioned_reader(spark, schemas.SILVER, schemas.PARTITION).option("basePath", self.silver_path)
+        return reader.option("pathGlobFilter", f"{{{','.join(changes)}}}-*").parquet(f"{self.silver_path}/{schemas.PARTITION}=*")
+
     def read_gold(self, spark: SparkSession, date: str | None = None) -> DataFrame:
         return read_parquet_partitioned(spark, self.gold_path, schemas.GOLD, schemas.PARTITION, date)
 

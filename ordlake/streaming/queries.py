@@ -16,6 +16,7 @@ from ordlake.session import fresh_folder
 from ordlake.sources.tables import newest_snapshot, read_parquet_table
 from ordlake.streaming import jobs
 from ordlake.streaming.arrivals import PartnerUploadsStream, arrivals_per_hour_by_batch
+from ordlake.streaming.current import CurrentOrders
 
 
 FILES_PER_BATCH = 1000
@@ -114,8 +115,20 @@ def streaming_partner_files_ingest(
     return processor.orders()
 
 
+def streaming_current_orders(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, checkpoint_root: str | None = None
+) -> DataFrame:
+    """One current version of every order, after all orders have streamed in."""
+    current = CurrentOrders(spark, folder or fresh_folder(spark, "current-orders"))
+    run = jobs.StreamRun(checkpoint_root or fresh_folder(spark, "stream"))
+    writer = _orders_stream(spark, tables_dir).writeStream.foreachBatch(current)
+    run.trigger(writer.option("checkpointLocation", run.checkpoint("current_orders"))).start().awaitTermination()
+    return current.orders()
+
+
 __all__ = [
     "streaming_arrivals_per_hour",
+    "streaming_current_orders",
     "streaming_gold_totals",
     "streaming_partner_files_ingest",
     "streaming_quality_split",

@@ -16,3 +16,10 @@ GROUP BY 1
 """
 
 ROWS_LANDED_PER_DATE = "SELECT ingest_date, count(*) AS linhas FROM pedidos GROUP BY ingest_date"
+
+LATEST_VERSION_PER_ORDER = """
+SELECT pedido_id, cliente_id, produto_id, quantidade, data_pedido, ingest_date, recebido_em
+FROM pedidos WHERE pedido_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pedido_id ORDER BY recebido_em DESC, ingest_date DESC, cliente_id DESC NULLS LAST,
+        produto_id DESC NULLS LAST, quantidade DESC NULLS LAST, data_pedido DESC NULLS LAST) = 1
+"""
