@@ -31,17 +31,16 @@ def _options(opts: dict[str, str]) -> str:
 
 def table_specs(lake: Lake) -> list[tuple[str, object, str, str, dict]]:
     """(name, schema, partition column, format, options) of every layer table."""
-    csv_opts = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
     return [
-        ("raw_pedidos", schemas.PEDIDOS, schemas.PARTITION, "csv", {**csv_opts, "path": lake.raw_path("pedidos")}),
-        ("raw_clientes", schemas.CLIENTES, schemas.PARTITION, "csv", {**csv_opts, "path": lake.raw_path("clientes")}),
-        ("raw_produtos", schemas.PRODUTOS, schemas.PARTITION, "csv", {**csv_opts, "path": lake.raw_path("produtos")}),
+        ("raw_pedidos", schemas.PEDIDOS, schemas.PARTITION, "csv", {**CSV_READ_OPTIONS, "path": lake.raw_path("pedidos")}),
+        ("raw_clientes", schemas.CLIENTES, schemas.PARTITION, "csv", {**CSV_READ_OPTIONS, "path": lake.raw_path("clientes")}),
+        ("raw_produtos", schemas.PRODUTOS, schemas.PARTITION, "csv", {**CSV_READ_OPTIONS, "path": lake.raw_path("produtos")}),
         (
             "quarentena_pedidos_rejeitados",
             schemas.QUARENTENA,
             schemas.QUARANTINE_PARTITION,
             "json",
-            {"path": lake.quarantine_path},
+            {"mode": "FAILFAST", "path": lake.quarantine_path},
         ),
         ("silver_fato_vendas", schemas.SILVER, schemas.PARTITION, "parquet", {"path": lake.silver_path}),
         ("gold_vendas_uf_categoria", schemas.GOLD, schemas.PARTITION, "parquet", {"path": lake.gold_path}),

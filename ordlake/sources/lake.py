@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,13 +179,14 @@ class Lake:
 
     # -- readers -------------------------------------------------------------
 
-    def read_raw(self, spark: SparkSession, table: str, date: str | None = None) -> DataFrame:
+    def read_raw(self, spark: SparkSession, table: str, date: str | None = None, also: tuple[Column, ...] = ()) -> DataFrame:
         """Landed CSV rows with the fixed schema and ``ingest_date`` as text.
 
-        With ``date`` only that folder is listed and read.
+        With ``date`` only that folder is listed and read. ``also`` adds columns made from
+        those of the files, such as their ``_metadata``.
         """
         return read_csv_partitioned(
-            spark, self.raw_path(table), RAW_SCHEMAS[table], schemas.PARTITION, date
+            spark, self.raw_path(table), RAW_SCHEMAS[table], schemas.PARTITION, date, also=also
         )
 
     def read_quarantine(self, spark: SparkSession, date: str | None = None) -> DataFrame:
@@ -255,6 +256,7 @@ def read_csv_partitioned(
     column: str,
     date: str | None = None,
     options: dict | None = None,
+    also: tuple[Column, ...] = (),
 ) -> DataFrame:
     """Header CSV under ``column=`` folders, columns bound by header name in any case.
 
@@ -262,8 +264,8 @@ def read_csv_partitioned(
     shows the folder's layout, and folders of equal layout are read together. A
     folder that lacks a column fails the read, as does a file whose header
     differs from its folder's or a non-numeric value in a numeric column:
-    nothing becomes null silently. Other columns are left out. The partition
-    column is text, so ``2026-08-03`` is never turned into a date.
+    nothing becomes null silently. Other columns are left out, but for those of ``also``.
+    The partition column is text, so ``2026-08-03`` is never turned into a date.
     """
     opts = CSV_READ_OPTIONS | (options or {})
     dates = list_partitions(spark, table_path, column)
@@ -275,6 +277,8 @@ def read_csv_partitioned(
         if header:
             by_layout.setdefault(header, []).append(folder)
     out = _empty(spark, schema, column)
+    if also and not by_layout:
+        out = spark.read.schema(out.schema).csv([]).select("*", *also)
     for number, (header, own) in enumerate(sorted(by_layout.items())):
         at = {name.lower(): i for i, name in enumerate(header)}
         missing = [f.name for f in schema.fields if f.name.lower() not in at]
@@ -288,7 +292,7 @@ def read_csv_partitioned(
         df = spark.read.schema(layout).options(**opts).option("basePath", table_path).csv(own)
         bound = [(F.col(f"`{header[at[f.name.lower()]]}`"), f) for f in schema.fields]
         # Some writers quote empty text, which Spark would tell from an empty field.
-        df = df.select(*[(F.nullif(c, F.lit("")) if f.dataType == T.StringType() else c).alias(f.name) for c, f in bound], column)
+        df = df.select(*[(F.nullif(c, F.lit("")) if f.dataType == T.StringType() else c).alias(f.name) for c, f in bound], column, *also)
         out = df if number == 0 else out.unionByName(df)
     return out
 

@@ -230,6 +230,31 @@ def test_file_lineage_sizes_sum_to_landed_bytes(spark, scratch):
     assert sum(r["lo"] for r in per_file) == landed
 
 
+def test_file_lineage_over_two_header_layouts(spark, scratch):
+    lake = Lake(scratch)
+    assert audit.file_lineage(spark, lake).count() == 0
+    src = shop(spark, {"2026-01-01": ORDERS}, ["2026-01-01"], ["2026-01-01"])
+    land_all(spark, src, lake)
+    leaf = f"{lake.raw_path('pedidos')}/ingest_date=2026-01-02"
+    os.makedirs(leaf)
+    with open(f"{leaf}/other.csv", "w", encoding="utf-8") as fh:
+        fh.write("recebido_em,quantidade,pedido_id,cliente_id,produto_id,data_pedido\n2026-01-01T08:00:00.000000Z,1,77,1,10,2026-01-01\n")
+    found = audit.file_lineage(spark, lake)
+    assert found.count() == len(ORDERS) + 1
+    row = found.where("pedido_id = 77").first()
+    assert row["arquivo_origem"].endswith("other.csv") and row["tamanho_arquivo_bytes"] == os.path.getsize(f"{leaf}/other.csv")
+
+
+def test_bad_number_fails_in_sql_as_in_the_reader(spark, scratch):
+    lake = Lake(scratch)
+    land_customers(scratch, "cliente_id,nome,cidade,estado\nabc,Ana,Recife,PE\n")
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")  # the other layers don't exist
+        register_lake(spark, lake, "lake_bad_number")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        run_sql(spark, "SELECT cliente_id FROM raw_clientes", "lake_bad_number").collect()
+
+
 def test_corrections_rewrite_only_dates_with_superseded_rows(spark, scratch):
     day = lambda *orders: [(*o[:3], o[3]) for o in orders]
     first, again = (1, 1, 10, 2), (1, 1, 10, 5)
@@ -238,9 +263,10 @@ def test_corrections_rewrite_only_dates_with_superseded_rows(spark, scratch):
     src.pedidos = src.pedidos.withColumn("recebido_em", later)
     lake = Lake(scratch)
     SilverJob(spark, src, lake).run_all()
-    untouched = set(os.listdir(f"{lake.silver_path}/ingest_date=2026-01-03"))
+    files = lambda: [set(os.listdir(f"{lake.silver_path}/ingest_date=2026-01-0{d}")) for d in (2, 3)]
+    untouched = files()  # one day holds only the version kept, the other no order sent again
     kept = apply_corrections(src, lake).collect()
     assert [(r["pedido_id"], r["quantidade"], r["linhas"]) for r in kept] == [(1, 5, 2)]
     silver = lake.read_silver(spark).select("pedido_id", "quantidade", "ingest_date").distinct().collect()
     assert sorted(map(tuple, silver)) == [(1, 5, "2026-01-02"), (2, 1, "2026-01-01"), (3, 1, "2026-01-03")]
-    assert set(os.listdir(f"{lake.silver_path}/ingest_date=2026-01-03")) == untouched
+    assert files() == untouched
