@@ -15,6 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from ordlake.llm.tables import hand_over_few_texts
 
 WORD = re.compile(r"\w+")
-SHORTEST = 5  # words; shorter items occur by chance
+SHORTEST = 5  # words of an item that is worth hashing; shorter ones allow no edit and are compared word by word
 PADDING = 0  # word number after a sequence's end
 UNKNOWN = 1  # word number of all words that no item has
 WALKS = 8
@@ -33,6 +34,8 @@ TABLES = 6  # hash tables for each walk
 SAMPLED = 3  # positions of the walk that make a hash
 ANCHORS = 3  # of an item's rarest words that a window must share to be hashed
 MOST_WORDS = 2_000_000  # of benchmark text searched for in one pass
+WINDOWS = 20_000  # hashed at a time
+PAIRS = 20_000  # of windows and items compared at a time
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class Items:
     numbers: dict[str, int]
     anchors: dict[str, list[tuple[int, int]]]  # word -> (item, place in it)
     hashes: pd.DataFrame  # key, item
+    short: dict[str, list[tuple[list[str], int]]]  # first word -> (words, item) of items too short to hash
 
 
 def embed(words: np.ndarray, walk: int, symbols: int) -> np.ndarray:
@@ -94,8 +98,12 @@ def closest_prefix(items: np.ndarray, lengths: np.ndarray, texts: np.ndarray) ->
 
 
 def prepare(ids: list, texts: list[str], similarity: float) -> Items:
-    """Index benchmark texts; items of under ``SHORTEST`` words are left out."""
-    split = [(i, words) for i, text in zip(ids, texts) if len(words := WORD.findall(text.lower())) >= SHORTEST]
+    """Index benchmark texts; those without a word are left out."""
+    every = sorted(((i, words) for i, text in zip(ids, texts) if (words := WORD.findall(text.lower()))), key=lambda item: len(item[1]) < SHORTEST)
+    split = [(i, words) for i, words in every if len(words) >= SHORTEST]
+    short = defaultdict(list)
+    for item, (_, words) in enumerate(every[len(split) :], len(split)):
+        short[words[0]].append((words, item))
     counts = Counter(word for _, words in split for word in words)
     numbers = {word: n for n, word in enumerate(sorted(counts), UNKNOWN + 1)}
     lengths = np.array([len(words) for _, words in split], dtype=np.int64)
@@ -110,25 +118,43 @@ def prepare(ids: list, texts: list[str], similarity: float) -> Items:
             anchors[words[place]].append((item, place))
     keys = hash_keys(matrix, lengths, len(numbers) + 2)
     hashes = pd.DataFrame({"key": keys.ravel(), "item": np.repeat(np.arange(len(split)), keys.shape[1])})
-    return Items([i for i, _ in split], edits, lengths, matrix, numbers, dict(anchors), hashes.drop_duplicates())
+    return Items([i for i, _ in every], edits, lengths, matrix, numbers, dict(anchors), hashes.drop_duplicates(), dict(short))
 
 
-def windows_near_anchors(words: list[str], items: Items) -> set[tuple[int, int]]:
-    """(start, length) of the windows of ``words`` that share enough rare words with an item of that length."""
-    starts = defaultdict(list)
+def windows_near_anchors(words: list[str], items: Items) -> dict[int, np.ndarray]:
+    """For each item length, where windows start that share enough rare words with an item of that length."""
+    places = defaultdict(list)
     for at, word in enumerate(words):
         if word in items.anchors:
-            for item, place in items.anchors[word]:
-                starts[item].append(at - place)
-    windows = set()
-    for item, found in starts.items():
-        if len(found) >= ANCHORS:
-            found.sort()
-            edits, length = int(items.edits[item]), int(items.lengths[item])
-            for first, last in zip(found, found[ANCHORS - 1 :]):
-                if last - first <= 2 * edits:
-                    windows.update((start, length) for start in range(max(0, last - edits), max(0, first + edits) + 1))
-    return windows
+            places[word].append(at)
+    shared, hits = defaultdict(list), Counter()
+    for word, found in places.items():
+        for item, place in items.anchors[word]:
+            shared[item].append((word, place))
+            hits[item] += len(found)
+    starts = defaultdict(list)
+    for item, anchors in shared.items():
+        if hits[item] >= ANCHORS:
+            found = np.sort(np.concatenate([np.array(places[word]) - place for word, place in anchors]))
+            first, last, edits = found[: 1 - ANCHORS], found[ANCHORS - 1 :], int(items.edits[item])
+            together = last - first <= 2 * edits
+            # Windows start from last - edits to first + edits: count up where such a stretch begins, down behind it.
+            steps = np.zeros(len(words) + 1, dtype=np.int64)
+            begins, ends = np.clip(last[together] - edits, 0, len(words)), np.clip(first[together] + edits + 1, 0, len(words))
+            np.add.at(steps, begins, 1)
+            np.add.at(steps, np.maximum(begins, ends), -1)
+            starts[int(items.lengths[item])].append(np.flatnonzero(np.cumsum(steps[:-1])))
+    return {length: np.unique(np.concatenate(own)) for length, own in starts.items()}
+
+
+def short_leaks(words: list[str], items: Items) -> Iterator[tuple[int, int, int]]:
+    """(item, first word, number of words) where an item too short to hash first occurs."""
+    seen = set()
+    for at, word in enumerate(words):
+        for own, item in items.short.get(word, ()):
+            if item not in seen and words[at : at + len(own)] == own:
+                seen.add(item)
+                yield item, at, len(own)
 
 
 def find_leaks(texts: list[str | None], items: Items) -> pd.DataFrame:
@@ -136,36 +162,57 @@ def find_leaks(texts: list[str | None], items: Items) -> pd.DataFrame:
 
     Columns: row (place in ``texts``), item, start and end (in code points), edits.
     """
-    rows, starts, lengths, cut = [], [], [], []
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}  # (row, item) -> edits, first word, number of words
     width = items.words.shape[1] + int(items.edits.max(initial=0))
+    # Texts with windows stand in one array of word numbers, each followed by padding.
+    known, rows, begins, starts, lengths, end = [], [], [], [], [], 0
     for row, text in enumerate(texts):
         words = WORD.findall((text or "").lower())
+        for item, at, n in short_leaks(words, items):
+            best[row, item] = 0, at, n
         if windows := windows_near_anchors(words, items):
-            known = np.array([*(items.numbers.get(word, UNKNOWN) for word in words), *[PADDING] * width])
-            for start, length in sorted(windows):
-                if start < len(words):
-                    rows.append(row), starts.append(start), lengths.append(length)
-                    cut.append(known[start : start + width])
-    empty = pd.DataFrame({name: pd.Series(dtype="int64") for name in ("row", "item", "start", "end", "edits")})
-    if not rows:
-        return empty
-    cut, lengths = np.stack(cut), np.array(lengths)
-    sized = np.where(np.arange(items.words.shape[1]) < lengths[:, None], cut[:, : items.words.shape[1]], PADDING)
-    keys = hash_keys(sized, lengths, len(items.numbers) + 2)
-    met = pd.DataFrame({"key": keys.ravel(), "window": np.repeat(np.arange(len(rows)), keys.shape[1])}).merge(items.hashes, on="key")
-    met = met[["window", "item"]].drop_duplicates()
-    window, item = met["window"].to_numpy(), met["item"].to_numpy()
-    edits, words = closest_prefix(items.words[item], items.lengths[item], cut[window])
-    near = edits <= items.edits[item]
-    found = pd.DataFrame({"row": np.array(rows)[window], "item": item, "start": np.array(starts)[window], "words": words, "edits": edits})[near]
-    found = found.sort_values(["row", "item", "edits", "start"]).drop_duplicates(["row", "item"])
+            rows.append(row), begins.append(end)
+            for length, own in windows.items():
+                starts.append(own + end), lengths.append(np.full(len(own), length))
+            known.append(np.array([*(items.numbers.get(word, UNKNOWN) for word in words), *[PADDING] * width]))
+            end += len(known[-1])
+    if known:
+        from_each = np.lib.stride_tricks.sliding_window_view(np.concatenate(known), width)
+        starts, lengths = np.concatenate(starts), np.concatenate(lengths)
+        order = np.argsort(starts, kind="stable")
+        for block in np.split(order, range(WINDOWS, len(order), WINDOWS)):
+            compare_windows(from_each, starts[block], lengths[block], items, np.array(rows), np.array(begins), best)
     places = []
-    for row, own in found.groupby("row"):
+    for row, own in groupby(sorted(best), key=lambda leak: leak[0]):
         spans = [match.span() for match in WORD.finditer(texts[row].lower())]
-        for leak in own.itertuples():
-            last = min(leak.start + leak.words, len(spans)) - 1
-            places.append((row, leak.item, spans[leak.start][0], spans[last][1], leak.edits))
-    return pd.DataFrame(places, columns=empty.columns) if places else empty
+        for _, item in own:
+            edits, at, n = best[row, item]
+            places.append((row, item, spans[at][0], spans[min(at + n, len(spans)) - 1][1], edits))
+    return pd.DataFrame(places, columns=["row", "item", "start", "end", "edits"], dtype="int64")
+
+
+def compare_windows(from_each: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: Items, rows: np.ndarray, begins: np.ndarray, best: dict) -> None:
+    """Hash windows, compare them with the items they meet, and keep the closest in ``best``."""
+    # Of windows that a text repeats, the first is enough.
+    factors = np.random.default_rng(0).integers(1 << 62, size=from_each.shape[1] + 2, dtype=np.int64)
+    text = np.searchsorted(begins, starts, side="right")
+    _, first = np.unique(from_each[starts] @ factors[2:] + lengths * factors[0] + text * factors[1], return_index=True)
+    starts, lengths = starts[np.sort(first)], lengths[np.sort(first)]
+    sized = np.where(np.arange(items.words.shape[1]) < lengths[:, None], from_each[starts, : items.words.shape[1]], PADDING)
+    keys = hash_keys(sized, lengths, len(items.numbers) + 2)
+    met = pd.DataFrame({"key": keys.ravel(), "start": np.repeat(starts, keys.shape[1])}).merge(items.hashes, on="key")
+    met = met[["start", "item"]].drop_duplicates().sort_values(["start", "item"])
+    text = np.searchsorted(begins, met["start"], side="right") - 1
+    met["row"], met["at"] = rows[text], met["start"] - begins[text]
+    for first in range(0, len(met), PAIRS):
+        pairs = met.iloc[first : first + PAIRS]
+        # An exact copy can't be bettered, so that text and item are done.
+        pairs = pairs[[best.get(pair, (1,))[0] > 0 for pair in zip(pairs["row"], pairs["item"])]]
+        item = pairs["item"].to_numpy()
+        edits, words = closest_prefix(items.words[item], items.lengths[item], from_each[pairs["start"]])
+        for row, item, at, edit, n in zip(pairs["row"], item, pairs["at"], edits, words):
+            if edit <= items.edits[item]:
+                best[row, item] = min(best.get((row, item), (edit, at, n)), (edit, at, n))
 
 
 def benchmark_passes(benchmark: DataFrame, similarity: float) -> Iterator[Broadcast]:
@@ -186,7 +233,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     must be edited. Returns doc_id, item_id, start and end of the closest window in code
     points, and its edits; one row per document and item. Case and punctuation don't matter.
 
-    Null and empty texts leak nothing, nor do items of under five words. Repeated rows and
+    Null and empty texts leak nothing, nor do items without a word. Items of under five words
+    count where all their words stand in a row. Repeated rows and
     repeated items are reported each; other columns are ignored. A benchmark too large to
     broadcast is searched for in several passes.
     """

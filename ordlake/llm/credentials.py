@@ -112,21 +112,45 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return met.where("count = needed").groupBy("key").agg(F.collect_set("kind").alias("kinds"))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks(values: Column) -> Column:
+    """An array cut into about as many blocks as each has elements; none if it is empty.
+
+    Work that copies what it has so far stays short when it starts again with each block.
+    """
+    size = F.ceil(F.sqrt(F.size(values))).cast("int")
+    cut = bound(size, lambda size: F.transform(F.sequence(F.lit(1), F.size(values), size), lambda first: F.slice(values, first, size)))
+    return F.when(F.size(values) > 0, cut).otherwise(F.slice(F.array(values), 1, 0))
+
+
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of positive integers, by ``step`` (a sum or a maximum)."""
+
+    def along(own: Column, start: Column) -> Column:
+        add = lambda done, value: F.concat(done, F.array(step(F.element_at(done, -1), value)))
+        return F.aggregate(own, F.array(start), add, lambda done: F.slice(done, 2, F.size(done)))
+
+    def of_blocks(cut: Column) -> Column:
+        totals = F.transform(cut, lambda own: F.aggregate(own, F.lit(0), step))
+        before = F.concat(F.array(F.lit(0)), along(totals, F.lit(0)))
+        return bound(before, lambda before: F.flatten(F.transform(cut, lambda own, i: along(own, F.get(before, i)))))
+
+    return bound(values, lambda values: bound(blocks(values), of_blocks))
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """(start, end) of each match in code points, end exclusive, from left to right."""
-    pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
-
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    parts = F.zip_with(between, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
-    every = F.aggregate(parts, empty, add, lambda done: done["spans"])
+
+    def of_matches(found: Column) -> Column:
+        between = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
+        ends = running(F.zip_with(between, found, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        return F.zip_with(ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("found")))
+
+    every = bound(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), of_matches)
     return F.filter(every, lambda s: rule.keep(s["found"])) if rule.keep else every
 
 
@@ -171,17 +195,20 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", rules: tuple[Rule, .
     """
     text = F.col("row.text")
 
-    def cut(done: Column, s: Column) -> Column:
-        apart = s["start"] >= done["at"]
-        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(apart, F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest))
+    def replaced(own: Column) -> Column:
+        # Counting code points from the start of a long text for each secret would take too long.
+        first, last = F.get(own, F.lit(0))["at"], F.element_at(own, -1)["start"]
+        cut = lambda part: F.transform(own, lambda c: F.concat(F.substring(part, c["at"] - first + 1, c["start"] - c["at"]), F.lit(mark)))
+        return F.array_join(bound(F.substring(text, first + 1, last - first), cut), "")
+
+    def without(reached: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), F.slice(reached, 1, F.size(reached) - 1))  # where text goes on after earlier secrets
+        cuts = F.zip_with(F.col("secrets.start"), before, lambda start, at: F.struct(start.alias("start"), at.alias("at")))
+        apart = F.filter(cuts, lambda c: c["start"] >= c["at"])
+        rest = F.substring(text, F.element_at(reached, -1) + 1, F.length(text))
+        return F.concat(F.array_join(bound(apart, lambda apart: F.transform(blocks(apart), replaced)), ""), rest)
+
+    clean = F.when(F.size("secrets") > 0, bound(running(F.col("secrets.end"), lambda a, b: F.greatest(a, b)), without))
     changed = search(docs, rules).select("row", clean.alias("clean"))
     new = {"text": F.coalesce("clean", text)}
     if "n_chars" in docs.columns:

@@ -19,7 +19,7 @@ import os
 from bisect import bisect_right, insort
 from collections import deque
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -50,12 +50,12 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
     printable = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
     others = (b for b in range(256) if b not in set(printable))
     byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Packer:
@@ -161,7 +161,7 @@ def pack_documents(
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_level_encoding(path).encode_ordinary
+        encode = partial(byte_level_encoding(path).encode, allowed_special="all")
         base = TaskContext.get().partitionId() << 33
         packer, ids, made, groups, tokens = Packer(tiers), {}, 0, 0, 0
 

@@ -43,10 +43,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, columns: list[str], most:
 
 
 def hand_over_few_texts(spark: SparkSession) -> None:
-    """Let Spark hand at most 1,000 rows at a time to Python workers in this session.
+    """Let Spark hand at most 1,000 rows or 64 MB at a time to Python workers in this session.
 
-    By default it hands over 10,000 whatever their length, too much memory for whole texts.
+    By default it hands over 10,000 rows whatever their length, too much memory for whole texts.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 64 << 20)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= 1000:
         spark.conf.set(key, 1000)

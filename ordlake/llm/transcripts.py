@@ -32,9 +32,12 @@ SIZES = (5, 2, 2, 4)  # values of each feature
 
 
 def split_marker(line: str) -> tuple[int, int]:
-    """(feature, length) of a line's speaker marker: none 0, one of the roles 1-3, another name 4."""
+    """(feature, length) of a line's speaker marker: none 0, one of the roles 1-3, another name 4.
+
+    A single letter speaks only with a colon; ``A)`` and ``[b]`` number a list.
+    """
     found = MARKER.match(line)
-    if not found:
+    if not found or len(found[1]) == 1 and ":" not in found[0]:
         return 0, 0
     return ROLE_OF.get(found[1].lower(), 4), found.end()
 
@@ -72,15 +75,18 @@ class SpeakerModel:
         return np.array(path[::-1])
 
     def turns(self, text: str | None) -> list[tuple[str, str]]:
-        """(role, text) of each turn; speaker markers are taken off. Blank text has no turns."""
+        """(role, text) of each turn. Blank text has no turns.
+
+        A marker is taken off only if it names the role that speaks; ``Note:`` is text.
+        """
         if not text or not text.strip():
             return []
-        lines, turns = text.splitlines(), []
+        lines, turns = text.split("\n"), []
         for line, state in zip(lines, self.states(lines)):
             role = ROLES[state // 2]
             if not turns or state % 2 == 0 or turns[-1][0] != role:
                 known, end = split_marker(line)
-                turns.append((role, [line[end:] if known else line]))
+                turns.append((role, [line[end:] if known == state // 2 + 1 else line]))
             else:
                 turns[-1][1].append(line)
         return [(role, "\n".join(own).strip()) for role, own in turns]
@@ -103,7 +109,7 @@ def fit_speakers(texts: list[str], openings: list[list[str | None]]) -> SpeakerM
         change[[2 * role, 2 * role + 1], 2 * role + 1] = 1
     for text, opened in zip(texts, openings):
         state, before = 0, None
-        for seen, role in zip(observe(text.splitlines()), opened):
+        for seen, role in zip(observe(text.split("\n")), opened):
             state = 2 * ROLES.index(role) if role in ROLES else state | 1
             for f, value in enumerate(seen):
                 shows[f][state, value] += 1

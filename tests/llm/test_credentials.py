@@ -1,4 +1,5 @@
 import re
+import time
 
 from ordlake.llm.credentials import find_secrets, listed, redact_secrets, trigram_query
 
@@ -37,6 +38,18 @@ def test_redaction_leaves_the_rest(docs):
     assert all(r["secrets"] == [] for r in find_secrets(clean).collect())
 
 
+def test_time_grows_with_the_number_of_secrets(docs):
+    def seconds(n):
+        text = "".join(f"{i:040x}  file{i}\n" for i in range(n))
+        started = time.perf_counter()
+        clean = redact_secrets(docs([(1, text)])).first()["text"]
+        assert clean == "".join(f"[SECRET]  file{i}\n" for i in range(n))
+        return time.perf_counter() - started
+
+    seconds(10)
+    assert seconds(32_000) < 8 * seconds(8_000) + 2
+
+
 def test_no_documents(docs):
     assert find_secrets(docs([])).collect() == [] and redact_secrets(docs([])).collect() == []
 

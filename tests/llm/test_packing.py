@@ -12,7 +12,6 @@ TEXTS = [(i, f"Some words, number {i}! " * (i % 90)) for i in range(150)] + [
 
 def tokens(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return sorted([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for _, text in texts)
 
 

@@ -21,6 +21,14 @@ def test_marked_and_unmarked_turns(spark):
     assert found[2][1] == "<|user|>\na\n<|end|>\n<|assistant|>\nb\n<|end|>\n"
 
 
+def test_text_that_looks_like_a_marker_stays(spark):
+    said = ["https://example.com/page has it.", "Summary: sales rose.", "A) red\nB) blue", "[a] one\u2028[b] two"]
+    found = turns(spark, [(i, f"User: Tell me.\n\n{text}\n\nUser: Thanks") for i, text in enumerate(said)])
+    for i, text in enumerate(said):
+        assert "\n\n".join(t for _, t in found[i][0]).replace("\n\n", "\n") == f"Tell me.\n{text}\nThanks"
+    assert found[1][0][1] == ("assistant", said[1])
+
+
 def test_odd_transcripts(spark):
     found = turns(spark, [(1, None), (2, ""), (3, " \n "), (None, "User: x"), (4, "User: " + "long line\n" * 20_000)])
     assert found[1] == found[2] == found[3] == ([], "") and found[None][0] == [("user", "x")]
