@@ -35,6 +35,7 @@ SAMPLED = 3  # positions of the walk that make a hash
 ANCHORS = 3  # of an item's rarest words that a window must share to be hashed
 MOST_WORDS = 2_000_000  # of benchmark text searched for in one pass
 WINDOWS = 20_000  # hashed at a time
+FEW_HITS = 50
 PAIRS = 20_000  # of windows and items compared at a time
 
 
@@ -127,17 +128,23 @@ def windows_near_anchors(words: list[str], items: Items) -> dict[int, np.ndarray
     for at, word in enumerate(words):
         if word in items.anchors:
             places[word].append(at)
-    shared, hits = defaultdict(list), Counter()
+    shared = defaultdict(list)
     for word, found in places.items():
         for item, place in items.anchors[word]:
-            shared[item].append((word, place))
-            hits[item] += len(found)
+            shared[item].append((found, place))
     starts = defaultdict(list)
     for item, anchors in shared.items():
-        if hits[item] >= ANCHORS:
-            found = np.sort(np.concatenate([np.array(places[word]) - place for word, place in anchors]))
+        hits = sum(len(found) for found, _ in anchors)
+        if hits >= ANCHORS:
+            if hits <= FEW_HITS:  # mostly chance, which plain lists rule out sooner
+                places_hit = sorted(at - place for found, place in anchors for at in found)
+                if not any(last - first <= 2 * items.edits[item] for first, last in zip(places_hit, places_hit[ANCHORS - 1 :])):
+                    continue
+            found = np.sort(np.concatenate([np.array(found) - place for found, place in anchors]))
             first, last, edits = found[: 1 - ANCHORS], found[ANCHORS - 1 :], int(items.edits[item])
             together = last - first <= 2 * edits
+            if not together.any():
+                continue
             # Windows start from last - edits to first + edits: count up where such a stretch begins, down behind it.
             steps = np.zeros(len(words) + 1, dtype=np.int64)
             begins, ends = np.clip(last[together] - edits, 0, len(words)), np.clip(first[together] + edits + 1, 0, len(words))
@@ -150,7 +157,7 @@ def windows_near_anchors(words: list[str], items: Items) -> dict[int, np.ndarray
 def short_leaks(words: list[str], items: Items) -> Iterator[tuple[int, int, int]]:
     """(item, first word, number of words) where an item too short to hash first occurs."""
     seen = set()
-    for at, word in enumerate(words):
+    for at, word in enumerate(words if items.short else ()):
         for own, item in items.short.get(word, ()):
             if item not in seen and words[at : at + len(own)] == own:
                 seen.add(item)
