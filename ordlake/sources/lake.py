@@ -151,6 +151,9 @@ class Lake:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine/pedidos_rejeitados"
 
+    def damaged_lines_path(self, table: str) -> str:
+        return f"{self.root}/quarantine/{table}_linhas"
+
     @property
     def silver_path(self) -> str:
         return f"{self.root}/processed/fato_vendas"
@@ -159,6 +162,10 @@ class Lake:
     def gold_path(self) -> str:
         return f"{self.root}/gold/vendas_por_uf_categoria"
 
+    @property
+    def summaries_path(self) -> str:
+        return f"{self.root}/gold/resumos_diarios"
+
     @staticmethod
     def leaf(table_path: str, column: str, value: str) -> str:
         return f"{table_path}/{column}={value}"
@@ -209,6 +216,9 @@ class Lake:
     def read_gold(self, spark: SparkSession, date: str | None = None) -> DataFrame:
         return read_parquet_partitioned(spark, self.gold_path, schemas.GOLD, schemas.PARTITION, date)
 
+    def read_summaries(self, spark: SparkSession) -> DataFrame:
+        return read_parquet_partitioned(spark, self.summaries_path, schemas.RESUMO, schemas.PARTITION)
+
 
 def _partitioned_reader(spark: SparkSession, schema: T.StructType, column: str):
     return spark.read.schema(schemas.with_partition(schema, column))
@@ -249,6 +259,27 @@ def folder_header(spark: SparkSession, folder: str) -> tuple[str, ...]:
     return ()
 
 
+def folders_by_header(spark: SparkSession, table_path: str, column: str, date: str | None = None) -> dict[tuple[str, ...], list[str]]:
+    """The ``column=`` folders (or only that of ``date``) that hold rows, by the header of their files."""
+    dates = list_partitions(spark, table_path, column)
+    folders = [Lake.leaf(table_path, column, d) for d in dates if date is None or d == date]
+    with ThreadPoolExecutor(max_workers=FOLDER_READERS) as pool:
+        headers = list(pool.map(lambda folder: folder_header(spark, folder), folders))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for folder, header in zip(folders, headers):
+        if header:
+            by_header.setdefault(header, []).append(folder)
+    return by_header
+
+
+def header_positions(header: tuple[str, ...], schema: T.StructType, folder: str) -> dict[str, int]:
+    """Where each lower-case column name stands in ``header``; ``ValueError`` if one of ``schema`` is missing."""
+    at = {name.lower(): i for i, name in enumerate(header)}
+    if missing := [f.name for f in schema.fields if f.name.lower() not in at]:
+        raise ValueError(f"{folder}: no column {', '.join(missing)} in the header {', '.join(header)}")
+    return at
+
+
 def read_csv_partitioned(
     spark: SparkSession,
     table_path: str,
@@ -268,22 +299,12 @@ def read_csv_partitioned(
     The partition column is text, so ``2026-08-03`` is never turned into a date.
     """
     opts = CSV_READ_OPTIONS | (options or {})
-    dates = list_partitions(spark, table_path, column)
-    folders = [Lake.leaf(table_path, column, d) for d in dates if date is None or d == date]
-    with ThreadPoolExecutor(max_workers=FOLDER_READERS) as pool:
-        headers = list(pool.map(lambda folder: folder_header(spark, folder), folders))
-    by_layout: dict[tuple[str, ...], list[str]] = {}
-    for folder, header in zip(folders, headers):
-        if header:
-            by_layout.setdefault(header, []).append(folder)
+    by_layout = folders_by_header(spark, table_path, column, date)
     out = _empty(spark, schema, column)
     if also and not by_layout:
         out = spark.read.schema(out.schema).csv([]).select("*", *also)
     for number, (header, own) in enumerate(sorted(by_layout.items())):
-        at = {name.lower(): i for i, name in enumerate(header)}
-        missing = [f.name for f in schema.fields if f.name.lower() not in at]
-        if missing:
-            raise ValueError(f"{own[0]}: no column {', '.join(missing)} in the header {', '.join(header)}")
+        at = header_positions(header, schema, own[0])
         types = {f.name.lower(): f.dataType for f in schema.fields}
         layout = T.StructType(
             [T.StructField(name, types.get(name.lower(), T.StringType())) for name in header]
