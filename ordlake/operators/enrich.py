@@ -21,21 +21,23 @@ from ordlake.operators.joins import keyed_join
 SILVER_COLUMNS = schemas.SILVER.fieldNames()
 
 
-def customer_side(customers: DataFrame) -> DataFrame:
+def customer_side(customers: DataFrame, *also: str) -> DataFrame:
     return customers.select(
         F.col("cliente_id").alias("__ck"),
         F.col("nome").alias("nome_cliente"),
         "cidade",
         "estado",
+        *also,
     )
 
 
-def product_side(products: DataFrame) -> DataFrame:
+def product_side(products: DataFrame, *also: str) -> DataFrame:
     return products.select(
         F.col("produto_id").alias("__pk"),
         F.col("nome").alias("nome_produto"),
         "categoria",
         "preco",
+        *also,
     )
 
 

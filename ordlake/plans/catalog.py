@@ -12,9 +12,11 @@ from __future__ import annotations
 import logging
 import warnings
 import zlib
+from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ordlake import schemas
 from ordlake.session import checkpoint_root
@@ -119,8 +121,56 @@ def run_sql(
         spark.catalog.setCurrentDatabase(current)
 
 
+@dataclass(frozen=True)
+class Statement:
+    """One statement of a script; an error stops the script unless ``warn_on_error`` is set."""
+
+    sql: str
+    warn_on_error: bool = False
+
+
+class ScriptError(RuntimeError):
+    """A statement failed that must not; tells which one and why."""
+
+
+def run_script(spark: SparkSession, script: list[Statement], database: str | None = None) -> DataFrame:
+    """Run SQL statements one after the other and report the status and row count of each.
+
+    Every statement runs to its end, all columns of all rows, before the next starts; results
+    aren't kept. A failed one raises :class:`ScriptError`, or warns with the cause and lets
+    the script go on. The session's current database is the same afterwards.
+    """
+    current, report = spark.catalog.currentDatabase(), []
+    try:
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        for position, statement in enumerate(script, 1):
+            rows = Observation()
+            try:
+                result = spark.sql(statement.sql).observe(rows, F.count(F.lit(1)).alias("rows"))
+                result.write.format("noop").mode("overwrite").save()
+                report.append((position, "SUCCEEDED", rows.get["rows"]))
+            except PySparkException as exc:
+                told = f"statement {position} failed: {exc}\n{statement.sql}"
+                if not statement.warn_on_error:
+                    raise ScriptError(told) from exc
+                warnings.warn(told, stacklevel=2)
+                log.warning(told)
+                report.append((position, "FAILED", None))
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    return spark.createDataFrame(report, "posicao bigint, estado string, linhas bigint")
+
+
 def catalog_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw tables, run the daily silver and gold jobs, then register the lake."""
+    lake, database = build_registered_lake(spark, tables_dir)
+    register_lake(spark, lake, database)
+    return catalog_summary(spark, lake, database)
+
+
+def build_registered_lake(spark: SparkSession, tables_dir: str) -> tuple[Lake, str]:
+    """A new lake with all raw tables and the newest day's silver and gold, and its database."""
     from ordlake.plans.daily import open_lake
     from ordlake.plans.gold import GoldJob
     from ordlake.plans.landing import land_all
@@ -133,8 +183,22 @@ def catalog_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     GoldJob(spark, lake).run_newest()
     database = f"{DEFAULT_DATABASE}_{lake.root.rsplit('-', 1)[-1]}"
     register_lake(spark, lake, database)
-    register_lake(spark, lake, database)
-    return catalog_summary(spark, lake, database)
+    return lake, database
+
+
+#: A look at the lake that tolerates a missing table and text where numbers are expected.
+LAKE_SCRIPT_EXAMPLE = [
+    Statement("SELECT * FROM raw_clientes", warn_on_error=True),
+    Statement("SELECT * FROM raw_fornecedores", warn_on_error=True),
+    Statement("SELECT sum(CAST(nome AS BIGINT)) FROM raw_clientes", warn_on_error=True),
+    Statement("SELECT * FROM silver_fato_vendas", warn_on_error=True),
+]
+
+
+def lake_sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the example script in a new lake's database; one row per statement."""
+    _, database = build_registered_lake(spark, tables_dir)
+    return run_script(spark, LAKE_SCRIPT_EXAMPLE, database)
 
 
 def daily_lake_run(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -186,4 +250,4 @@ def lake_sql(spark: SparkSession, tables_dir: str, sql: str = LAKE_SQL_EXAMPLE)
     return run_sql(spark, sql, database=database)
 
 
-__all__ = ["catalog_setup", "catalog_summary", "daily_lake_run", "lake_sql", "register_lake", "run_sql"]
+__all__ = ["catalog_setup", "catalog_summary", "daily_lake_run", "lake_sql", "lake_sql_script", "register_lake", "run_script", "run_sql"]

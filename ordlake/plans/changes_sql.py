@@ -52,6 +52,27 @@ CHANGES_BETWEEN_SNAPSHOTS = " UNION ALL ".join(
     for column in columns
 )
 
+
+def _versions(table: str, key: str, columns: str, shown: str) -> str:
+    return f"""
+SELECT '{table}' AS tabela, {key} AS chave, {shown}, copias, min(ingest_date) AS valido_de,
+       CASE WHEN max(place) < max(newest) THEN max(following) END AS valido_ate
+FROM (
+  SELECT *, place - row_number() OVER (PARTITION BY {columns}, copias ORDER BY place) AS run
+  FROM (SELECT {columns}, ingest_date, count(*) AS copias FROM {table} GROUP BY ALL)
+  JOIN (SELECT ingest_date, row_number() OVER (ORDER BY ingest_date) AS place, count(*) OVER () AS newest,
+               lead(ingest_date) OVER (ORDER BY ingest_date) AS following
+        FROM (SELECT DISTINCT ingest_date FROM {table})) USING (ingest_date))
+GROUP BY {columns}, copias, run"""
+
+
+VERSIONS_WITH_PERIODS = " UNION ALL ".join(
+    [
+        _versions("clientes", "cliente_id", "cliente_id, nome, cidade, estado", "nome, cidade, estado, NULL AS categoria, NULL AS preco"),
+        _versions("produtos", "produto_id", "produto_id, nome, categoria, preco", "nome, NULL AS cidade, NULL AS estado, categoria, preco"),
+    ]
+)
+
 SILVER_AS_EACH_BATCH_LANDED = """
 SELECT o.pedido_id, o.cliente_id, o.produto_id, o.quantidade, o.data_pedido, c.nome AS nome_cliente, c.cidade, c.estado,
        p.nome AS nome_produto, p.categoria, p.preco, o.quantidade * p.preco AS valor_total, o.ingest_date

@@ -73,6 +73,15 @@ GOLD = T.StructType(
     ]
 )
 
+# One day's sales in small: exact row count, sketches of customers and of line values.
+RESUMO = T.StructType(
+    [
+        T.StructField("n", T.LongType()),
+        T.StructField("clientes", T.BinaryType()),
+        T.StructField("valores", T.BinaryType()),
+    ]
+)
+
 ARQUIVOS = T.StructType(
     [
         T.StructField("caminho", T.StringType()),
@@ -83,6 +92,11 @@ ARQUIVOS = T.StructType(
 )
 
 
+def changes_of(dimension: T.StructType) -> T.StructType:
+    """A dimension's row version with its copies, and whether it begins or ends."""
+    return T.StructType([*dimension.fields, T.StructField("copias", T.LongType()), T.StructField("comeca", T.BooleanType())])
+
+
 def with_partition(schema: T.StructType, column: str = PARTITION) -> T.StructType:
     """The schema plus its text partition column, as read back from a partitioned folder."""
     return T.StructType(schema.fields + [T.StructField(column, T.StringType())])

@@ -31,6 +31,8 @@ REPLACE: dict[str, Callable[[DataFrame, Lake, list[str]], None]] = {
     "clientes": lambda rows, lake, dates: lake_writer.write_raw_csv(rows, lake, "clientes"),
     "silver": lake_writer.write_silver,
     "quarantine": lake_writer.write_quarantine,
+    "clientes_changes": lambda rows, lake, dates: lake_writer.write_dimension_changes(rows, lake, "clientes", dates),
+    "produtos_changes": lambda rows, lake, dates: lake_writer.write_dimension_changes(rows, lake, "produtos", dates),
 }
 ADDED_SILVER = "silver_rows"
 

@@ -113,3 +113,8 @@ def write_silver(df: DataFrame, lake: Lake, dates: list[str]) -> None:
 
 def write_gold(df: DataFrame, lake: Lake, dates: list[str], order: list[Column]) -> None:
     replace_dates(df, lake.gold_path, schemas.PARTITION, "parquet", dates, {"compression": "snappy"}, keep_empty=True, order=order)
+
+
+def write_dimension_changes(df: DataFrame, lake: Lake, table: str, dates: list[str]) -> None:
+    """Versions that begin or end with each snapshot; one that changes nothing gets an empty folder."""
+    replace_dates(df, lake.dimension_changes_path(table), schemas.PARTITION, "parquet", dates, keep_empty=True)

@@ -162,6 +162,9 @@ class Lake:
     def gold_path(self) -> str:
         return f"{self.root}/gold/vendas_por_uf_categoria"
 
+    def dimension_changes_path(self, table: str) -> str:
+        return f"{self.root}/history/{table}"
+
     @property
     def summaries_path(self) -> str:
         return f"{self.root}/gold/resumos_diarios"
@@ -184,6 +187,9 @@ class Lake:
     def gold_dates(self, spark: SparkSession) -> list[str]:
         return list_partitions(spark, self.gold_path, schemas.PARTITION)
 
+    def dimension_change_dates(self, spark: SparkSession, table: str) -> list[str]:
+        return list_partitions(spark, self.dimension_changes_path(table), schemas.PARTITION)
+
     # -- readers -------------------------------------------------------------
 
     def read_raw(self, spark: SparkSession, table: str, date: str | None = None, also: tuple[Column, ...] = ()) -> DataFrame:
@@ -216,6 +222,11 @@ class Lake:
     def read_gold(self, spark: SparkSession, date: str | None = None) -> DataFrame:
         return read_parquet_partitioned(spark, self.gold_path, schemas.GOLD, schemas.PARTITION, date)
 
+    def read_dimension_changes(self, spark: SparkSession, table: str) -> DataFrame:
+        return read_parquet_partitioned(
+            spark, self.dimension_changes_path(table), schemas.changes_of(RAW_SCHEMAS[table]), schemas.PARTITION
+        )
+
     def read_summaries(self, spark: SparkSession) -> DataFrame:
         return read_parquet_partitioned(spark, self.summaries_path, schemas.RESUMO, schemas.PARTITION)
 
