@@ -93,3 +93,25 @@ SELECT strftime(date_trunc('week', CAST(ingest_date AS DATE)), '%Y-%m-%d') AS se
        CASE WHEN sum(qtd_pedidos) > 0 THEN {money(f"(CAST({_WEEK_TOTAL} AS DOUBLE) / sum(qtd_pedidos))")} END AS ticket_medio
 FROM ({GOLD_OF_EVERY_BATCH}) GROUP BY ALL
 """
+
+
+def _run_log(run: int, known: str) -> str:
+    """What a run wrote per date if it used the newest snapshots that are ``known`` on that date."""
+    return f"""
+SELECT {run} AS execucao, ingest_date, count(DISTINCT line) AS linhas_raw,
+       count(DISTINCT line) - count(DISTINCT line) FILTER (valid) AS rejeitados, count(*) FILTER (valid) AS linhas_silver,
+       count(DISTINCT (estado, categoria)) FILTER (valid AND estado IS NOT NULL AND categoria IS NOT NULL) AS linhas_gold,
+       CAST({EXACT_SALES} AS DOUBLE) AS valor_total_vendas
+FROM (
+  SELECT o.*, c.estado, p.categoria, coalesce(o.quantidade > 0, true) AND c.ingest_date IS NOT NULL AND p.ingest_date IS NOT NULL AS valid,
+         CASE WHEN valid THEN p.preco END AS preco
+  FROM (SELECT *, row_number() OVER () AS line FROM pedidos) o
+  JOIN (SELECT day, (SELECT max(ingest_date) FROM clientes WHERE {known}) AS customers,
+               (SELECT max(ingest_date) FROM produtos WHERE {known}) AS products
+        FROM (SELECT DISTINCT ingest_date AS day FROM pedidos)) s ON o.ingest_date = s.day
+  LEFT JOIN clientes c ON c.ingest_date = s.customers AND c.cliente_id IS NOT DISTINCT FROM o.cliente_id
+  LEFT JOIN produtos p ON p.ingest_date = s.products AND p.produto_id IS NOT DISTINCT FROM o.produto_id)
+GROUP BY ingest_date"""
+
+
+LOG_OF_BOTH_HISTORY_RUNS = f"{_run_log(1, 'ingest_date <= day')} UNION ALL {_run_log(2, 'true')}"

@@ -71,6 +71,16 @@ def silver_as_of_landing(spark: SparkSession, tables_dir: str, lake_root: str |
     if an order date has no earlier snapshot of a table.
     """
     sources, lake = OrderSources.from_parquet_dir(spark, tables_dir), open_lake(spark, lake_root)
+    for dates in dates_by_snapshots(sources):
+        SilverJob(spark, sources.as_of(dates[0]), lake).run_dates(dates)
+    return lake.read_silver(spark).select(*SILVER_OUT)
+
+
+def dates_by_snapshots(sources: OrderSources) -> list[list[str]]:
+    """Order dates, those together that landed with the same customer and product snapshots.
+
+    ``FileNotFoundError`` if an order date has no earlier snapshot of a table.
+    """
     snapshots = {name: sources.dates(name) for name in ("clientes", "produtos")}
     together: dict[tuple[str, ...], list[str]] = {}
     for date in sources.dates("pedidos"):
@@ -78,9 +88,7 @@ def silver_as_of_landing(spark: SparkSession, tables_dir: str, lake_root: str |
         if not all(known):
             raise FileNotFoundError(f"no customer or product snapshot on or before {date}")
         together.setdefault(known, []).append(date)
-    for dates in together.values():
-        SilverJob(spark, sources.as_of(dates[0]), lake).run_dates(dates)
-    return lake.read_silver(spark).select(*SILVER_OUT)
+    return list(together.values())
 
 
 def gold_weekly_rollup(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:

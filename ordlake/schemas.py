@@ -82,6 +82,17 @@ RESUMO = T.StructType(
     ]
 )
 
+# What a run of the whole history did for one order date.
+EXECUCAO = T.StructType(
+    [
+        T.StructField("linhas_raw", T.LongType()),
+        T.StructField("rejeitados", T.LongType()),
+        T.StructField("linhas_silver", T.LongType()),
+        T.StructField("linhas_gold", T.LongType()),
+        T.StructField("valor_total_vendas", T.DoubleType()),
+    ]
+)
+
 ARQUIVOS = T.StructType(
     [
         T.StructField("caminho", T.StringType()),

@@ -162,6 +162,9 @@ class Lake:
     def gold_path(self) -> str:
         return f"{self.root}/gold/vendas_por_uf_categoria"
 
+    def run_log_path(self, run: int) -> str:
+        return f"{self.root}/log/execucao={run}"
+
     def dimension_changes_path(self, table: str) -> str:
         return f"{self.root}/history/{table}"
 
@@ -222,6 +225,9 @@ class Lake:
     def read_gold(self, spark: SparkSession, date: str | None = None) -> DataFrame:
         return read_parquet_partitioned(spark, self.gold_path, schemas.GOLD, schemas.PARTITION, date)
 
+    def read_run_log(self, spark: SparkSession, run: int) -> DataFrame:
+        return read_parquet_partitioned(spark, self.run_log_path(run), schemas.EXECUCAO, schemas.PARTITION)
+
     def read_dimension_changes(self, spark: SparkSession, table: str) -> DataFrame:
         return read_parquet_partitioned(
             spark, self.dimension_changes_path(table), schemas.changes_of(RAW_SCHEMAS[table]), schemas.PARTITION
