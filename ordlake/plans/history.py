@@ -3,7 +3,8 @@
 The silver fact of every order date is the backfill's output. Since a run's
 dimensions are fixed (each at its newest snapshot), it is computed here as a
 single plan over all order rows, without writing anything, and every metric
-below is one aggregation over it. The quarantine history is read back from
+below is one aggregation over it. Silver rows that a metric can't tell apart are
+counted, not made (``__copies``). The quarantine history is read back from
 a lake the backfill wrote, as the layer a data team would audit.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ordlake import schemas
 from ordlake.functions.dates import readable_date
 from ordlake.functions.money import round_money, to_double
+from ordlake.operators.enrich import COPIES
 from ordlake.operators.metrics import (
     EXACT,
     exact_sales,
@@ -25,7 +27,7 @@ from ordlake.operators.metrics import (
     units_sum,
 )
 from ordlake.plans.daily import open_lake
-from ordlake.plans.silver import SilverJob, silver_history
+from ordlake.plans.silver import SilverJob, counted_silver_history
 from ordlake.sources.tables import OrderSources
 
 DATE = schemas.PARTITION
@@ -33,11 +35,11 @@ REASON_SEPARATOR = " + "
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_history(OrderSources.from_parquet_dir(spark, tables_dir))
+    return counted_silver_history(OrderSources.from_parquet_dir(spark, tables_dir))
 
 
 def daily_sales_by_state_of(silver: DataFrame) -> DataFrame:
-    out = grouped_sales(silver.where(F.col("estado").isNotNull()), [DATE, "estado"])
+    out = grouped_sales(silver.where(F.col("estado").isNotNull()), [DATE, "estado"], copies=COPIES)
     return out.select(DATE, "estado", "valor_total_vendas", "qtd_pedidos", "qtd_itens_vendidos")
 
 
@@ -48,7 +50,7 @@ def daily_sales_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_order_month_of(silver: DataFrame) -> DataFrame:
     month = F.date_format(readable_date("data_pedido"), "yyyy-MM").alias("mes")
-    out = grouped_sales(silver, [month])
+    out = grouped_sales(silver, [month], copies=COPIES)
     return out.select("mes", "valor_total_vendas", "qtd_pedidos", "qtd_itens_vendidos")
 
 
@@ -61,10 +63,10 @@ def customer_sales_summary_of(silver: DataFrame) -> DataFrame:
     # Readable dates round-trip exactly through DATE, whose min/max aggregate by hash.
     readable = readable_date("data_pedido")
     out = silver.groupBy("cliente_id").agg(
-        orders_count().alias("pedidos"),
+        orders_count(COPIES).alias("pedidos"),
         F.countDistinct("pedido_id").alias("pedidos_distintos"),
-        units_sum().alias("itens"),
-        exact_sales(),
+        units_sum(COPIES).alias("itens"),
+        exact_sales(COPIES),
         F.date_format(F.min(readable), "yyyy-MM-dd").alias("primeira_data"),
         F.date_format(F.max(readable), "yyyy-MM-dd").alias("ultima_data"),
     )
@@ -86,7 +88,7 @@ def customer_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_sales_summary_of(silver: DataFrame) -> DataFrame:
     out = silver.groupBy("produto_id", "categoria").agg(
-        orders_count().alias("pedidos"), units_sum().alias("itens"), exact_sales()
+        orders_count(COPIES).alias("pedidos"), units_sum(COPIES).alias("itens"), exact_sales(COPIES)
     )
     return out.select(
         "produto_id",
@@ -104,19 +106,19 @@ def product_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_customers_by_sales(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` customer keys with the highest sales value (the top-k is the report)."""
-    return top_by_sales(_history(spark, tables_dir), "cliente_id", n, {"pedidos": orders_count()})
+    return top_by_sales(_history(spark, tables_dir), "cliente_id", n, {"pedidos": orders_count(COPIES)}, COPIES)
 
 
 def top_products_by_sales(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` product keys with the highest sales value, with units sold."""
-    return top_by_sales(_history(spark, tables_dir), "produto_id", n, {"itens": units_sum()})
+    return top_by_sales(_history(spark, tables_dir), "produto_id", n, {"itens": units_sum(COPIES)}, COPIES)
 
 
 def category_share_by_state_of(silver: DataFrame) -> DataFrame:
     per_cat = (
         silver.where(F.col("estado").isNotNull() & F.col("categoria").isNotNull())
         .groupBy("estado", "categoria")
-        .agg(exact_sales())
+        .agg(exact_sales(COPIES))
     )
     # One row per (state, category): the window over a state is bounded by its categories.
     state_total = F.sum(F.col(EXACT)).over(Window.partitionBy("estado"))

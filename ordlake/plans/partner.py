@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ordlake import schemas
 from ordlake.operators import partner, quality
+from ordlake.operators.enrich import COPIES, counted_silver_rows
 from ordlake.operators.metrics import EXACT, exact_sales, orders_count, units_sum
 from ordlake.functions.money import round_money, to_double
 from ordlake.plans.daily import open_lake
-from ordlake.plans.silver import judge_orders, silver_rows
+from ordlake.plans.silver import judge_orders
 from ordlake.session import fresh_folder
 from ordlake.sinks import lake_writer
 from ordlake.sources.lake import Lake
@@ -147,9 +148,9 @@ def partner_orders_quality_split(spark: SparkSession, tables_dir: str) -> DataFr
 def partner_sales_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, units and sales value of valid partner orders per partner shop."""
     customers, products = OrderSources.from_parquet_dir(spark, tables_dir).newest_dimensions()
-    silver = silver_rows(accepted_partner_orders(uploads(spark, tables_dir)), customers, products)
+    silver = counted_silver_rows(accepted_partner_orders(uploads(spark, tables_dir)), customers, products)
     per_shop = silver.groupBy(partner.shop_of(F.col("caminho")).alias("loja")).agg(
-        orders_count().alias("pedidos"), units_sum().alias("itens"), exact_sales()
+        orders_count(COPIES).alias("pedidos"), units_sum(COPIES).alias("itens"), exact_sales(COPIES)
     )
     return per_shop.select(
         "loja", "pedidos", "itens", round_money(to_double(F.col(EXACT))).alias("valor_total_vendas")

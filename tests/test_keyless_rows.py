@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordlake import schemas
-from ordlake.operators.enrich import silver_rows
+from ordlake.operators.enrich import COPIES, counted_silver_rows, silver_rows
+from ordlake.operators.metrics import EXACT, grouped_sales
 from tests.conftest import rows_of
 
 DATE = schemas.PARTITION
@@ -47,3 +48,14 @@ def test_rows_are_laid_out_before_they_multiply(tables):
     plan = silver_rows(*tables, together=DATE)._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("RebalancePartitions")
     assert "= __has_no___ck" in above and "= __has_no___ck" not in below
+
+
+def test_metrics_count_equal_rows_without_making_them(tables):
+    orders, customers, products = tables
+    many = customers.unionByName(customers.where("cliente_id is null").crossJoin(orders.select(F.lit(1).alias("x"))).drop("x"))
+    counted = counted_silver_rows(orders, many, products)
+    assert counted.count() == counted_silver_rows(orders, customers, products).count()
+    columns = [EXACT, "qtd_pedidos", "qtd_itens_vendidos"]
+    for keys in ([DATE, "estado"], ["cliente_id"], ["produto_id", "categoria"]):
+        want = grouped_sales(silver_rows(orders, many, products), keys)
+        assert rows_of(grouped_sales(counted, keys, copies=COPIES), keys + columns) == rows_of(want, keys + columns)
