@@ -23,6 +23,7 @@ from ordlake.llm.tables import hand_over_few_texts, settle
 DIGEST_BITS = 40  # two n-grams of one digest only cost a needless exact count
 FILTER_BITS = 28  # survivors are marked in this many bits of their digests: 32 MB whatever the corpus
 COUNTED_WORDS = 4_000_000  # words that a task counts before it hands the counts on
+PHRASES_AT_A_TIME = 50_000  # counted phrases that are spelled out and handed on together
 CAPACITY = 1_000_000  # n-grams in a summary before it first drops some
 PARTS_OF_LANG = 256  # parts of a lang that are ranked apart at first
 MOST_PARTITIONS = 20_000  # in a corpus too large for these, summaries grow
@@ -62,11 +63,11 @@ class Words:
 
     def digests(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For phrases of 1 to ``longest`` words: where they start, and their digests."""
-        words = np.array(self.found)
-        piece = np.repeat(np.arange(len(self.pieces)), self.pieces)
+        words = np.frombuffer(self.found, np.int32)
+        piece = np.repeat(np.arange(len(self.pieces), dtype=np.int32), self.pieces)
         one = np.array([xxh64_intdigest(word, len(lang)) for lang, word in self.known], np.uint64)
         one ^= np.array([xxh64_intdigest(lang) for lang, _ in self.known], np.uint64)
-        starts, mixed = np.arange(len(words)), one[words]
+        starts, mixed = np.arange(len(words), dtype=np.int32), one[words]
         for size in range(1, longest + 1):
             yield starts, (mixed * MIX) >> np.uint64(64 - DIGEST_BITS)
             on = starts + size < len(words)
@@ -76,7 +77,7 @@ class Words:
 
     def count(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The places of different phrases of ``size`` words among ``starts``, and how often each occurs."""
-        words = np.array(self.found)
+        words = np.frombuffer(self.found, np.int32)
         same = words[starts].astype(np.int64)
         for i in range(1, size):
             if i > 1:
@@ -171,7 +172,7 @@ def survivor_filter(texts: DataFrame, least: int, longest: int, partitions: int,
                 yield pa.record_batch([pa.array([part], pa.int64()), pa.array([zlib.compress(np.packbits(marks).tobytes())])], names=["part", "bits"])
 
         for batch in batches:
-            for own, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            for own, keys, counts in (tuple(column[i].as_py() for column in batch.columns) for i in range(len(batch))):
                 if own != part:
                     yield from bits()
                     part, summary = own, Summary(least, capacity)
@@ -207,9 +208,11 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, capacity: int =
                 at = (digests >> np.uint64(DIGEST_BITS - FILTER_BITS)).astype(np.int64)
                 may = (marks.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
                 starts, n = words.count(starts[may], size)
-                langs = [known[found[start]][0] for start in starts]
-                phrases = [b" ".join([known[i][1] for i in found[start : start + size]]) for start in starts]
-                yield rows(langs, size, phrases, n)
+                for first in range(0, len(starts), PHRASES_AT_A_TIME):
+                    own = starts[first : first + PHRASES_AT_A_TIME].tolist()
+                    langs = [known[found[start]][0] for start in own]
+                    phrases = [b" ".join([known[i][1] for i in found[start : start + size]]) for start in own]
+                    yield rows(langs, size, phrases, n[first : first + PHRASES_AT_A_TIME])
             each = np.bincount([list(words.langs).index(lang) for lang, _ in known], np.bincount(words.found), len(words.langs))
             yield rows(list(words.langs), 0, [b""] * len(each), each.astype(np.int64))
 
