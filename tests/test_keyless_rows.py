@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordlake import schemas
 from ordlake.operators.enrich import COPIES, counted_silver_rows, silver_rows
+from ordlake.operators.joins import estimated_bytes
 from ordlake.operators.metrics import EXACT, grouped_sales
 from tests.conftest import rows_of
 
@@ -50,6 +51,19 @@ def test_rows_are_laid_out_before_they_multiply(tables):
     assert "= __has_no___ck" in above and "= __has_no___ck" not in below
 
 
+def test_only_order_columns_are_laid_out(spark, tables):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    size = max(estimated_bytes(t) for t in tables[1:])
+    spark.conf.set(threshold, str(size // 2))  # small dimensions that Spark itself would not broadcast
+    try:
+        plan = silver_rows(*tables, together=DATE)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    above, below = plan.split("RebalancePartitions")
+    assert "nome_cliente" in above and "nome_produto" in above and "Join" not in below
+
+
 def test_metrics_count_equal_rows_without_making_them(tables):
     orders, customers, products = tables
     many = customers.unionByName(customers.where("cliente_id is null").crossJoin(orders.select(F.lit(1).alias("x"))).drop("x"))
