@@ -23,6 +23,7 @@ from ordlake.llm.tables import hand_over_few_texts, settle
 DIGEST_BITS = 40  # two n-grams of one digest only cost a needless exact count
 FILTER_BITS = 28  # survivors are marked in this many bits of their digests: 32 MB whatever the corpus
 COUNTED_WORDS = 4_000_000  # words that a task counts before it hands the counts on
+LOOKED_UP_AT_A_TIME = 1 << 18  # digests whose bits are read together; each takes 40 bytes meanwhile
 PHRASES_AT_A_TIME = 50_000  # counted phrases that are spelled out and handed on together
 CAPACITY = 1_000_000  # n-grams in a summary before it first drops some
 PARTS_OF_LANG = 256  # parts of a lang that are ranked apart at first
@@ -189,6 +190,15 @@ def survivor_filter(texts: DataFrame, least: int, longest: int, partitions: int,
     return found
 
 
+def marked(bits: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Which of ``digests`` have their bit set in a :func:`survivor_filter`."""
+    found = np.empty(len(digests), bool)
+    for first in range(0, len(digests), LOOKED_UP_AT_A_TIME):
+        at = (digests[first : first + LOOKED_UP_AT_A_TIME] >> np.uint64(DIGEST_BITS - FILTER_BITS)).astype(np.int64)
+        found[first : first + len(at)] = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
+    return found
+
+
 def frequent_phrases(texts: DataFrame, least: int, longest: int, capacity: int = CAPACITY) -> DataFrame:
     """Exact counts of all phrases of 1 to ``longest`` words that a lang holds ``least`` times or more.
 
@@ -205,9 +215,9 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, capacity: int =
         for words in batches_of_words(batches):
             known, found = words.known, words.found
             for size, (starts, digests) in enumerate(words.digests(longest), 1):
-                at = (digests >> np.uint64(DIGEST_BITS - FILTER_BITS)).astype(np.int64)
-                may = (marks.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-                starts, n = words.count(starts[may], size)
+                starts = starts[marked(marks.value, digests)]
+                del digests  # counting needs the room
+                starts, n = words.count(starts, size)
                 for first in range(0, len(starts), PHRASES_AT_A_TIME):
                     own = starts[first : first + PHRASES_AT_A_TIME].tolist()
                     langs = [known[found[start]][0] for start in own]

@@ -1,11 +1,12 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from ordlake.llm.phrases import Summary, collocations
+from ordlake.llm.phrases import DIGEST_BITS, FILTER_BITS, Summary, collocations, marked
 
 SCHEMA = "doc_id long, text string, lang string, size string, phrase string, a string, k string"
 
@@ -64,3 +65,14 @@ def test_summary_keeps_all_frequent_keys():
 
 def test_no_documents(spark):
     assert collocations(frame(spark, [])).collect() == []
+
+
+def test_looking_up_digests_takes_little_memory():
+    digests = np.arange(3_000_000, dtype=np.uint64) << np.uint64(DIGEST_BITS - FILTER_BITS)
+    bits = np.packbits(np.arange(3_000_000) % 3 == 1)
+    tracemalloc.start()
+    found = marked(bits, digests)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == (np.arange(3_000_000) % 3 == 1)).all()
+    assert peak < 8 * len(digests)  # less than the digests themselves
