@@ -24,6 +24,7 @@ DIGEST_BITS = 40  # two n-grams of one digest only cost a needless exact count
 FILTER_BITS = 28  # survivors are marked in this many bits of their digests: 32 MB whatever the corpus
 COUNTED_WORDS = 4_000_000  # words that a task counts before it hands the counts on
 LOOKED_UP_AT_A_TIME = 1 << 18  # digests whose bits are read together; each takes 40 bytes meanwhile
+HANDED_ON_AT_ONCE = 500_000  # digests of the first pass that leave a task together
 PHRASES_AT_A_TIME = 50_000  # counted phrases that are spelled out and handed on together
 CAPACITY = 1_000_000  # n-grams in a summary before it first drops some
 PARTS_OF_LANG = 256  # parts of a lang that are ranked apart at first
@@ -34,6 +35,12 @@ BREAKS = bytes(10 if b in b".,;:!?\x0A\x0B\x0C\x0D" else 32 if b == 9 else b for
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def top_bits(mixed: np.ndarray) -> np.ndarray:
+    digests = mixed * MIX
+    digests >>= np.uint64(64 - DIGEST_BITS)
+    return digests
+
+
 class Numbers(dict):
     """Numbers the words of one language; ``known`` lists the words of all languages."""
 
@@ -70,11 +77,13 @@ class Words:
         one ^= np.array([xxh64_intdigest(lang) for lang, _ in self.known], np.uint64)
         starts, mixed = np.arange(len(words), dtype=np.int32), one[words]
         for size in range(1, longest + 1):
-            yield starts, (mixed * MIX) >> np.uint64(64 - DIGEST_BITS)
+            yield starts, top_bits(mixed)
             on = starts + size < len(words)
             on[on] = piece[starts[on]] == piece[starts[on] + size]
-            starts = starts[on]
-            mixed = (mixed[on] ^ (mixed[on] >> np.uint64(29))) * MIX + one[words[starts + size]]
+            starts, mixed = starts[on], mixed[on]
+            mixed ^= mixed >> np.uint64(29)  # in place, like the next steps: these arrays are the largest of a task
+            mixed *= MIX
+            mixed += one[words[starts + size]]
 
     def count(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The places of different phrases of ``size`` words among ``starts``, and how often each occurs."""
@@ -108,6 +117,23 @@ def total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
+def dealt_digests(digests: np.ndarray, partitions: int, width: int, most: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """For each partition that has any: its number, its distinct digests and their counts, ``most`` at most.
+
+    A partition takes ``width`` values of a digest's first bits. ``digests`` are sorted in place and
+    packed for one partition at a time, so they need hardly more room than they have.
+    """
+    digests.sort()
+    ends = np.searchsorted(digests, np.arange(1, partitions + 1, dtype=np.uint64) * np.uint64(width << (DIGEST_BITS - FILTER_BITS)))
+    for part, (start, end) in enumerate(zip(np.append(0, ends), ends)):
+        if start < end:
+            own = digests[start:end]
+            first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            counts = np.minimum(np.diff(first, append=len(own)), most).astype(np.uint8)
+            packed = own[first].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : DIGEST_BITS // 8]
+            yield part, packed.tobytes(), counts.tobytes()
+
+
 class Summary:
     """Misra-Gries summary that keeps every key counted ``least`` times or more.
 
@@ -153,15 +179,18 @@ def survivor_filter(texts: DataFrame, least: int, longest: int, partitions: int,
     width = -(-(1 << FILTER_BITS) // partitions // 8) * 8  # bits of a partition
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["part", "keys", "counts"]
         for words in batches_of_words(batches):
             for _, found in words.digests(longest):
-                keys, counts = np.unique(found, return_counts=True)
-                ends = np.searchsorted(keys, np.arange(1, partitions + 1, dtype=np.uint64) * np.uint64(width << (DIGEST_BITS - FILTER_BITS)))
-                packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : DIGEST_BITS // 8]
-                most = np.minimum(counts, least).astype(np.uint8)
-                rows = [(p, packed[a:b].tobytes(), most[a:b].tobytes()) for p, (a, b) in enumerate(zip(np.append(0, ends), ends)) if a < b]
+                rows, held = [], 0
+                for row in dealt_digests(found, partitions, width, least):
+                    rows.append(row)
+                    held += len(row[2])
+                    if held >= HANDED_ON_AT_ONCE:
+                        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
+                        rows, held = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["part", "keys", "counts"])
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, summary = None, Summary(least, capacity)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ordlake.llm.phrases import DIGEST_BITS, FILTER_BITS, Summary, collocations, marked
+from ordlake.llm.phrases import DIGEST_BITS, FILTER_BITS, Summary, collocations, dealt_digests, marked
 
 SCHEMA = "doc_id long, text string, lang string, size string, phrase string, a string, k string"
 
@@ -76,3 +76,21 @@ def test_looking_up_digests_takes_little_memory():
     tracemalloc.stop()
     assert (found == (np.arange(3_000_000) % 3 == 1)).all()
     assert peak < 8 * len(digests)  # less than the digests themselves
+
+
+def test_dealing_digests_takes_little_memory():
+    digests = np.random.default_rng(4).integers(0, 1 << DIGEST_BITS, 2_000_000, dtype=np.uint64)
+    digests[::2] = digests[0]
+    want = Counter(digests.tolist())
+    width = (1 << FILTER_BITS) // 32
+    tracemalloc.start()
+    found = Counter()
+    for part, keys, counts in dealt_digests(digests, 32, width, 10):
+        assert len(keys) == len(counts) * DIGEST_BITS // 8
+        first = int.from_bytes(keys[: DIGEST_BITS // 8], "little")
+        assert first >> (DIGEST_BITS - FILTER_BITS) >= part * width
+        found.update(counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == Counter(min(n, 10) for n in want.values())
+    assert peak < 8 * len(digests)  # less than the digests themselves
