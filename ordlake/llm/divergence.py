@@ -1,7 +1,7 @@
 """How the vocabulary of each source differs from the other sources of its language.
 
-Terms travel as 64-bit digests. Each task counts its own terms and writes the counts with
-the terms beside them; every shuffle reads the digests alone. The smallest and the largest
+Terms travel as 64-bit digests. Each task counts its own terms and writes each once per
+language, with its counts by source; shuffles read the digests alone. The smallest and the largest
 term of a digest show whether two terms share it, in which case they get new ones. Terms
 are joined back only for digests that stay, and shown only for the rows of the result.
 """
@@ -33,40 +33,53 @@ def terms_of(text: str) -> list[bytes]:
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences (n) and documents (docs) of every term per language and source in a task."""
-    found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    """Occurrences (n) and documents (docs) of every term per language in a task, and its occurrences by source."""
+    found: dict[str, dict[str, Counter]] = {}
+    docs: dict[str, Counter] = {}
 
     def counts() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (n, docs) in found.items():
-            labels = [pa.array([label] * len(n), pa.string()) for label in (lang, source)]
-            terms = pa.array(list(n), pa.binary()).cast(pa.string())
-            sums = [pa.array([own[term] for term in n], pa.int64()) for own in (n, docs)]
-            yield pa.record_batch([*labels, terms, *sums], names=[*GROUP, "term", "n", "docs"])
+        for lang, sources in found.items():
+            if terms := list(docs[lang]):
+                place = dict(zip(terms, range(len(terms)))).__getitem__
+                at = np.concatenate([np.fromiter(map(place, n), np.int32, len(n)) for n in sources.values()])
+                order = np.argsort(at, kind="stable")
+                starts = np.append(0, np.cumsum(np.bincount(at))).astype(np.int32)
+                n = np.concatenate([np.fromiter(n.values(), np.int64, len(n)) for n in sources.values()])[order]
+                source = np.repeat(np.arange(len(sources)), [len(n) for n in sources.values()])[order]
+                by_source = pa.StructArray.from_arrays([pa.array(list(sources), pa.string()).take(pa.array(source)), pa.array(n)], ["source", "n"])
+                columns = {
+                    "lang": pa.array([lang] * len(terms), pa.string()),
+                    "term": pa.array(terms, pa.binary()).cast(pa.string()),
+                    "n": pa.array(np.add.reduceat(n, starts[:-1])),
+                    "docs": pa.array(np.fromiter(docs[lang].values(), np.int64, len(terms))),
+                    "by_source": pa.ListArray.from_arrays(pa.array(starts), by_source),
+                }
+                yield pa.record_batch(list(columns.values()), names=list(columns))
         found.clear()
+        docs.clear()
 
     for batch in batches:
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             terms = terms_of(text)
-            n, docs = found.setdefault((lang, source), (Counter(), Counter()))
-            n.update(terms)
-            docs.update(set(terms))
-        if sum(len(n) for n, _ in found.values()) > COUNTED_TERMS:
+            found.setdefault(lang, {}).setdefault(source, Counter()).update(terms)
+            docs.setdefault(lang, Counter()).update(set(terms))
+        if sum(len(n) for sources in found.values() for n in sources.values()) > COUNTED_TERMS:
             yield from counts()
     yield from counts()
 
 
-def kept_terms(counts: DataFrame, least_docs: int, digest_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Digest the terms and keep those in at least ``least_docs`` documents of a language.
+def kept_terms(counts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Keep the terms in at least ``least_docs`` documents of a language.
 
-    Returns the counts with the column digest, the kept (lang, digest, n), and the term of
+    Returns the counts with their final digests, the kept (lang, digest, n), and the term of
     each kept digest. Digests that stand for several terms are replaced until none does.
     """
     turn = 0
-    counts = counts.withColumn("digest", F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits))
     while True:
         sums = counts.groupBy("lang", "digest").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
         kept = settle(sums.where(F.col("docs") >= least_docs).drop("docs"))
         known = counts.select("lang", "digest", "term").join(kept.select("lang", "digest"), ["lang", "digest"], "left_semi")
+        known = known.select("digest", "term").distinct()  # terms are grouped by hash, but compared only after a sort
         terms = settle(known.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
         shared = terms.where("term <> last").select("digest", F.lit(True).alias("shared"))
         if shared.isEmpty():
@@ -127,11 +140,12 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, dige
     spark = docs.sparkSession
     hand_over_few_texts(spark)
     texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in (*GROUP, "text")))
-    counts = settle(texts.mapInArrow(count_terms, "lang string, source string, term string, n long, docs long"))
-    counts, kept, terms = kept_terms(counts, least_docs, digest_bits)
+    counts = texts.mapInArrow(count_terms, "lang string, term string, n long, docs long, by_source array<struct<source: string, n: long>>")
+    counts = settle(counts.withColumn("digest", F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits)))
+    counts, kept, terms = kept_terms(counts, least_docs)
 
-    own = counts.groupBy(*GROUP, "digest").agg(F.sum("n").alias("n"))
-    own = settle(own.join(kept.select("lang", "digest"), ["lang", "digest"], "left_semi"))
+    own = counts.select("lang", "digest", "by_source").join(kept.select("lang", "digest"), ["lang", "digest"], "left_semi")
+    own = settle(own.select("lang", "digest", F.inline("by_source")).groupBy(*GROUP, "digest").agg(F.sum("n").alias("n")))
     of_lang = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count("*").alias("terms"))
     totals = texts.select(*GROUP).distinct().join(own.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left")
     by_source = Window.partitionBy("lang").orderBy("source")
