@@ -2,8 +2,8 @@
 
 Each upload is one row (path, landing date, upload time, file text). Lines
 are split and validated inside the row with array and higher-order
-functions, so parsing needs no shuffle; ``posexplode`` then turns accepted
-lines into order rows carrying their line number.
+functions, so only whole uploads are shuffled, to parse them in parallel;
+``posexplode`` turns their lines into rows carrying their line number.
 
 Rules:
 
@@ -37,6 +37,15 @@ REASON_FIELD_COUNT = "numero de campos difere do cabecalho"
 REASON_BAD_INTEGER = "campo inteiro invalido"
 
 
+def once(value: Column) -> Column:
+    """``value``, worked out once per row however many later columns use it.
+
+    Spark puts a plain column's expression into each of its uses, which would split a line
+    again for every check of every field.
+    """
+    return F.explode(F.array(value))
+
+
 def file_lines(text: Column) -> Column:
     """The file's lines: BOM removed, split on LF, trailing CR dropped (blank lines kept)."""
     body = F.regexp_replace(text, "^\ufeff", "")
@@ -90,9 +99,8 @@ def integer_value(value: Column) -> Column:
 
 def fields_problem(fields: Column, header: Column) -> Column:
     """Reason a line (already split into fields) is rejected, or null when it is accepted."""
-    bad_int = F.lit(False)
-    for name in INTEGER_FIELDS:
-        bad_int = bad_int | ~integer_ok(field_of(fields, header, name))
+    integers = F.array(*[field_of(fields, header, name) for name in INTEGER_FIELDS])
+    bad_int = F.exists(integers, lambda value: ~integer_ok(value))
     return (
         F.when(F.size(fields) != F.size(header), F.lit(REASON_FIELD_COUNT))
         .when(bad_int, F.lit(REASON_BAD_INTEGER))
@@ -144,17 +152,16 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """Every data line of every file: caminho, linha, the raw line and its rejection reason.
 
     Files with a rejected header yield no lines here (see :func:`rejected_files`).
+    Uploads are dealt out first, as a table of whole files often lies in one row group that a
+    single task would read and parse.
     """
-    with_header = files.select(
-        "caminho",
-        "ingest_date",
-        file_lines(F.col("conteudo")).alias("__lines"),
-    ).withColumn("__header", header_names(F.col("__lines")))
-    good = with_header.where(header_ok(F.col("__header")))
+    dealt = files.select("caminho", "ingest_date", "conteudo").repartition("caminho")
+    staged = dealt.select("caminho", "ingest_date", once(file_lines(F.col("conteudo"))).alias("__lines"))
+    good = staged.select("*", once(header_names(F.col("__lines"))).alias("__header")).where(header_ok(F.col("__header")))
     exploded = good.select(
         "caminho", "ingest_date", "__header", F.posexplode("__lines").alias("__pos", "__line")
     ).where((F.col("__pos") > 0) & ~is_blank(F.col("__line")))
-    split = exploded.withColumn("__fields", split_fields(F.col("__line")))
+    split = exploded.select("*", once(split_fields(F.col("__line"))).alias("__fields"))
     return split.select(
         "caminho",
         "ingest_date",
@@ -168,10 +175,10 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 def accepted_orders(lines: DataFrame) -> DataFrame:
     """Accepted lines as order rows: caminho, linha, the five order fields, ingest_date."""
-    ok = lines.where(F.col("motivo").isNull())
-    fields = F.col("__fields")
-    cols = [integer_value(field_of(fields, F.col("__header"), n)).alias(n) for n in INTEGER_FIELDS]
-    date_text = field_of(fields, F.col("__header"), "data_pedido")
+    wanted = F.struct(*[field_of(F.col("__fields"), F.col("__header"), n).alias(n) for n in REQUIRED])
+    ok = lines.where(F.col("motivo").isNull()).select("caminho", "linha", once(wanted).alias("__wanted"), "ingest_date")
+    cols = [integer_value(F.col(f"__wanted.{n}")).alias(n) for n in INTEGER_FIELDS]
+    date_text = F.col("__wanted.data_pedido")
     return ok.select(
         "caminho",
         "linha",

@@ -1,8 +1,8 @@
 """Partner CSV uploads: ingest, validation report, duplicates, quality and sales.
 
 The uploads table holds one row per uploaded file (path, landing date,
-upload time, whole text). Parsing is per row; only the re-upload check and
-the final aggregations shuffle.
+upload time, whole text). Parsing is per row, with the uploads dealt out over
+the tasks.
 """
 
 from __future__ import annotations
@@ -34,8 +34,7 @@ def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accepted_partner_orders(files: DataFrame) -> DataFrame:
     """Order rows from accepted lines of first uploads (re-uploads read once).
 
-    Lines are parsed where the uploads are read, in parallel over the input
-    splits, and kept only when their upload is the first with its text.
+    Lines are kept only when their upload is the first with its text.
     """
     return partner.accepted_orders(partner.keep_first_uploads(partner.parse_lines(files), files))
 
@@ -133,9 +132,17 @@ def partner_duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def stored_partner_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted partner orders, parsed once into the work folder: key joins read them several times."""
+    orders = accepted_partner_orders(uploads(spark, tables_dir))
+    folder = fresh_folder(spark, "partner-orders")
+    orders.write.parquet(folder)
+    return spark.read.schema(orders.schema).parquet(folder)
+
+
 def _judged_partner_orders(spark: SparkSession, tables_dir: str):
     customers, products = OrderSources.from_parquet_dir(spark, tables_dir).newest_dimensions()
-    orders = accepted_partner_orders(uploads(spark, tables_dir))
+    orders = stored_partner_orders(spark, tables_dir)
     return judge_orders(orders, customers, products), customers, products
 
 
@@ -148,7 +155,7 @@ def partner_orders_quality_split(spark: SparkSession, tables_dir: str) -> DataFr
 def partner_sales_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, units and sales value of valid partner orders per partner shop."""
     customers, products = OrderSources.from_parquet_dir(spark, tables_dir).newest_dimensions()
-    silver = counted_silver_rows(accepted_partner_orders(uploads(spark, tables_dir)), customers, products)
+    silver = counted_silver_rows(stored_partner_orders(spark, tables_dir), customers, products)
     per_shop = silver.groupBy(partner.shop_of(F.col("caminho")).alias("loja")).agg(
         orders_count(COPIES).alias("pedidos"), units_sum(COPIES).alias("itens"), exact_sales(COPIES)
     )

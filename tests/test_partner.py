@@ -197,3 +197,10 @@ def test_quarantine_by_shop_matches_brute_force(spark, folder):
     got = {(r["loja"], r["ingest_date"], r["motivo"]): r["ocorrencias"] for r in got_df.collect()}
     assert got == want and want
 
+
+
+def test_each_line_is_split_once_in_uploads_dealt_to_tasks(spark):
+    files = read_parquet_table(spark, tables_dir("odd"), "arquivos_pedidos")
+    plan = partner.accepted_orders(partner.parse_lines(files))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(__line#") == 2  # on plain commas, or on those outside quotes
+    assert plan.count("RepartitionByExpression [caminho") == 1
