@@ -200,7 +200,6 @@ def test_quarantine_by_shop_matches_brute_force(spark, folder):
 
 
 def test_each_line_is_split_once_in_uploads_dealt_to_tasks(spark):
-    files = read_parquet_table(spark, tables_dir("odd"), "arquivos_pedidos")
-    plan = partner.accepted_orders(partner.parse_lines(files))._jdf.queryExecution().optimizedPlan().toString()
+    plan = partner.accepted_orders(partner.parse_lines(made_up_files(spark)))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(__line#") == 2  # on plain commas, or on those outside quotes
     assert plan.count("RepartitionByExpression [caminho") == 1
